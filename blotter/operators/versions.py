@@ -46,7 +46,7 @@ def current_versions(df: DataFrame, columns: Sequence[str] | None = None, count_
     carried columns (the scan then reads only those); by default all 22.
     ``version_count`` counts the id's rows, repeats included.
     """
-    cols = [c for c in (columns or INCIDENT_COLUMNS) if c != "id"]
+    cols = [c for c in (INCIDENT_COLUMNS if columns is None else columns) if c != "id"]
     upd = parse_incident_time("updated_on")
     return latest_by(df, ["id"], [upd.isNotNull(), upd], cols, count_name)
 
@@ -58,7 +58,7 @@ def typed_current_versions(df: DataFrame, columns: Sequence[str] | None = None,
     ``columns`` names the raw columns to carry (``date`` and ``updated_on``
     are always carried); the result replaces them by the parsed times.
     """
-    cols = list(dict.fromkeys(list(columns or INCIDENT_COLUMNS) + ["date", "updated_on"]))
+    cols = list(dict.fromkeys(list(INCIDENT_COLUMNS if columns is None else columns) + ["date", "updated_on"]))
     cur = current_versions(df, cols, count_name)
     out = []
     for c in cur.columns:

@@ -36,10 +36,19 @@ def read_extract_lines(spark: SparkSession, path: str) -> DataFrame:
     of at most a few thousand lines), which is what makes line numbers
     exact; files are spread over all tasks.
     """
-    raw = spark.read.option("wholetext", True).text(path)
+    return split_file_lines(with_file_name(spark.read.text(path, wholetext=True)))
+
+
+def with_file_name(files: DataFrame) -> DataFrame:
+    """Whole-file text rows with the file's base name as ``file_name``."""
+    return files.select("value", F.col("_metadata.file_name").alias("file_name"))
+
+
+def split_file_lines(files: DataFrame) -> DataFrame:
+    """Whole-file text rows (``value``, ``file_name``) to numbered ``(file_name, line_no, line)`` rows."""
     body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
-    return raw.select(
-        F.col("_metadata.file_name").alias("file_name"),
+    return files.select(
+        "file_name",
         F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "line"),
     ).select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
 

@@ -25,7 +25,9 @@ def read_feed_json(spark: SparkSession, path: str, multi_line: bool = True) -> D
     (each such file is parsed by one task); ``False`` reads JSON Lines, which
     splits large files across tasks.  A key missing from a record is null.
     """
-    return spark.read.schema(FEED_RECORD_SCHEMA).json(path, multiLine=multi_line, mode="PERMISSIVE")
+    return spark.read.schema(FEED_RECORD_SCHEMA).json(
+        path, multiLine=multi_line, mode="PERMISSIVE", recursiveFileLookup=True
+    )
 
 
 def feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
