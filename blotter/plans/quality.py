@@ -10,26 +10,35 @@ from blotter.plans.common import raw_incidents
 from blotter.schema import INCIDENT_COLUMNS
 from blotter.sources.feed import feed_records
 from blotter.sources.reference import read_beats, read_offense_codes
-from blotter.storage import materialize, new_location
+from blotter.storage import new_location
 
 
-def validate_incidents(spark: SparkSession, tables_dir: str, clean_path: str | None = None,
-                       quarantine_path: str | None = None) -> DataFrame:
+def validate_incidents(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Check every incident row against the data rules; return distinct ``(id, rule)`` failures.
 
-    Rows breaking no rule are written to a clean table and failing rows, with
-    the rules they break, to a quarantine table (new folders under the
-    shared folder unless paths are given).  The flagged rows are
-    materialised once so both tables and the result come from one pass.
+    One pass writes every row, with the rules it breaks, to a data set
+    partitioned by ``status``: ``status=clean`` holds the rows breaking no
+    rule and ``status=quarantine`` the failing rows (see ``clean_rows`` and
+    ``quarantined_rows``).  The result is read back from the quarantine
+    partition, so the checks run once.
     """
-    flagged = materialize(
-        quality.rule_flags(raw_incidents(spark, tables_dir), read_offense_codes(spark, tables_dir), read_beats(spark, tables_dir))
+    flagged = quality.rule_flags(
+        raw_incidents(spark, tables_dir), read_offense_codes(spark, tables_dir), read_beats(spark, tables_dir)
     )
-    clean_path = clean_path or new_location(spark, "incidents-clean")
-    quarantine_path = quarantine_path or new_location(spark, "incidents-quarantine")
-    flagged.filter(F.size("rules") == 0).select(*INCIDENT_COLUMNS).write.mode("errorifexists").parquet(clean_path)
-    flagged.filter(F.size("rules") > 0).write.mode("errorifexists").parquet(quarantine_path)
-    return quality.rule_violations(spark.read.parquet(quarantine_path))
+    path = path or new_location(spark, "incidents-validated")
+    status = F.when(F.size("rules") == 0, F.lit("clean")).otherwise(F.lit("quarantine"))
+    flagged.withColumn("status", status).write.mode("errorifexists").partitionBy("status").parquet(path)
+    return quality.rule_violations(quarantined_rows(spark, path))
+
+
+def clean_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of a validated data set that break no rule."""
+    return spark.read.parquet(path).filter(F.col("status") == "clean").select(*INCIDENT_COLUMNS)
+
+
+def quarantined_rows(spark: SparkSession, path: str) -> DataFrame:
+    """Rows of a validated data set that break at least one rule, with ``rules``."""
+    return spark.read.parquet(path).filter(F.col("status") == "quarantine").select(*INCIDENT_COLUMNS, "rules")
 
 
 def primary_type_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
