@@ -6,7 +6,7 @@ of a few hundred rows, which is the bound that makes broadcasting them safe.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators.ranking import top_n_per_group
@@ -38,29 +38,53 @@ def grid_cells(current: DataFrame, cell_deg: float = 0.01) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("incident_count"), F.count_if(F.coalesce(F.col("arrest"), F.lit(False))).cast("bigint").alias("arrests"))
 
 
-def nearest_beat(current: DataFrame, beats: DataFrame) -> DataFrame:
+def _distance_to(b: Column) -> Column:
+    return F.struct(
+        F.sqrt(F.pow(F.col("latitude") - b["center_latitude"], 2) + F.pow(F.col("longitude") - b["center_longitude"], 2)).alias("d"),
+        b["beat"].alias("b"),
+    )
+
+
+def _cell_key(i: Column, j: Column) -> Column:
+    return i * F.lit(1_000_000) + j
+
+
+def nearest_beat(current: DataFrame, beats: DataFrame, cell_deg: float = 0.02) -> DataFrame:
     """Each positioned incident's nearest beat centre (ties to the lower beat) and its distance in degrees.
 
-    The beat centres travel to every task as one scalar-subquery array
-    (a few hundred entries of a fixed-size table); each row scans that array
-    with built-in higher-order functions, so no incident-beat pairs are ever
-    emitted.
+    Beat centres are bucketed into square cells of ``cell_deg`` degrees and
+    shipped to every task as one scalar-subquery map from cell to centres
+    (the beats table has a fixed size of a few hundred rows).  A row first
+    compares only the centres in its own and the eight surrounding cells.
+    Every centre outside that block is more than ``cell_deg`` away, so when
+    the best candidate lies within ``cell_deg`` it is the exact answer; only
+    rows far from every centre scan the full list.  No incident-beat pairs
+    are emitted as rows.
     """
-    centres = beats.select(
-        F.collect_list(F.struct("beat", "center_latitude", "center_longitude")).alias("c")
+    g = float(cell_deg)
+    centre = F.struct("beat", "center_latitude", "center_longitude")
+    cells = beats.select(
+        _cell_key(F.floor(F.col("center_latitude") / g), F.floor(F.col("center_longitude") / g)).alias("k"),
+        centre.alias("c"),
+    )
+    cell_map = cells.groupBy("k").agg(F.collect_list("c").alias("cs")).select(
+        F.map_from_entries(F.collect_list(F.struct("k", "cs"))).alias("m")
     ).scalar()
-    rows = current.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).withColumn("_centres", centres)
-    candidates = F.transform(
-        F.col("_centres"),
-        lambda b: F.struct(
-            F.sqrt(
-                F.pow(F.col("latitude") - b["center_latitude"], 2) + F.pow(F.col("longitude") - b["center_longitude"], 2)
-            ).alias("d"),
-            b["beat"].alias("b"),
-        ),
+    everything = beats.select(F.collect_list(centre).alias("c")).scalar()
+    rows = current.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).withColumns(
+        {"_cells": cell_map, "_all": everything}
     )
-    best = F.array_min(candidates)
-    return rows.select("id", "beat", best["b"].alias("nearest_beat"), best["d"].alias("distance_deg"))
+    i, j = F.floor(F.col("latitude") / g), F.floor(F.col("longitude") / g)
+    empty = F.array().cast(rows.schema["_all"].dataType)
+    block = F.flatten(F.array(*[
+        F.coalesce(F.element_at(F.col("_cells"), _cell_key(i + di, j + dj)), empty)
+        for di in (-1, 0, 1) for dj in (-1, 0, 1)
+    ]))
+    near = rows.withColumn("_near", F.array_min(F.transform(block, _distance_to)))
+    # A margin far below any real distance keeps the cut exact under floating-point rounding.
+    inside = F.col("_near").isNotNull() & (F.col("_near.d") <= F.lit(g - 1e-9))
+    best = F.when(inside, F.col("_near")).otherwise(F.array_min(F.transform(F.col("_all"), _distance_to)))
+    return near.select("id", "beat", best["b"].alias("nearest_beat"), best["d"].alias("distance_deg"))
 
 
 def city_box(beats: DataFrame, margin_deg: float = 0.05) -> tuple:
