@@ -1,19 +1,25 @@
-"""Ingest jobs for raw CSV extract files: parse, type, quarantine and write."""
+"""Ingest jobs for raw CSV extract files: parse, type, quarantine and write in one pass."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.sources.extracts import ingest_extracts
+from blotter.sources.extracts import good_lines, ingest_extracts, quarantined_lines
 from blotter.storage import new_location
 
 
-def ingest_csv_extracts(spark: SparkSession, files_path: str, good_path: str | None = None,
-                        bad_path: str | None = None) -> DataFrame:
-    """Read extract files, write good rows as a table and bad lines to quarantine; return the good table."""
-    good, bad = ingest_extracts(spark, files_path)
-    good_path = good_path or new_location(spark, "extracts-good")
-    bad_path = bad_path or new_location(spark, "extracts-quarantine")
-    good.write.mode("errorifexists").parquet(good_path)
-    bad.write.mode("errorifexists").parquet(bad_path)
-    return spark.read.parquet(good_path)
+def ingest_csv_extracts(spark: SparkSession, files_path: str, path: str | None = None) -> DataFrame:
+    """Read extract files and write every line once, partitioned by ``status``; return the good rows.
+
+    ``status=good`` holds the typed rows and ``status=quarantine`` the lines
+    that did not parse, with their text and reason (see
+    ``ingested_quarantine``).
+    """
+    path = path or new_location(spark, "extracts-ingested")
+    ingest_extracts(spark, files_path).write.mode("errorifexists").partitionBy("status").parquet(path)
+    return good_lines(spark.read.parquet(path))
+
+
+def ingested_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantined lines of an ingested data set."""
+    return quarantined_lines(spark.read.parquet(path))

@@ -8,7 +8,14 @@ from blotter.sources.incidents import (
     load_incidents,
     read_and_load_incidents,
 )
-from blotter.sources.extracts import read_extract_lines, parse_extract_lines, ingest_extracts
+from blotter.sources.extracts import (
+    classify_extract_lines,
+    good_lines,
+    ingest_extracts,
+    parse_extract_lines,
+    quarantined_lines,
+    read_extract_lines,
+)
 from blotter.sources.feed import read_feed_json, normalize_feed, feed_records
 from blotter.sources.reference import read_beats, read_community_areas, read_offense_codes
 
@@ -21,6 +28,9 @@ __all__ = [
     "read_and_load_incidents",
     "read_extract_lines",
     "parse_extract_lines",
+    "classify_extract_lines",
+    "good_lines",
+    "quarantined_lines",
     "ingest_extracts",
     "read_feed_json",
     "normalize_feed",

@@ -75,14 +75,14 @@ def _convert(text: Column, dtype: T.DataType) -> Column:
     return text.try_cast(dtype)
 
 
-def parse_extract_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split extract lines into typed good rows and quarantined bad lines.
+def classify_extract_lines(lines: DataFrame) -> DataFrame:
+    """Type every data line of the extract files and mark it good or quarantined, in one pass.
 
     ``lines`` has ``file_name``, ``line_no`` and ``line``.  Line 1 of each
     file is its header; columns are matched by name after removing spaces and
-    ignoring case, never by position.  Returns ``(good, bad)``: ``good`` has
-    ``file_name``, ``line_no`` and the 22 typed fields; ``bad`` has
-    ``file_name``, ``line_no``, ``line`` and a short ``reason``.
+    ignoring case, never by position.  The result has ``status`` (``good`` or
+    ``quarantine``), ``file_name``, ``line_no``, the 22 typed fields, and for
+    quarantined lines their ``line`` text and ``reason``.
     """
     key_map = F.create_map(*[x for k, v in _HEADER_KEYS.items() for x in (F.lit(k), F.lit(v))])
     headers = lines.filter(F.col("line_no") == 1).select(
@@ -120,16 +120,38 @@ def parse_extract_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     staged = parsed.select(
         "file_name", "line_no", "line", "ok_shape", *typed_cols, F.coalesce(converts, F.lit(False)).alias("ok_values")
     )
-    good = staged.filter(F.col("ok_shape") & F.col("ok_values")).select("file_name", "line_no", *INCIDENT_COLUMNS)
-    bad = staged.filter(~(F.col("ok_shape") & F.col("ok_values"))).select(
+    good = F.col("ok_shape") & F.col("ok_values")
+    return staged.select(
+        F.when(good, F.lit("good")).otherwise(F.lit("quarantine")).alias("status"),
         "file_name",
         "line_no",
-        "line",
-        F.when(~F.col("ok_shape"), F.lit("malformed_line")).otherwise(F.lit("bad_value")).alias("reason"),
+        *INCIDENT_COLUMNS,
+        F.when(~good, F.col("line")).alias("line"),
+        F.when(~F.col("ok_shape"), F.lit("malformed_line")).when(~good, F.lit("bad_value")).alias("reason"),
     )
-    return good, bad
 
 
-def ingest_extracts(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Read extract files at ``path`` and parse them (see ``parse_extract_lines``)."""
-    return parse_extract_lines(read_extract_lines(spark, path))
+def parse_extract_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split extract lines into typed good rows and quarantined bad lines.
+
+    Returns ``(good, bad)``: ``good`` has ``file_name``, ``line_no`` and the
+    22 typed fields; ``bad`` has ``file_name``, ``line_no``, ``line`` and a
+    short ``reason``.  See ``classify_extract_lines`` for the rules.
+    """
+    classified = classify_extract_lines(lines)
+    return good_lines(classified), quarantined_lines(classified)
+
+
+def good_lines(classified: DataFrame) -> DataFrame:
+    """The typed rows of lines that parsed."""
+    return classified.filter(F.col("status") == "good").select("file_name", "line_no", *INCIDENT_COLUMNS)
+
+
+def quarantined_lines(classified: DataFrame) -> DataFrame:
+    """The lines that did not parse, with their text and the reason."""
+    return classified.filter(F.col("status") == "quarantine").select("file_name", "line_no", "line", "reason")
+
+
+def ingest_extracts(spark: SparkSession, path: str) -> DataFrame:
+    """Read extract files at ``path`` and classify their lines (see ``classify_extract_lines``)."""
+    return classify_extract_lines(read_extract_lines(spark, path))

@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 from blotter.operators.versions import latest_by
 
 
-def batch_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each batch to ``<path>/batch_id=<n>``."""
+def batch_writer(path: str, partition_by: Sequence[str] = ()) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function writing each batch to ``<path>/batch_id=<n>``, optionally partitioned."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+        writer = batch.write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
     return write
 

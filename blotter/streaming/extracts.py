@@ -2,9 +2,10 @@
 
 The file stream source remembers in its checkpoint which files it has
 processed, so every file is ingested once, a restart skips finished files,
-and files may arrive in any order.  Each micro-batch's good rows and
-quarantined lines are written to their own ``batch_id=<n>`` folders,
-replaced if the batch is replayed, so no line is lost or written twice.
+and files may arrive in any order.  Each micro-batch's lines are classified
+once and written to their own ``batch_id=<n>`` folder, partitioned by
+``status`` (good or quarantine) and replaced if the batch is replayed, so no
+line is lost or written twice.
 """
 
 from __future__ import annotations
@@ -12,22 +13,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from blotter.sources.extracts import parse_extract_lines, split_file_lines, with_file_name
+from blotter.sources.extracts import classify_extract_lines, good_lines, quarantined_lines, split_file_lines, with_file_name
 from blotter.streaming.changelog import batch_writer, read_batches
 
 
-def start_extract_ingest(spark: SparkSession, source_dir: str, good_path: str, bad_path: str, checkpoint: str,
+def start_extract_ingest(spark: SparkSession, source_dir: str, out_path: str, checkpoint: str,
                          max_files_per_trigger: int | None = None, trigger: dict | None = None) -> StreamingQuery:
     reader = spark.readStream.format("text").option("wholetext", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = with_file_name(reader.load(source_dir))
-    write_good, write_bad = batch_writer(good_path), batch_writer(bad_path)
+    write = batch_writer(out_path, partition_by=["status"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        good, bad = parse_extract_lines(split_file_lines(batch))
-        write_good(good, batch_id)
-        write_bad(bad, batch_id)
+        write(classify_extract_lines(split_file_lines(batch)), batch_id)
 
     return (
         files.writeStream.foreachBatch(apply)
@@ -38,5 +37,10 @@ def start_extract_ingest(spark: SparkSession, source_dir: str, good_path: str, b
 
 
 def read_ingested(spark: SparkSession, path: str) -> DataFrame:
-    """Every row written by ``start_extract_ingest`` to ``path``, without the batch number."""
-    return read_batches(spark, path).drop("batch_id")
+    """The good rows written by ``start_extract_ingest`` to ``path``."""
+    return good_lines(read_batches(spark, path))
+
+
+def read_ingest_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantined lines written by ``start_extract_ingest`` to ``path``."""
+    return quarantined_lines(read_batches(spark, path))
