@@ -26,14 +26,24 @@ def dedupe_incident_revisions(spark: SparkSession, tables_dir: str, path: str |
     return spark.read.schema(CURRENT_SCHEMA).parquet(path)
 
 
-def write_by_year(current: DataFrame, path: str) -> None:
+def write_by_year(current: DataFrame, path: str, files_per_year: int = 8) -> None:
     """Write rows as Parquet with one folder per stored year.
 
-    Dynamic partition overwrite replaces only the years present in
-    ``current``; other years' folders stay.  Rows with a null year go to the
-    default (null) partition folder.
+    Rows are first clustered by year and a hash of the id into
+    ``files_per_year`` groups, so each year's folder gets a bounded number of
+    files and a year holding a large share of the rows is still written by
+    several tasks.  Dynamic partition overwrite replaces only the years
+    present in ``current``; other years' folders stay.  Rows with a null year
+    go to the default (null) partition folder.
     """
-    current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(path)
+    salt = F.pmod(F.xxhash64("id"), F.lit(files_per_year))
+    (
+        current.repartition("year", salt)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("year")
+        .parquet(path)
+    )
 
 
 def read_by_year(spark: SparkSession, path: str) -> DataFrame:

@@ -134,3 +134,26 @@ def test_spelling_variants_and_null_profile(spark):
     assert got == {"THEFT": ("THEFT", 2), " theft": ("THEFT", 1), "THEFT  ": ("THEFT", 1)}
     prof = quality.column_null_profile(df).collect()[0]
     assert (prof.row_count, prof.null_count, prof.distinct_count) == (6, 1, 4)
+
+
+def test_export_by_year_rewrites_only_written_years(spark, sf001, scratch):
+    from blotter.plans.common import current_raw_incidents
+    from blotter.plans.versions import read_by_year, write_by_year
+
+    def snapshot():
+        return sorted((tuple(r) for r in read_by_year(spark, path).collect()), key=repr)
+
+    path = f"{scratch}/by-year"
+    cur = current_raw_incidents(spark, sf001)
+    write_by_year(cur, path)
+    first = snapshot()
+    assert len(first) == cur.count()
+    year = cur.columns.index("year")
+    block = cur.columns.index("block")
+    write_by_year(cur.filter(F.col("year") == 2015).withColumn("block", F.lit("REWRITTEN")), path)
+    after = snapshot()
+    assert [r for r in after if r[year] != 2015] == [r for r in first if r[year] != 2015]
+    assert all(r[block] == "REWRITTEN" for r in after if r[year] == 2015)
+    assert len(after) == len(first)
+    write_by_year(cur, path)
+    assert snapshot() == first
