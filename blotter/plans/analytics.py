@@ -110,3 +110,10 @@ def stratified_sample_by_type(spark: SparkSession, tables_dir: str, fraction: fl
 
 def offense_code_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.offense_code_mismatch(raw_incidents(spark, tables_dir), read_offense_codes(spark, tables_dir))
+
+
+def arrest_rate_by_district_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrest share per police district and stored year of current incidents."""
+    cur = current_incidents(spark, tables_dir, ["district", "year", "arrest"])
+    rows = cur.filter(F.col("district").isNotNull() & F.col("year").isNotNull() & F.col("arrest").isNotNull())
+    return agg.share_by(rows, ["district", "year"], F.col("arrest"), "incidents", "arrests", "arrest_pct")

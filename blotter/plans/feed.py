@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions import delay_days
 from blotter.operators import filters as flt
-from blotter.plans.common import raw_incidents
+from blotter.plans.common import current_incidents, raw_incidents
 from blotter.sources.feed import feed_records, normalize_feed, read_feed_json
 from blotter.storage import new_location
 
@@ -52,3 +52,25 @@ def late_feed_arrivals(spark: SparkSession, tables_dir: str, late_days: float =
     return late.groupBy(F.year("occurred_at").alias("year")).agg(
         F.count(F.lit(1)).alias("late_ids"), F.max("delay_days").alias("max_delay_days")
     )
+
+
+def feed_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per occurrence year of the feed record: records that insert, revise, or arrive stale.
+
+    A record inserts when its id is not in the incident table, revises when
+    its ``updated_at`` is later than the current table version's (or the
+    table version has no readable update time), and is stale otherwise.  The
+    current versions have one row per id, so the join never repeats feed
+    records; adaptive execution splits a hot id's partition if one id holds
+    many records.
+    """
+    typed, _ = normalize_feed(feed_records(spark, tables_dir))
+    table = current_incidents(spark, tables_dir, []).select("id", F.col("updated_at").alias("_table_updated"), F.lit(True).alias("_known"))
+    joined = typed.select("id", "occurred_at", "updated_at").join(table, "id", "left")
+    known = F.coalesce(F.col("_known"), F.lit(False))
+    newer = F.col("updated_at").isNotNull() & (F.col("_table_updated").isNull() | (F.col("updated_at") > F.col("_table_updated")))
+    return joined.groupBy(F.year("occurred_at").alias("year")).agg(
+        F.count_if(~known).cast("bigint").alias("new_records"),
+        F.count_if(known & newer).cast("bigint").alias("revisions"),
+        F.count_if(known & ~newer).cast("bigint").alias("stale_records"),
+    )
