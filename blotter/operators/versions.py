@@ -31,10 +31,12 @@ def latest_by(df: DataFrame, key: Sequence[str], order: Sequence[Column], column
     """
     keys = list(key)
     payload = [c for c in columns if c not in keys]
-    ordering = [o.alias(f"_o{i}") for i, o in enumerate(order)]
-    best = F.max(F.struct(*ordering, *[F.col(c) for c in payload])).alias("_best")
+    names = [f"_o{i}" for i in range(len(order))]
+    # The ordering keys are computed once per row, before the aggregate.
+    staged = df.select(*keys, *[o.alias(n) for o, n in zip(order, names)], *payload)
+    best = F.max(F.struct(*[F.col(n) for n in names], *[F.col(c) for c in payload])).alias("_best")
     aggs = [best] + ([F.count(F.lit(1)).alias(count_name)] if count_name else [])
-    out = df.groupBy(*keys).agg(*aggs)
+    out = staged.groupBy(*keys).agg(*aggs)
     return out.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in payload], *([count_name] if count_name else []))
 
 
@@ -47,8 +49,8 @@ def current_versions(df: DataFrame, columns: Sequence[str] | None = None, count_
     ``version_count`` counts the id's rows, repeats included.
     """
     cols = [c for c in (INCIDENT_COLUMNS if columns is None else columns) if c != "id"]
-    upd = parse_incident_time("updated_on")
-    return latest_by(df, ["id"], [upd.isNotNull(), upd], cols, count_name)
+    staged = df.withColumn("_upd", parse_incident_time("updated_on"))
+    return latest_by(staged, ["id"], [F.col("_upd").isNotNull(), F.col("_upd")], cols, count_name)
 
 
 def typed_current_versions(df: DataFrame, columns: Sequence[str] | None = None,

@@ -80,12 +80,9 @@ def load_incidents(df: DataFrame) -> DataFrame:
     """
     present = [c for c in INCIDENT_COLUMNS if c in df.columns]
     clean = drop_incomplete(df.select(*present), present)
-    ts = parse_incident_time("date")
-    return clean.select(
-        *[ts.alias("occurred_at") if c == "date" else F.col(c) for c in present],
-        F.month(ts).alias("month"),
-        F.hour(ts).alias("hour"),
-    ).select(*[c for c in LOADED_COLUMNS if c in present or c in ("occurred_at", "month", "hour")])
+    # Parse once; month and hour are read from the parsed column.
+    parsed = clean.select(*[parse_incident_time("date").alias("occurred_at") if c == "date" else F.col(c) for c in present])
+    return parsed.withColumns({"month": F.month("occurred_at"), "hour": F.hour("occurred_at")})
 
 
 def read_and_load_incidents(spark: SparkSession, path: str | Sequence[str], fmt: str | None = None) -> DataFrame:
