@@ -29,7 +29,8 @@ from pyspark.storagelevel import StorageLevel
 
 from blotter.functions import flag_to_int, is_train
 from blotter.operators.aggregates import top_value_by
-from blotter.operators.encoding import encode_category
+from blotter.operators.encoding import category_dictionaries, encode_category
+from blotter.storage import materialize
 
 ARREST_FEATURES = ["primary_type_code", "domestic_flag", "beat", "district_code", "ward", "community_area", "year"]
 TYPE_FEATURES = ["arrest_flag", "domestic_flag", "beat", "district_code", "ward", "community_area", "year"]
@@ -60,8 +61,11 @@ class TrainedTask:
 
 def arrest_task(loaded: DataFrame, dictionaries: dict[str, DataFrame] | None = None, seed: int = 100) -> TaskData:
     d = dict(dictionaries or {})
-    rows, d["primary_type"] = encode_category(loaded, "primary_type", d.get("primary_type"))
-    rows, d["district"] = encode_category(rows, "district", d.get("district"))
+    missing = [c for c in ("primary_type", "district") if c not in d]
+    if missing:
+        d.update(category_dictionaries(loaded, missing))
+    rows, _ = encode_category(loaded, "primary_type", d["primary_type"])
+    rows, _ = encode_category(rows, "district", d["district"])
     rows = rows.select(
         "id",
         flag_to_int("arrest").cast("double").alias("label"),
@@ -134,8 +138,11 @@ def fit_and_score(task: TaskData, estimator, persist_training: bool = False) ->
     decoded to text.
     """
     assembler = VectorAssembler(inputCols=task.features, outputCol="features")
-    train = task.rows.filter(F.col("is_train"))
-    test = task.rows.filter(~F.col("is_train"))
+    # The narrow task rows are written once; fitting and scoring read them
+    # instead of rescanning and re-coding the source table.
+    rows = materialize(task.rows)
+    train = rows.filter(F.col("is_train"))
+    test = rows.filter(~F.col("is_train"))
     labels = None
     if task.text_label:
         indexer = StringIndexer(inputCol=task.label, outputCol="label_index", stringOrderType="frequencyDesc").fit(train)

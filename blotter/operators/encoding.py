@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions import flag_to_int
 from blotter.operators.ranking import number_rows
+from blotter.storage import materialize
 
 # Dictionaries up to this many entries are broadcast to the join; the count
 # is measured on the materialised dictionary before deciding.
@@ -29,6 +30,32 @@ def category_dictionary(df: DataFrame, column: str, code_name: str | None = None
     return number_rows(values, [F.col(column).asc()], name=code_name, start=0)
 
 
+def category_dictionaries(df: DataFrame, columns: Sequence[str]) -> dict[str, DataFrame]:
+    """Dictionaries for several columns from one pass over ``df``.
+
+    Each row is unpivoted into one entry per column (the value kept in its
+    own typed field), the distinct non-null entries are gathered with a
+    partial aggregation and materialised, and each column's dictionary is
+    numbered from that small set.
+    """
+    cols = list(columns)
+    entries = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("_name"), *[
+            (F.col(other) if other == c else F.lit(None).cast(df.schema[other].dataType)).alias(other) for other in cols
+        ])
+        for c in cols
+    ]))
+    pairs = df.select(entries.alias("_e")).select("_e.*")
+    present = F.lit(False)
+    for c in cols:
+        present = present | ((F.col("_name") == c) & F.col(c).isNotNull())
+    values = materialize(pairs.filter(present).distinct())
+    return {
+        c: number_rows(values.filter(F.col("_name") == c).select(c), [F.col(c).asc()], name=f"{c}_code", start=0)
+        for c in cols
+    }
+
+
 def join_dictionary(df: DataFrame, dictionary: DataFrame, column: str, max_broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
     """Inner-join ``df`` to a dictionary on ``column``; rows with a null or unknown value drop out.
 
@@ -68,9 +95,14 @@ def prepare_features(
     Returns the coded rows and the dictionaries used, keyed by column.
     """
     dictionaries = dict(dictionaries or {})
+    missing = [c for c, _ in columns if c not in dictionaries]
+    if missing:
+        built = category_dictionaries(df, missing)
+        codes = dict(columns)
+        dictionaries.update({c: d.withColumnRenamed(f"{c}_code", codes[c]) for c, d in built.items()})
     out = df
     for column, code in columns:
-        out, dictionaries[column] = encode_category(out, column, dictionaries.get(column), code)
+        out, dictionaries[column] = encode_category(out, column, dictionaries[column], code)
     for column, flag in flags:
         out = out.withColumn(flag, flag_to_int(column))
     return out, dictionaries
