@@ -110,9 +110,9 @@ def with_bucket(df: DataFrame, buckets: int, key: str = "id") -> DataFrame:
 
 
 def create_version_table(target: DataFrame, path: str, buckets: int = 16) -> None:
-    """Write typed current versions as a table partitioned by id bucket, for later merges."""
+    """Write typed current versions as a table partitioned by id bucket, one file per bucket, for later merges."""
     rows = target.select(*TYPED_COLUMNS, (F.col("source") if "source" in target.columns else F.lit("table")).alias("source"))
-    with_bucket(rows, buckets).write.mode("errorifexists").partitionBy("bucket").parquet(path)
+    with_bucket(rows, buckets).repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(path)
 
 
 def merge_into_table(spark: SparkSession, path: str, changes: DataFrame, buckets: int = 16) -> None:
@@ -128,8 +128,9 @@ def merge_into_table(spark: SparkSession, path: str, changes: DataFrame, buckets
     if not touched:
         return
     current = spark.read.parquet(path).filter(F.col("bucket").isin(touched)).drop("bucket")
-    merged = with_bucket(merge_versions(current, chg.drop("bucket")), buckets)
-    merged = materialize(merged)
+    # One id per row after the merge, so buckets are balanced; clustering by
+    # bucket gives one file per rewritten bucket.
+    merged = materialize(with_bucket(merge_versions(current, chg.drop("bucket")), buckets).repartition("bucket"))
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
