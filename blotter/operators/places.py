@@ -45,41 +45,52 @@ def _distance_to(b: Column) -> Column:
     )
 
 
-def _cell_key(i: Column, j: Column) -> Column:
-    return i * F.lit(1_000_000) + j
-
-
 def nearest_beat(current: DataFrame, beats: DataFrame, cell_deg: float = 0.02) -> DataFrame:
     """Each positioned incident's nearest beat centre (ties to the lower beat) and its distance in degrees.
 
-    Beat centres are bucketed into square cells of ``cell_deg`` degrees and
-    shipped to every task as one scalar-subquery map from cell to centres
-    (the beats table has a fixed size of a few hundred rows).  A row first
-    compares only the centres in its own and the eight surrounding cells.
-    Every centre outside that block is more than ``cell_deg`` away, so when
-    the best candidate lies within ``cell_deg`` it is the exact answer; only
-    rows far from every centre scan the full list.  No incident-beat pairs
-    are emitted as rows.
+    Beat centres are bucketed into square cells of ``cell_deg`` degrees over
+    the centres' bounding box, and the cells travel to every task as one
+    scalar-subquery array indexed by cell position (the beats table has a
+    fixed size of a few hundred rows).  A row first compares only the centres
+    in its own and the eight surrounding cells, each found by index.  Every
+    centre outside that block is more than ``cell_deg`` away, so when the
+    best candidate lies within ``cell_deg`` it is the exact answer; only rows
+    far from every centre scan the full list.  No incident-beat pairs are
+    emitted as rows.
     """
     g = float(cell_deg)
     centre = F.struct("beat", "center_latitude", "center_longitude")
-    cells = beats.select(
-        _cell_key(F.floor(F.col("center_latitude") / g), F.floor(F.col("center_longitude") / g)).alias("k"),
-        centre.alias("c"),
+    placed = beats.select(
+        F.floor(F.col("center_latitude") / g).alias("i"), F.floor(F.col("center_longitude") / g).alias("j"), centre.alias("c")
+    )
+    bounds = placed.agg(
+        F.min("i").alias("i0"), F.min("j").alias("j0"),
+        (F.max("i") - F.min("i") + 1).alias("h"), (F.max("j") - F.min("j") + 1).alias("w"),
+        F.collect_list(F.struct("i", "j", "c")).alias("items"),
     )
-    cell_map = cells.groupBy("k").agg(F.collect_list("c").alias("cs")).select(
-        F.map_from_entries(F.collect_list(F.struct("k", "cs"))).alias("m")
-    ).scalar()
+    cells = F.transform(
+        F.sequence(F.lit(0).cast("long"), F.col("h") * F.col("w") - 1),
+        lambda k: F.transform(
+            F.filter(F.col("items"), lambda x: (x["i"] - F.col("i0")) * F.col("w") + (x["j"] - F.col("j0")) == k),
+            lambda x: x["c"],
+        ),
+    )
+    grid = bounds.select(F.struct("i0", "j0", "h", "w", cells.alias("cells")).alias("g")).scalar()
     everything = beats.select(F.collect_list(centre).alias("c")).scalar()
     rows = current.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).withColumns(
-        {"_cells": cell_map, "_all": everything}
+        {"_grid": grid, "_all": everything}
     )
-    i, j = F.floor(F.col("latitude") / g), F.floor(F.col("longitude") / g)
+    i = F.floor(F.col("latitude") / g) - F.col("_grid.i0")
+    j = F.floor(F.col("longitude") / g) - F.col("_grid.j0")
+    h, w = F.col("_grid.h"), F.col("_grid.w")
     empty = F.array().cast(rows.schema["_all"].dataType)
-    block = F.flatten(F.array(*[
-        F.coalesce(F.element_at(F.col("_cells"), _cell_key(i + di, j + dj)), empty)
-        for di in (-1, 0, 1) for dj in (-1, 0, 1)
-    ]))
+
+    def cell(di: int, dj: int) -> Column:
+        ii, jj = i + di, j + dj
+        inside_grid = ii.between(0, h - 1) & jj.between(0, w - 1)
+        return F.coalesce(F.when(inside_grid, F.element_at(F.col("_grid.cells"), (ii * w + jj + 1).cast("int"))), empty)
+
+    block = F.flatten(F.array(*[cell(di, dj) for di in (-1, 0, 1) for dj in (-1, 0, 1)]))
     near = rows.withColumn("_near", F.array_min(F.transform(block, _distance_to)))
     # A margin far below any real distance keeps the cut exact under floating-point rounding.
     inside = F.col("_near").isNotNull() & (F.col("_near.d") <= F.lit(g - 1e-9))
