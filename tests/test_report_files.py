@@ -60,3 +60,11 @@ def test_arrest_report_all_years(spark, scratch):
     ]
     assert _read(os.path.join(scratch, "c")) == [",year,YES,NO", "0,2015,1,1", "1,2016,1,1"]
     assert _read(os.path.join(scratch, "r")) == [",year,percentage", "0,2015,50.0", "1,2016,50.0"]
+
+
+def test_command_line_count_report(spark, scratch):
+    from blotter.cli import main
+
+    src = _extract(scratch)
+    main(["count", src, "year", os.path.join(scratch, "p"), os.path.join(scratch, "e")])
+    assert _read(os.path.join(scratch, "e")) == ["2015|2", "2016|2"]
