@@ -7,6 +7,7 @@ loads it as every job does, and writes its report files:
 * ``firearm <input> <text_dir> <csv_dir>``
 * ``years-ago <input> <preview_dir> [export_dir]``
 * ``arrests <input> <year|all> <text_dir> [counts_csv_dir] [rate_csv_dir]``
+* ``model <input> <arrest|type|top_type> <naive_bayes|random_forest> [model_dir]``
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from blotter.plans import reports
+from blotter.plans import models, reports
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -31,6 +32,9 @@ def main(argv: list[str] | None = None) -> None:
     p = sub.add_parser("arrests", help="arrest counts for a year or all years")
     p.add_argument("input"), p.add_argument("year"), p.add_argument("text")
     p.add_argument("counts_csv", nargs="?"), p.add_argument("rate_csv", nargs="?")
+    p = sub.add_parser("model", help="train and score a classifier, print its test scores")
+    p.add_argument("input"), p.add_argument("task", choices=sorted(models.TASKS))
+    p.add_argument("estimator", choices=sorted(models.ESTIMATORS)), p.add_argument("model_dir", nargs="?")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"blotter-{args.command}").getOrCreate()
@@ -40,8 +44,11 @@ def main(argv: list[str] | None = None) -> None:
         reports.run_firearm_counts_report(spark, args.input, args.text, args.csv)
     elif args.command == "years-ago":
         reports.run_incidents_years_ago_report(spark, args.input, args.preview, args.export, args.years_back, args.as_of)
-    else:
+    elif args.command == "arrests":
         reports.run_arrest_report(spark, args.input, args.year, args.text, args.counts_csv, args.rate_csv)
+    else:
+        row = models.run_model_job(spark, args.input, args.task, args.estimator, args.model_dir).collect()[0]
+        print(f"accuracy {row['accuracy']:.6f}  weighted_f1 {row['weighted_f1']:.6f}")
 
 
 if __name__ == "__main__":

@@ -34,6 +34,7 @@ from blotter.operators.versions import latest_by
 from blotter.plans.common import current_incidents, loaded_incidents, raw_incidents
 from blotter.schema import TYPED_COLUMNS
 from blotter.sources.feed import feed_records, normalize_feed
+from blotter.sources.incidents import read_and_load_incidents
 from blotter.sources.reference import read_beats
 
 
@@ -176,3 +177,32 @@ def hotspot_kmeans(spark: SparkSession, tables_dir: str, k: int = 8, seed: int =
         F.count(F.lit(1)).alias("incidents"),
         (F.avg(flag_to_int("arrest")) * F.lit(100.0)).alias("arrest_pct"),
     )
+
+
+TASKS = {"arrest": arrest_task, "type": type_task, "top_type": top_type_task}
+ESTIMATORS = {"naive_bayes": naive_bayes, "random_forest": random_forest}
+
+
+def run_model_job(spark: SparkSession, input_path: str, task: str = "arrest", estimator: str = "naive_bayes",
+                  model_dir: str | None = None, fmt: str | None = None) -> DataFrame:
+    """Train a classifier on an incident extract and report its test scores.
+
+    Loads the extract as every job does, builds the task's rows, fits on the
+    training side and scores the test side.  Returns one row with
+    ``accuracy`` and ``weighted_f1``.  With ``model_dir``, the fitted
+    pipeline is saved under ``model_dir/model``, each category dictionary
+    under ``model_dir/codes/<column>`` and the label numbering (text labels)
+    under ``model_dir/labels``, so new rows can be coded and scored the same
+    way.
+    """
+    loaded = read_and_load_incidents(spark, input_path, fmt)
+    trained = fit_and_score(TASKS[task](loaded), ESTIMATORS[estimator](), persist_training=estimator == "random_forest")
+    if model_dir:
+        trained.model.write().overwrite().save(f"{model_dir}/model")
+        for column, dictionary in trained.task.dictionaries.items():
+            dictionary.write.mode("overwrite").parquet(f"{model_dir}/codes/{column}")
+        if trained.labels is not None:
+            spark.createDataFrame(list(enumerate(trained.labels)), "label_index int, label string").write.mode(
+                "overwrite"
+            ).parquet(f"{model_dir}/labels")
+    return metrics.scores(trained.predictions)

@@ -68,3 +68,18 @@ def test_command_line_count_report(spark, scratch):
     src = _extract(scratch)
     main(["count", src, "year", os.path.join(scratch, "p"), os.path.join(scratch, "e")])
     assert _read(os.path.join(scratch, "e")) == ["2015|2", "2016|2"]
+
+
+def test_model_job_reports_scores_and_saves_codes(spark, sf001, scratch):
+    from pyspark.ml import PipelineModel
+
+    from blotter.plans.models import run_model_job
+
+    src = os.path.join(sf001, "incidents.parquet")
+    out = os.path.join(scratch, "m")
+    row = run_model_job(spark, src, "type", "naive_bayes", out).collect()[0]
+    assert 0.0 <= row.weighted_f1 <= 1.0 and 0.0 <= row.accuracy <= 1.0
+    assert PipelineModel.load(os.path.join(out, "model")) is not None
+    assert spark.read.parquet(os.path.join(out, "codes", "district")).count() > 0
+    labels = spark.read.parquet(os.path.join(out, "labels")).orderBy("label_index").collect()
+    assert [r.label_index for r in labels] == list(range(len(labels)))
