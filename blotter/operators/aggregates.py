@@ -128,6 +128,7 @@ def arrest_report_lines(counts: DataFrame) -> DataFrame:
     Returns ``(year, line_no, line)`` so a writer can keep each year's lines
     together and in order.
     """
+    # The report's fixed text: heading, then the true and false counts.
     lines = F.array(
         F.concat(F.lit("Number of Arrests from year "), F.coalesce(F.col("year").cast("string"), F.lit("null"))),
         F.concat(F.lit(" Arrest = TRUE -> "), F.col("arrests").cast("string")),
