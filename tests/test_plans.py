@@ -56,3 +56,13 @@ def test_no_pair_producing_joins(spark, sf001):
                analytics.incidents_per_km2_by_beat(spark, sf001)):
         text = plan(df)
         assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_year_filter_prunes_exported_year_folders(spark, sf001, scratch):
+    from blotter.operators import filters as flt
+    from blotter.plans.versions import read_by_year, write_by_year
+
+    path = f"{scratch}/by-year"
+    write_by_year(current_raw_incidents(spark, sf001), path)
+    text = plan(flt.filter_eq(read_by_year(spark, path), "year", "2015"))
+    assert any(line.startswith("PartitionFilters") and "2015" in line for line in text.splitlines())
