@@ -74,3 +74,24 @@ def feed_change_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(known & newer).cast("bigint").alias("revisions"),
         F.count_if(known & ~newer).cast("bigint").alias("stale_records"),
     )
+
+
+def feed_revision_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per occurrence year of the feed record: how long after the table version its revisions were made.
+
+    A revision is a feed record for an id in the table whose ``updated_at`` is
+    later than the current table version's.  The lag is the time between the
+    two update times, in days.
+    """
+    typed, _ = normalize_feed(feed_records(spark, tables_dir))
+    table = current_incidents(spark, tables_dir, []).select("id", F.col("updated_at").alias("_table_updated"))
+    revisions = typed.select("id", "occurred_at", "updated_at").join(table, "id").filter(
+        F.col("updated_at") > F.col("_table_updated")
+    )
+    lag = delay_days("_table_updated", "updated_at")
+    return revisions.groupBy(F.year("occurred_at").alias("year")).agg(
+        F.count(F.lit(1)).alias("revisions"),
+        F.min(lag).alias("min_lag_days"),
+        F.avg(lag).alias("avg_lag_days"),
+        F.max(lag).alias("max_lag_days"),
+    )
