@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from blotter.schema import INCIDENT_COLUMNS, INCIDENT_TYPES, canonical_name
+from blotter.schema import INCIDENT_COLUMNS, INCIDENT_TYPES
 
 # One CSV field: a quoted run (quotes doubled inside) or an unquoted run with
 # no comma or quote.

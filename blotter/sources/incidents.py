@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.functions import parse_incident_time
-from blotter.schema import INCIDENT_COLUMNS, INCIDENT_TYPES, LOADED_COLUMNS, canonical_name, header_mapping
+from blotter.schema import INCIDENT_COLUMNS, INCIDENT_TYPES, header_mapping
 
 
 def standardize_columns(df: DataFrame) -> DataFrame:
