@@ -157,3 +157,17 @@ def test_export_by_year_rewrites_only_written_years(spark, sf001, scratch):
     assert len(after) == len(first)
     write_by_year(cur, path)
     assert snapshot() == first
+
+
+def test_feed_json_lines_round_trip(spark, sf001, scratch):
+    from blotter.schema import FEED_FIELDS
+    from blotter.sources.feed import read_feed_json
+
+    feed = read_table(spark, sf001, "incident_feed").select(*FEED_FIELDS)
+    feed.write.json(f"{scratch}/lines")
+    back = read_feed_json(spark, f"{scratch}/lines", multi_line=False)
+
+    def key(r):
+        return tuple((v is None, str(v)) for v in r)
+
+    assert sorted(map(tuple, back.collect()), key=key) == sorted(map(tuple, feed.collect()), key=key)
