@@ -23,7 +23,14 @@ def shared_dir(spark: SparkSession) -> str:
     local temp folder; a cluster session without one is an error, since a
     machine-local folder would be lost with its executor.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Sessions without a local SparkContext (Spark Connect) read the setting from the session.
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current
