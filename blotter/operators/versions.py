@@ -73,35 +73,35 @@ def typed_current_versions(df: DataFrame, columns: Sequence[str] | None = None,
     return cur.select(*out)
 
 
-def _merge_order(source_rank: Column) -> list[Column]:
-    return [
-        F.col("updated_at").isNotNull(),
-        F.col("updated_at"),
-        source_rank,
-        F.col("received_at").isNotNull(),
-        F.col("received_at"),
-    ]
-
-
 def merge_versions(target: DataFrame, changes: DataFrame) -> DataFrame:
     """Merge typed change records into typed current versions, one row per id.
 
     For each id the version with the greatest ``updated_at`` wins (null
-    lowest).  A tie keeps the target row; among tied change records the one
-    received last wins.  ``source`` records where the kept version came
-    from.  The merge is a grouped ``max``, so it is order-independent and
-    idempotent: merging the same changes again changes nothing.
+    lowest).  A tie keeps the row that came from the incident table; among
+    tied change records the one received last wins.  ``source`` records
+    where the kept version came from, and ``received_at`` stays with change
+    records, so a row merged earlier ranks exactly as it did when it arrived.
+    The merge is one grouped ``max`` over a total order, so it is
+    order-independent and idempotent: the result does not depend on how the
+    changes are cut into batches, and merging the same changes again changes
+    nothing.
     """
     tgt = target.select(
         *TYPED_COLUMNS,
         (F.col("source") if "source" in target.columns else F.lit("table")).alias("source"),
-        F.lit(None).cast("timestamp_ntz").alias("received_at"),
-        F.lit(1).alias("_is_target"),
+        (F.col("received_at") if "received_at" in target.columns else F.lit(None).cast("timestamp_ntz")).alias("received_at"),
     )
-    chg = changes.select(*TYPED_COLUMNS, F.lit("feed").alias("source"), F.col("received_at"), F.lit(0).alias("_is_target"))
+    chg = changes.select(*TYPED_COLUMNS, F.lit("feed").alias("source"), F.col("received_at"))
     both = tgt.unionByName(chg)
-    cols = [c for c in TYPED_COLUMNS if c != "id"] + ["source"]
-    return latest_by(both, ["id"], _merge_order(F.col("_is_target")), cols)
+    order = [
+        F.col("updated_at").isNotNull(),
+        F.col("updated_at"),
+        F.col("source") == F.lit("table"),
+        F.col("received_at").isNotNull(),
+        F.col("received_at"),
+    ]
+    cols = [c for c in TYPED_COLUMNS if c != "id"] + ["source", "received_at"]
+    return latest_by(both, ["id"], order, cols)
 
 
 def with_bucket(df: DataFrame, buckets: int, key: str = "id") -> DataFrame:
@@ -111,7 +111,11 @@ def with_bucket(df: DataFrame, buckets: int, key: str = "id") -> DataFrame:
 
 def create_version_table(target: DataFrame, path: str, buckets: int = 16) -> None:
     """Write typed current versions as a table partitioned by id bucket, one file per bucket, for later merges."""
-    rows = target.select(*TYPED_COLUMNS, (F.col("source") if "source" in target.columns else F.lit("table")).alias("source"))
+    rows = target.select(
+        *TYPED_COLUMNS,
+        (F.col("source") if "source" in target.columns else F.lit("table")).alias("source"),
+        (F.col("received_at") if "received_at" in target.columns else F.lit(None).cast("timestamp_ntz")).alias("received_at"),
+    )
     with_bucket(rows, buckets).repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(path)
 
 
@@ -140,5 +144,9 @@ def merge_into_table(spark: SparkSession, path: str, changes: DataFrame, buckets
 
 
 def read_version_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a version table written by ``create_version_table`` / ``merge_into_table``."""
+    """Read a version table written by ``create_version_table`` / ``merge_into_table``.
+
+    The stored ``received_at`` of merged change records is kept for later
+    merges and left out here.
+    """
     return spark.read.parquet(path).select(*TYPED_COLUMNS, "source")

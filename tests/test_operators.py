@@ -171,3 +171,12 @@ def test_feed_json_lines_round_trip(spark, sf001, scratch):
         return tuple((v is None, str(v)) for v in r)
 
     assert sorted(map(tuple, back.collect()), key=key) == sorted(map(tuple, feed.collect()), key=key)
+
+
+def test_later_received_change_wins_across_batches(spark):
+    t0, t1 = dt.datetime(2020, 1, 1), dt.datetime(2020, 3, 1)
+    target = _typed(spark, [{"id": 1, "updated_at": t0, "block": "T"}]).drop("received_at")
+    first = _typed(spark, [{"id": 1, "updated_at": t1, "block": "X", "received_at": t0}])
+    second = _typed(spark, [{"id": 1, "updated_at": t1, "block": "Y", "received_at": t1}])
+    stepwise = merge_versions(merge_versions(target, first), second).collect()
+    assert [(r.block, r.source) for r in stepwise] == [("Y", "feed")]

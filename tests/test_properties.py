@@ -53,7 +53,9 @@ def _table(df):
 def test_merging_in_batches_equals_merging_at_once(spark, target, changes, cut):
     # One current row per id from the generated table versions, marked as table rows.
     empty = _frame(spark, target).drop("received_at").limit(0)
-    tgt = merge_versions(empty, _frame(spark, target)).withColumn("source", F.lit("table"))
+    tgt = merge_versions(empty, _frame(spark, target)).withColumns(
+        {"source": F.lit("table"), "received_at": F.lit(None).cast("timestamp_ntz")}
+    )
     first, second = changes[:cut], changes[cut:]
     stepwise = merge_versions(merge_versions(tgt, _frame(spark, first)), _frame(spark, second))
     at_once = merge_versions(tgt, _frame(spark, changes))
