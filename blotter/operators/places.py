@@ -98,20 +98,21 @@ def nearest_beat(current: DataFrame, beats: DataFrame, cell_deg: float = 0.02) -
     return near.select("id", "beat", best["b"].alias("nearest_beat"), best["d"].alias("distance_deg"))
 
 
-def city_box(beats: DataFrame, margin_deg: float = 0.05) -> tuple:
-    """Scalar-subquery columns for the smallest box holding all beat centres, widened by ``margin_deg``."""
-    box = beats.agg(
-        (F.min("center_latitude") - margin_deg).alias("lat_lo"),
-        (F.max("center_latitude") + margin_deg).alias("lat_hi"),
-        (F.min("center_longitude") - margin_deg).alias("lon_lo"),
-        (F.max("center_longitude") + margin_deg).alias("lon_hi"),
-    )
-    return tuple(box.select(c).scalar() for c in ("lat_lo", "lat_hi", "lon_lo", "lon_hi"))
-
-
-def inside_box(box: tuple) -> F.Column:
-    lat_lo, lat_hi, lon_lo, lon_hi = box
-    return F.col("latitude").between(lat_lo, lat_hi) & F.col("longitude").between(lon_lo, lon_hi)
+def city_box(beats: DataFrame, margin_deg: float = 0.05) -> Column:
+    """A scalar-subquery struct: the smallest box holding all beat centres, widened by ``margin_deg``."""
+    return beats.select(
+        F.struct(
+            (F.min("center_latitude") - margin_deg).alias("lat_lo"),
+            (F.max("center_latitude") + margin_deg).alias("lat_hi"),
+            (F.min("center_longitude") - margin_deg).alias("lon_lo"),
+            (F.max("center_longitude") + margin_deg).alias("lon_hi"),
+        ).alias("box")
+    ).scalar()
+
+
+def inside_box(box: Column) -> Column:
+    """Whether the row's position lies inside ``box`` (see ``city_box``)."""
+    return F.col("latitude").between(box["lat_lo"], box["lat_hi"]) & F.col("longitude").between(box["lon_lo"], box["lon_hi"])
 
 
 def enrich(current: DataFrame, beats: DataFrame, areas: DataFrame, codes: DataFrame) -> DataFrame:
