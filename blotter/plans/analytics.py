@@ -117,3 +117,11 @@ def arrest_rate_by_district_year(spark: SparkSession, tables_dir: str) -> DataFr
     cur = current_incidents(spark, tables_dir, ["district", "year", "arrest"])
     rows = cur.filter(F.col("district").isNotNull() & F.col("year").isNotNull() & F.col("arrest").isNotNull())
     return agg.share_by(rows, ["district", "year"], F.col("arrest"), "incidents", "arrests", "arrest_pct")
+
+
+def arrest_rate_by_beat_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrest share per police beat and calendar month of occurrence of current incidents."""
+    cur = current_incidents(spark, tables_dir, ["beat", "arrest"])
+    rows = cur.filter(F.col("beat").isNotNull() & F.col("occurred_at").isNotNull() & F.col("arrest").isNotNull())
+    rows = rows.withColumns({"year": F.year("occurred_at"), "month": F.month("occurred_at")})
+    return agg.share_by(rows, ["beat", "year", "month"], F.col("arrest"), "incidents", "arrests", "arrest_pct")
