@@ -27,13 +27,26 @@ def batch_writer(path: str, partition_by: Sequence[str] = ()) -> Callable[[DataF
     return write
 
 
-def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """All rows written by ``batch_writer``, with their ``batch_id``."""
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
+def read_batches(spark: SparkSession, path: str, empty: DataFrame | None = None) -> DataFrame:
+    """All rows written by ``batch_writer``, with their ``batch_id``.
+
+    Before the first batch is written the folder does not exist; then the
+    rows of ``empty`` (a DataFrame with the batch schema, usually with no
+    rows) are returned with a null ``batch_id``.
+    """
+    if empty is not None and not _exists(spark, path):
+        return empty.withColumn("batch_id", F.lit(None).cast("int"))
     return spark.read.parquet(path)
 
 
-def read_latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
+def read_latest(spark: SparkSession, path: str, keys: Sequence[str], empty: DataFrame | None = None) -> DataFrame:
     """Per key, the row from the latest batch that wrote it."""
-    rows = read_batches(spark, path)
+    rows = read_batches(spark, path, empty)
     cols = [c for c in rows.columns if c not in keys and c != "batch_id"]
     return latest_by(rows, list(keys), [F.col("batch_id")], cols)

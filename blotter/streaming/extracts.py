@@ -36,11 +36,15 @@ def start_extract_ingest(spark: SparkSession, source_dir: str, out_path: str, ch
     )
 
 
+def _no_lines(spark: SparkSession) -> DataFrame:
+    return classify_extract_lines(spark.createDataFrame([], "file_name string, line_no int, line string"))
+
+
 def read_ingested(spark: SparkSession, path: str) -> DataFrame:
     """The good rows written by ``start_extract_ingest`` to ``path``."""
-    return good_lines(read_batches(spark, path))
+    return good_lines(read_batches(spark, path, _no_lines(spark)))
 
 
 def read_ingest_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """The quarantined lines written by ``start_extract_ingest`` to ``path``."""
-    return quarantined_lines(read_batches(spark, path))
+    return quarantined_lines(read_batches(spark, path, _no_lines(spark)))

@@ -92,7 +92,8 @@ def start_daily_counts(spark: SparkSession, source_dir: str, out_path: str, chec
 
 def read_daily_counts(spark: SparkSession, out_path: str) -> DataFrame:
     """The current count of every (district, day) written by ``start_daily_counts``."""
-    return read_latest(spark, out_path, ["district", "day"]).select("district", "day", "incidents", "on_time_incidents")
+    empty = spark.createDataFrame([], "district int, day date, incidents bigint, on_time_incidents bigint")
+    return read_latest(spark, out_path, ["district", "day"], empty).select("district", "day", "incidents", "on_time_incidents")
 
 
 def latest_record_stream(records: DataFrame) -> DataFrame:
@@ -128,7 +129,8 @@ def start_arrest_rate(spark: SparkSession, source_dir: str, out_path: str, check
 
 def read_arrest_rate(spark: SparkSession, out_path: str) -> DataFrame:
     """Per year, arrest and non-arrest counts of ids (by their latest record) and the arrest percentage."""
-    latest = read_latest(spark, out_path, ["id"])
+    empty = spark.createDataFrame([], "id bigint, year int, arrest boolean, tied boolean")
+    latest = read_latest(spark, out_path, ["id"], empty)
     usable = latest.filter(~F.col("tied") & F.col("year").isNotNull() & F.col("arrest").isNotNull())
     counts = usable.groupBy("year").agg(
         F.count_if(F.col("arrest")).cast("bigint").alias("arrests"),
