@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.operators import aggregates as agg
@@ -125,3 +125,19 @@ def arrest_rate_by_beat_month(spark: SparkSession, tables_dir: str) -> DataFrame
     rows = cur.filter(F.col("beat").isNotNull() & F.col("occurred_at").isNotNull() & F.col("arrest").isNotNull())
     rows = rows.withColumns({"year": F.year("occurred_at"), "month": F.month("occurred_at")})
     return agg.share_by(rows, ["beat", "year", "month"], F.col("arrest"), "incidents", "arrests", "arrest_pct")
+
+
+def beat_workload_by_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current incidents per police beat and eight-hour shift of occurrence, with each shift's share of the beat.
+
+    Shifts start at 00:00 (1), 08:00 (2) and 16:00 (3) wall-clock time.  The
+    per-beat total is a window over the aggregated counts (at most three rows
+    per beat).
+    """
+    cur = current_incidents(spark, tables_dir, ["beat"])
+    rows = cur.filter(F.col("beat").isNotNull() & F.col("occurred_at").isNotNull())
+    counts = rows.groupBy("beat", (F.floor(F.hour("occurred_at") / 8) + 1).cast("int").alias("shift")).agg(
+        F.count(F.lit(1)).alias("incidents")
+    )
+    beat_total = F.sum("incidents").over(Window.partitionBy("beat"))
+    return counts.withColumn("share_pct", F.col("incidents") / beat_total * F.lit(100.0))
