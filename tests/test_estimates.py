@@ -85,3 +85,11 @@ def test_hotspots_cover_every_positioned_incident_once(spark, sf001):
     assert len(spots) == 6
     assert all(0.0 <= r.arrest_pct <= 100.0 for r in spots)
     assert sum(r.incidents for r in spots) > 0.9 * current_incidents(spark, sf001, ["latitude"]).filter(F.col("latitude").isNotNull()).count()
+
+
+def test_tuned_forest_picks_from_its_grid_and_scores_every_test_row(spark, sf001):
+    scored = models.rf_arrest_tuned_cv(spark, sf001, depths=(3, 5), trees=(5, 10))
+    test_rows = models.train_test_split(spark, sf001).filter(~F.col("is_train")).count()
+    assert scored.count() == test_rows
+    chosen = scored.select("max_depth", "num_trees").distinct().collect()
+    assert len(chosen) == 1 and chosen[0].max_depth in (3, 5) and chosen[0].num_trees in (5, 10)
