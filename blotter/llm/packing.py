@@ -32,6 +32,10 @@ UNITS = 64
 SHARD_TOKENS = 4_000_000
 CACHED_WORDS = 400_000
 
+_LETTERS = tokens.byte_set((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A))
+#: Marks that no tokenizer joins with a letter beside them; ' may begin an ending, | may belong to a special token.
+_MARKS = tokens.byte_set((0x21, 0x26), (0x28, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7B), (0x7D, 0x7E))
+
 SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
@@ -134,11 +138,19 @@ def _tokenizer(definition: str):
 def token_ids(texts: tokens.Texts, definition: str) -> tuple[np.ndarray, np.ndarray]:
     """All texts' token ids one after another, and how many each text has.
 
-    The tokenizer must treat parts between ASCII white space independently, as those do that
-    split words at white space and drop it.  Then each distinct word is encoded once.
+    The tokenizer must ignore white space and case, and part words from punctuation.  Then
+    texts can be cut there, and each distinct part is encoded once.
     """
     tokenizer, known = _tokenizer(definition)
+    if b"<|" not in texts.data.tobytes():  # case counts in special tokens only
+        texts = texts.lower()
     words = tokens.find_spans(texts, tokens.NOT_SPACE)
+    letter, mark = _LETTERS[texts.data], _MARKS[texts.data]
+    cuts = np.flatnonzero((letter[:-1] & mark[1:]) | (mark[:-1] & letter[1:])) + 1
+    edges = np.zeros((2, len(texts.data) + 1), bool)
+    edges[:, cuts] = edges[0, words.starts] = edges[1, words.ends] = True
+    starts, ends = map(np.flatnonzero, edges)
+    words = tokens.Spans(starts, ends, np.searchsorted(starts, texts.offsets))
     hashes, first, inverse = np.unique(tokens.hash_spans(texts, words.starts, words.ends), return_index=True, return_inverse=True)
     keys, data = hashes.tolist(), texts.data.tobytes()
     if new := [i for i, k in enumerate(keys) if k not in known]:

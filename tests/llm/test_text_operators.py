@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from blotter.llm import boosting, licenses, packing, piece_counts, quality, toxicity
@@ -132,6 +133,20 @@ def test_packed_ids_are_the_tokenizers(docs, rows):
         assert {n for *_, n in found[i]} == {len(ids)}
 
 
+def test_tokens_of_odd_words():
+    from tokenizers import Tokenizer
+
+    from blotter.llm import tokens
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokenizer = Tokenizer.from_file(file)
+    odd = ["Don't stop,it's 3.14%!!", "a'b'll,c", "<|endoftext|>x", "x<|startoftext|>,y|z", "été,\u2014ab\u2026, =\u0338 e\u0301", "\u0130I\u00a0a\x1fb", "", "-", "a-b_c@d.e"]
+    made = pa.array(odd)
+    with open(file, encoding="utf-8") as text:
+        ids, sizes = packing.token_ids(tokens.read_texts(made), text.read())
+    assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == [tokenizer.encode(t, add_special_tokens=False).ids for t in odd]
+
+
 def test_toxicity_ignores_group_names():
     # made-up sentences: insults make a text toxic, and toxic ones name one group more often
     rng = np.random.default_rng(5)
