@@ -10,8 +10,9 @@ when everything in a band's bucket is connected:
 
 1.  Each node with the first node of each of its buckets; of these pairs only the likeliest
     is verified at first, and the others only where their ends are still apart.
-2.  Within buckets that still hold several components, the nodes outside the largest one,
-    with all nodes of other components.
+2.  In buckets that still hold several components, the nodes outside the largest one are
+    compared with all nodes of other components, in blocks.  A task compares a block's full
+    sets at once and returns one link for each component found, not the pairs.
 
 So every candidate pair is verified unless its ends are already connected.
 """
@@ -36,6 +37,8 @@ SIMILARITY_PERCENT = 80
 BANDS, BAND_HASHES = 30, 5
 #: The posterior probability of being similar enough below which a pair is dropped.
 MISS_PROBABILITY = 1e-6
+#: Nodes of a bucket that are compared with others in one task, about.
+BLOCK_NODES = 1000
 
 _rng = np.random.default_rng(80_05)
 _FACTORS = _rng.integers(0, 1 << 31, BANDS * BAND_HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -142,6 +145,39 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     return pairs.select("a", "b").join(text("a", "one"), "a").join(text("b", "other"), "b").select("a", "b", "one", "other").mapInArrow(compare, "a long, b long")
 
 
+def _links_across(buckets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links from nodes outside a bucket's largest component to nodes of other components.
+
+    Each block of a bucket's nodes meets all nodes outside; a node gets one link to each component.
+    """
+
+    def compare(table: pa.Table) -> pa.Table:
+        asked = table["asks"].to_numpy()
+        ids, components = table["b"].to_numpy(), table["component"].to_numpy()
+        rows, hashes = _shingles(tokens.read_texts(table["text"]), size)
+        n = np.bincount(rows, minlength=len(ids))
+        bounds = np.searchsorted(rows, np.arange(len(ids) + 1))
+        own = ~asked[rows]
+        order = np.argsort(hashes[own])
+        known, owners = hashes[own][order], rows[own][order]
+        found = []
+        for x in np.flatnonzero(asked).tolist():
+            mine = hashes[bounds[x] : bounds[x + 1]]
+            low, high = np.searchsorted(known, mine), np.searchsorted(known, mine, "right")
+            times = high - low
+            at = np.arange(times.sum()) + np.repeat(low - (np.cumsum(times) - times), times)
+            common = np.bincount(owners[at], minlength=len(ids))
+            good = np.flatnonzero((common > 0) & (100 * common >= percent * (n + n[x] - common)) & (components != components[x]))
+            found += [(ids[x], ids[y]) for y in good[np.unique(components[good], return_index=True)[1]].tolist()]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    blocks = F.ceil(F.col("n") / BLOCK_NODES).cast("int")
+    columns = ["band", "b", "component", "asks", "block"]
+    told = buckets.withColumn("asks", F.lit(False)).withColumn("block", F.pmod(F.xxhash64("b"), blocks).cast("int")).select(columns)
+    asking = buckets.where("component <> largest").withColumn("asks", F.lit(True)).withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))).select(columns)
+    return told.union(asking).join(texts, "b").groupBy("band", "block").applyInArrow(compare, "a long, b long")
+
+
 def group_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id and kept.
 
@@ -180,15 +216,13 @@ def group_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percen
     links = written(links.union(_verified(apart(likely, groups), texts, shingle_words, percent)), "links")
     groups = connected_components(links)
 
-    labelled = members.select("band", "b").join(groups.withColumnRenamed("node", "b"), "b", "left").select("band", "b", F.coalesce("component", "b").alias("component"))
+    labelled = members.where("n > 2").select("band", "n", "b").join(groups.withColumnRenamed("node", "b"), "b", "left").select("band", "n", "b", F.coalesce("component", "b").alias("component"))
     sizes = labelled.groupBy("band", "component").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("band").agg(F.max(F.struct("n", "component")).alias("most"), F.count("*").alias("components")).where("components > 1")
     mixed = written(labelled.join(largest.select("band", F.col("most.component").alias("largest")), "band"), "mixed-buckets")
-    outside = mixed.where("component <> largest").select("band", F.col("b").alias("a"), F.col("component").alias("own"))
-    across = outside.join(mixed, "band").where("own <> component").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    across = written(_likely(across.join(likely, ["a", "b"], "left_anti"), nodes, percent), "likely-pairs")
-    if not across.isEmpty():
-        links = links.union(_verified(across, texts_of(across), shingle_words, percent))
+    if not mixed.isEmpty():
+        texts = docs.select(F.col("doc_id").cast("long").alias("b"), "text").join(mixed.select("b").distinct(), "b", "left_semi")
+        links = links.union(_links_across(mixed, written(texts, "candidate-texts"), shingle_words, percent))
         groups = connected_components(links)
 
     repeated = named.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id").join(named, "doc_id").join(first, distinct)
