@@ -18,20 +18,26 @@ def flag_to_int(c: str | Column) -> Column:
     return F.when(_col(c), F.lit(1)).otherwise(F.lit(0))
 
 
+def to_flag(c: str | Column) -> Column:
+    """Boolean from the text ``true`` or ``false`` in any case, null from any other text."""
+    text = F.lower(F.trim(_col(c)))
+    return F.when(text == "true", F.lit(True)).when(text == "false", F.lit(False))
+
+
 def coerce_value(df: DataFrame, column: str, value: Any) -> Column:
     """Literal for comparing ``column`` with ``value``.
 
     Callers often pass text for typed columns (``"2019"`` for an integer
     year, ``"true"`` for a flag).  Text is converted to the column's type
     with ``try_cast``, so text that does not convert becomes null and matches
-    nothing instead of raising.  Boolean text is accepted in any case.  Other
+    nothing instead of raising.  Flags are ``true`` or ``false`` in any case.  Other
     values stay as they are, so ``2015.5`` is compared as a number and never
     truncated to the column's integer type.
     """
     dtype = df.schema[column].dataType
     if isinstance(value, str) and not isinstance(dtype, T.StringType):
         if isinstance(dtype, T.BooleanType):
-            return F.lower(F.trim(F.lit(value))).try_cast(dtype)
+            return to_flag(F.lit(value))
         return F.lit(value).try_cast(dtype)
     return F.lit(value)
 

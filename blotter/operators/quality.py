@@ -73,10 +73,9 @@ def column_null_profile(df: DataFrame) -> DataFrame:
     partial aggregation, so every column's distinct values are counted in one
     pass without one distinct aggregate per column.
     """
-    cols = df.columns
     pairs = df.select(
         F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols])
+            F.array(*[F.struct(F.lit(c).alias("column_name"), (F.col(c) + F.lit(0.0) if kind == "double" else F.col(c)).cast("string").alias("value")) for c, kind in df.dtypes])
         ).alias("p")
     ).select("p.column_name", "p.value")
     per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))

@@ -161,19 +161,21 @@ def score_feed_arrest_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hotspot_kmeans(spark: SparkSession, tables_dir: str, k: int = 8, seed: int = 100) -> DataFrame:
     """Cluster positioned current incidents into ``k`` spatial hot spots.
 
-    Positions outside the city (beyond the box of beat centres widened by
-    0.05 degrees) are left out so that stray coordinates cannot claim a
-    cluster.  Returns each cluster's centre, size and arrest share.
+    Clusters and their centres come from positions inside the city (the box
+    of beat centres widened by 0.05 degrees), so that stray coordinates cannot
+    claim a cluster.  Every positioned incident is then counted in the nearest
+    one.  Returns each cluster's centre, size and arrest share.
     """
     cur = current_incidents(spark, tables_dir, ["latitude", "longitude", "arrest"])
     rows = cur.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    rows = rows.filter(inside_box(city_box(read_beats(spark, tables_dir))))
-    points = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(rows)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(points)
-    assigned = model.transform(points)
-    return assigned.groupBy("cluster").agg(
-        F.avg("latitude").alias("center_latitude"),
-        F.avg("longitude").alias("center_longitude"),
+    inside = rows.filter(inside_box(city_box(read_beats(spark, tables_dir))))
+    to_points = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform
+    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(to_points(inside))
+    centers = [center.tolist() for center in model.clusterCenters()]
+    center_of = F.element_at(F.lit(centers), F.col("cluster") + 1)
+    return model.transform(to_points(rows)).groupBy("cluster").agg(
+        F.first(center_of[0]).alias("center_latitude"),
+        F.first(center_of[1]).alias("center_longitude"),
         F.count(F.lit(1)).alias("incidents"),
         (F.avg(flag_to_int("arrest")) * F.lit(100.0)).alias("arrest_pct"),
     )

@@ -16,13 +16,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from blotter.functions.values import to_flag
 from blotter.schema import INCIDENT_COLUMNS, INCIDENT_TYPES
 
 # One CSV field: a quoted run (quotes doubled inside) or an unquoted run with
 # no comma or quote.
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 _LINE_OF_22 = rf"^{_FIELD}(?:,{_FIELD}){{21}}$"
-_FIELD_AFTER_SEP = rf"(?:^|,)({_FIELD})"
+_FIELD_AFTER_SEP = rf",({_FIELD})"
 
 # Header keys (lower case, no spaces or underscores) to field names, for the
 # 22 extract fields.
@@ -46,7 +47,7 @@ def with_file_name(files: DataFrame) -> DataFrame:
 
 def split_file_lines(files: DataFrame) -> DataFrame:
     """Whole-file text rows (``value``, ``file_name``) to numbered ``(file_name, line_no, line)`` rows."""
-    body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
+    body = F.regexp_replace(F.col("value"), r"\r?\n\z", "")
     return files.select(
         "file_name",
         F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "line"),
@@ -54,7 +55,8 @@ def split_file_lines(files: DataFrame) -> DataFrame:
 
 
 def _fields(line: Column) -> Column:
-    return F.regexp_extract_all(line, F.lit(_FIELD_AFTER_SEP), 1)
+    # A leading comma gives every field, an empty first one too, a separator of its own.
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD_AFTER_SEP), 1)
 
 
 def _unquote(field: Column) -> Column:
@@ -71,7 +73,7 @@ def _convert(text: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
         return text
     if isinstance(dtype, T.BooleanType):
-        return F.lower(text).try_cast(dtype)
+        return to_flag(text)
     return text.try_cast(dtype)
 
 

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.functions import parse_incident_time
+from blotter.functions.values import to_flag
 from blotter.schema import INCIDENT_COLUMNS, INCIDENT_TYPES, header_mapping
 
 
@@ -37,7 +40,7 @@ def cast_incident_columns(df: DataFrame) -> DataFrame:
         if want is None or have == want:
             exprs.append(F.col(c))
         elif isinstance(want, T.BooleanType) and isinstance(have, T.StringType):
-            exprs.append(F.lower(F.trim(F.col(c))).try_cast(want).alias(c))
+            exprs.append(to_flag(c).alias(c))
         else:
             exprs.append(F.col(c).try_cast(want).alias(c))
     return df.select(*exprs)
@@ -65,9 +68,9 @@ def read_incidents(spark: SparkSession, path: str | Sequence[str], fmt: str | No
 def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
     """Drop every row with a null in any column, or in any column of ``subset``.
 
-    Empty text is a value, not a null.  Repeated rows stay.
+    Empty text and NaN are values, not nulls.  Repeated rows stay.
     """
-    return df.na.drop(how="any", subset=list(subset) if subset else None)
+    return df.where(reduce(and_, (df[c].isNotNull() for c in subset or df.columns)))
 
 
 def load_incidents(df: DataFrame) -> DataFrame:

@@ -105,7 +105,7 @@ def latest_record_stream(records: DataFrame) -> DataFrame:
     distinct records tied for latest (``tied``).
     """
     typed, _ = normalize_feed(records)
-    content = F.shiftright(F.xxhash64(*[F.col(c) for c in typed.columns if c != "received_at"]), 1)
+    content = F.shiftright(F.xxhash64(F.to_json(F.struct(*[c for c in typed.columns if c != "received_at"]), {"ignoreNullFields": "false"})), 1)
     upd, rec = F.col("updated_at"), F.col("received_at")
     order = [upd.isNotNull().alias("a"), upd.alias("b"), rec.isNotNull().alias("c"), rec.alias("d")]
     state = typed.groupBy("id").agg(

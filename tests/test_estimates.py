@@ -84,7 +84,7 @@ def test_hotspots_cover_every_positioned_incident_once(spark, sf001):
     spots = models.hotspot_kmeans(spark, sf001, k=6).collect()
     assert len(spots) == 6
     assert all(0.0 <= r.arrest_pct <= 100.0 for r in spots)
-    assert sum(r.incidents for r in spots) > 0.9 * current_incidents(spark, sf001, ["latitude"]).filter(F.col("latitude").isNotNull()).count()
+    assert sum(r.incidents for r in spots) == current_incidents(spark, sf001, ["latitude"]).filter(F.col("latitude").isNotNull()).count()
 
 
 def test_tuned_forest_picks_from_its_grid_and_scores_every_test_row(spark, sf001):
