@@ -25,6 +25,12 @@ def _to_smallest(links: DataFrame, larger: bool) -> DataFrame:
     return found.where("a < b").distinct()
 
 
+def _settled(links: DataFrame) -> bool:
+    """Whether distinct links form stars: no link's larger end has another link."""
+    ends = links.selectExpr("stack(2, a, 0, b, 1) as (node, larger)")
+    return ends.groupBy("node").agg(F.count("*").alias("n"), F.max("larger").alias("larger")).where("n > 1 and larger = 1").count() == 0
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node that each linked node can reach: columns ``node`` and ``component``.
 
@@ -32,12 +38,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     are allowed.  Nodes without links to others are not in the result.
     """
     links = written(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a < b").distinct(), "links")
-    state = lambda df: df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-    before = state(links)
-    while before[0]:
+    while not _settled(links):
         links = written(_to_smallest(_to_smallest(links, larger=True), larger=False), "links")
-        after = state(links)
-        if after == before:
-            break
-        before = after
     return links.select(F.col("b").alias("node"), F.col("a").alias("component")).union(links.select("a", "a").distinct())
+
+
+def with_links(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after more links are added to those found before."""
+    return connected_components(groups.select(F.col("component").alias("a"), F.col("node").alias("b")).union(links.select("a", "b")))

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from . import tokens
-from .components import connected_components
+from .components import connected_components, with_links
 from .tables import written
 
 SHINGLE_WORDS = 5
@@ -211,10 +211,8 @@ def group_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percen
 
     texts = texts_of(likely)
     best = likely.groupBy("b").agg(F.max(F.struct("matches", -F.col("a"))).alias("best")).select((-F.col("best.col2")).alias("a"), "b")
-    links = written(_verified(best, texts, shingle_words, percent), "links")
-    groups = connected_components(links)
-    links = written(links.union(_verified(apart(likely, groups), texts, shingle_words, percent)), "links")
-    groups = connected_components(links)
+    groups = connected_components(_verified(best, texts, shingle_words, percent))
+    groups = with_links(groups, _verified(apart(likely, groups), texts, shingle_words, percent))
 
     labelled = members.where("n > 2").select("band", "n", "b").join(groups.withColumnRenamed("node", "b"), "b", "left").select("band", "n", "b", F.coalesce("component", "b").alias("component"))
     sizes = labelled.groupBy("band", "component").agg(F.count("*").alias("n"))
@@ -222,13 +220,12 @@ def group_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percen
     mixed = written(labelled.join(largest.select("band", F.col("most.component").alias("largest")), "band"), "mixed-buckets")
     if not mixed.isEmpty():
         texts = docs.select(F.col("doc_id").cast("long").alias("b"), "text").join(mixed.select("b").distinct(), "b", "left_semi")
-        links = links.union(_links_across(mixed, written(texts, "candidate-texts"), shingle_words, percent))
-        groups = connected_components(links)
+        groups = with_links(groups, _links_across(mixed, written(texts, "candidate-texts"), shingle_words, percent))
 
     repeated = named.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id").join(named, "doc_id").join(first, distinct)
     same_id = repeated.select(F.col("doc_id").alias("a"), F.col("node").alias("b")).where("a <> b")
     if not same_id.isEmpty():
-        groups = connected_components(links.union(same_id))
+        groups = with_links(groups, same_id)
     found = sets.join(first, distinct, "left").join(groups, "node", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node", "doc_id"))
     return found.select("doc_id", "n_shingles", component.alias("component_id")).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
