@@ -1,9 +1,9 @@
 """Command-line entry for the report jobs.
 
-Each sub-command takes an incident extract (CSV with a header, or Parquet),
+Each sub-command takes an incident extract (CSV with headers, or Parquet; a file or a folder),
 loads it as every job does, and writes its report files:
 
-* ``count <input> <column> <preview_dir> [export_dir]``
+* ``count <input> <column[,column]> <preview_dir> [export_dir] [--ascending]``
 * ``firearm <input> <text_dir> <csv_dir>``
 * ``years-ago <input> <preview_dir> [export_dir]``
 * ``arrests <input> <year|all> <text_dir> [counts_csv_dir] [rate_csv_dir]``
@@ -24,6 +24,7 @@ def main(argv: list[str] | None = None) -> None:
     sub = parser.add_subparsers(dest="command", required=True)
     p = sub.add_parser("count", help="incidents per value of a column")
     p.add_argument("input"), p.add_argument("column"), p.add_argument("preview"), p.add_argument("export", nargs="?")
+    p.add_argument("--ascending", action="store_true", help="smallest counts first")
     p = sub.add_parser("firearm", help="incidents mentioning FIREARM per year")
     p.add_argument("input"), p.add_argument("text"), p.add_argument("csv")
     p = sub.add_parser("years-ago", help="incidents of the year five years ago")
@@ -39,7 +40,7 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"blotter-{args.command}").getOrCreate()
     if args.command == "count":
-        reports.run_count_by_column_report(spark, args.input, args.column, args.preview, args.export)
+        reports.run_count_by_column_report(spark, args.input, args.column, args.preview, args.export, ascending=args.ascending)
     elif args.command == "firearm":
         reports.run_firearm_counts_report(spark, args.input, args.text, args.csv)
     elif args.command == "years-ago":

@@ -38,64 +38,33 @@ def grid_cells(current: DataFrame, cell_deg: float = 0.01) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("incident_count"), F.count_if(F.coalesce(F.col("arrest"), F.lit(False))).cast("bigint").alias("arrests"))
 
 
-def _distance_to(b: Column) -> Column:
-    return F.struct(
-        F.sqrt(F.pow(F.col("latitude") - b["center_latitude"], 2) + F.pow(F.col("longitude") - b["center_longitude"], 2)).alias("d"),
-        b["beat"].alias("b"),
-    )
-
-
 def nearest_beat(current: DataFrame, beats: DataFrame, cell_deg: float = 0.02) -> DataFrame:
     """Each positioned incident's nearest beat centre (ties to the lower beat) and its distance in degrees.
 
-    Beat centres are bucketed into square cells of ``cell_deg`` degrees over
-    the centres' bounding box, and the cells travel to every task as one
-    scalar-subquery array indexed by cell position (the beats table has a
-    fixed size of a few hundred rows).  A row first compares only the centres
-    in its own and the eight surrounding cells, each found by index.  Every
-    centre outside that block is more than ``cell_deg`` away, so when the
-    best candidate lies within ``cell_deg`` it is the exact answer; only rows
-    far from every centre scan the full list.  No incident-beat pairs are
-    emitted as rows.
+    The map is cut into square cells of ``cell_deg`` degrees, and a small
+    table lists the centres in and around each cell.  An incident is joined
+    to its cell and compares only those.  All other centres are more than
+    ``cell_deg`` away, so a centre within that distance is the exact answer;
+    only incidents far from every centre go through all of them.
     """
-    g = float(cell_deg)
     centre = F.struct("beat", "center_latitude", "center_longitude")
-    placed = beats.select(
-        F.floor(F.col("center_latitude") / g).alias("i"), F.floor(F.col("center_longitude") / g).alias("j"), centre.alias("c")
-    )
-    bounds = placed.agg(
-        F.min("i").alias("i0"), F.min("j").alias("j0"),
-        (F.max("i") - F.min("i") + 1).alias("h"), (F.max("j") - F.min("j") + 1).alias("w"),
-        F.collect_list(F.struct("i", "j", "c")).alias("items"),
-    )
-    cells = F.transform(
-        F.sequence(F.lit(0).cast("long"), F.col("h") * F.col("w") - 1),
-        lambda k: F.transform(
-            F.filter(F.col("items"), lambda x: (x["i"] - F.col("i0")) * F.col("w") + (x["j"] - F.col("j0")) == k),
-            lambda x: x["c"],
-        ),
-    )
-    grid = bounds.select(F.struct("i0", "j0", "h", "w", cells.alias("cells")).alias("g")).scalar()
-    everything = beats.select(F.collect_list(centre).alias("c")).scalar()
-    rows = current.filter(F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).withColumns(
-        {"_grid": grid, "_all": everything}
-    )
-    i = F.floor(F.col("latitude") / g) - F.col("_grid.i0")
-    j = F.floor(F.col("longitude") / g) - F.col("_grid.j0")
-    h, w = F.col("_grid.h"), F.col("_grid.w")
-    empty = F.array().cast(rows.schema["_all"].dataType)
-
-    def cell(di: int, dj: int) -> Column:
-        ii, jj = i + di, j + dj
-        inside_grid = ii.between(0, h - 1) & jj.between(0, w - 1)
-        return F.coalesce(F.when(inside_grid, F.element_at(F.col("_grid.cells"), (ii * w + jj + 1).cast("int"))), empty)
-
-    block = F.flatten(F.array(*[cell(di, dj) for di in (-1, 0, 1) for dj in (-1, 0, 1)]))
-    near = rows.withColumn("_near", F.array_min(F.transform(block, _distance_to)))
+    cell = lambda c: F.floor(F.col(c) / cell_deg)
+    shifts = F.explode(F.array(*[F.struct(F.lit(i), F.lit(j)) for i in (-1, 0, 1) for j in (-1, 0, 1)]))
+    placed = beats.select(cell("center_latitude").alias("i"), cell("center_longitude").alias("j"), centre.alias("c"), shifts.alias("shift"))
+    cells = placed.groupBy((F.col("i") + F.col("shift.col1")).alias("_i"), (F.col("j") + F.col("shift.col2")).alias("_j")).agg(F.collect_list("c").alias("_centres"))
+
+    def nearest(centres: Column) -> Column:
+        away = lambda c: F.sqrt(F.pow(F.col("latitude") - c["center_latitude"], 2) + F.pow(F.col("longitude") - c["center_longitude"], 2))
+        return F.array_min(F.transform(centres, lambda c: F.struct(away(c).alias("d"), c["beat"].alias("b"))))
+
+    rows = current.where("latitude is not null and longitude is not null").withColumns({"_i": cell("latitude"), "_j": cell("longitude")})
+    near = rows.join(F.broadcast(cells), ["_i", "_j"], "left").withColumn("_near", nearest(F.col("_centres")))
     # A margin far below any real distance keeps the cut exact under floating-point rounding.
-    inside = F.col("_near").isNotNull() & (F.col("_near.d") <= F.lit(g - 1e-9))
-    best = F.when(inside, F.col("_near")).otherwise(F.array_min(F.transform(F.col("_all"), _distance_to)))
-    return near.select("id", "beat", best["b"].alias("nearest_beat"), best["d"].alias("distance_deg"))
+    near = near.withColumn("_far", F.coalesce(F.col("_near.d") > F.lit(cell_deg - 1e-9), F.lit(True)))
+    everything = beats.agg(F.collect_list(centre).alias("_all"), (F.count("*") > 0).alias("_far"))  # one row, for far positions
+    best = F.when(F.col("_far"), nearest(F.col("_all"))).otherwise(F.col("_near"))
+    found = near.join(F.broadcast(everything), "_far", "left").select("id", "beat", best.alias("_best"))
+    return found.select("id", "beat", F.col("_best.b").alias("nearest_beat"), F.col("_best.d").alias("distance_deg"))
 
 
 def city_box(beats: DataFrame, margin_deg: float = 0.05) -> Column:

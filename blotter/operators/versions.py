@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from blotter.functions import parse_incident_time
 from blotter.schema import INCIDENT_COLUMNS, TYPED_COLUMNS
-from blotter.storage import materialize
 
 
 def latest_by(df: DataFrame, key: Sequence[str], order: Sequence[Column], columns: Sequence[str],
@@ -86,13 +85,19 @@ def merge_versions(target: DataFrame, changes: DataFrame) -> DataFrame:
     changes are cut into batches, and merging the same changes again changes
     nothing.
     """
-    tgt = target.select(
+    return _latest_versions(_with_origin(target, "table").unionByName(_with_origin(changes.drop("source"), "feed")))
+
+
+def _with_origin(df: DataFrame, source: str) -> DataFrame:
+    """The stored columns; rows without an origin get ``source``, and a null arrival time if they have none."""
+    return df.select(
         *TYPED_COLUMNS,
-        (F.col("source") if "source" in target.columns else F.lit("table")).alias("source"),
-        (F.col("received_at") if "received_at" in target.columns else F.lit(None).cast("timestamp_ntz")).alias("received_at"),
+        (F.col("source") if "source" in df.columns else F.lit(source)).alias("source"),
+        (F.col("received_at") if "received_at" in df.columns else F.lit(None).cast("timestamp_ntz")).alias("received_at"),
     )
-    chg = changes.select(*TYPED_COLUMNS, F.lit("feed").alias("source"), F.col("received_at"))
-    both = tgt.unionByName(chg)
+
+
+def _latest_versions(rows: DataFrame) -> DataFrame:
     order = [
         F.col("updated_at").isNotNull(),
         F.col("updated_at"),
@@ -100,53 +105,33 @@ def merge_versions(target: DataFrame, changes: DataFrame) -> DataFrame:
         F.col("received_at").isNotNull(),
         F.col("received_at"),
     ]
-    cols = [c for c in TYPED_COLUMNS if c != "id"] + ["source", "received_at"]
-    return latest_by(both, ["id"], order, cols)
+    return latest_by(rows, ["id"], order, [c for c in rows.columns if c != "id"])
 
 
-def with_bucket(df: DataFrame, buckets: int, key: str = "id") -> DataFrame:
-    """Add ``bucket`` = hash of ``key`` modulo ``buckets`` (the table's partition column)."""
-    return df.withColumn("bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
+def create_version_table(target: DataFrame, path: str) -> None:
+    """Write typed current versions as a table that ``merge_into_table`` adds changes to."""
+    _with_origin(target, "table").write.mode("errorifexists").parquet(path)
 
 
-def create_version_table(target: DataFrame, path: str, buckets: int = 16) -> None:
-    """Write typed current versions as a table partitioned by id bucket, one file per bucket, for later merges."""
-    rows = target.select(
-        *TYPED_COLUMNS,
-        (F.col("source") if "source" in target.columns else F.lit("table")).alias("source"),
-        (F.col("received_at") if "received_at" in target.columns else F.lit(None).cast("timestamp_ntz")).alias("received_at"),
-    )
-    with_bucket(rows, buckets).repartition("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(path)
+def merge_into_table(path: str, changes: DataFrame) -> None:
+    """Add typed change records to the version table at ``path``.
 
-
-def merge_into_table(spark: SparkSession, path: str, changes: DataFrame, buckets: int = 16) -> None:
-    """Merge typed change records into the version table at ``path`` in place.
-
-    Only the id buckets the changes touch are read, merged and rewritten
-    (dynamic partition overwrite); the merged buckets are first written to
-    the shared checkpoint folder, so the overwrite never reads the files it
-    replaces.  Rerunning with the same changes leaves the table as it is.
+    Changes are appended, so a batch costs what it holds, however large the
+    table is, and no stored file is ever replaced.  Readers pick each id's
+    version.  Adding the same changes again, or all of them after a stop
+    half-way, gives the same versions.
     """
-    chg = with_bucket(changes, buckets)
-    touched = [r["bucket"] for r in chg.select("bucket").distinct().collect()]  # at most `buckets` values
-    if not touched:
-        return
-    current = spark.read.parquet(path).filter(F.col("bucket").isin(touched)).drop("bucket")
-    # One id per row after the merge, so buckets are balanced; clustering by
-    # bucket gives one file per rewritten bucket.
-    merged = materialize(with_bucket(merge_versions(current, chg.drop("bucket")), buckets).repartition("bucket"))
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket")
-        .parquet(path)
-    )
+    _with_origin(changes.drop("source"), "feed").write.mode("append").parquet(path)
 
 
 def read_version_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read a version table written by ``create_version_table`` / ``merge_into_table``.
+    """The current version of every id in a version table (see ``merge_versions`` for which one wins)."""
+    return _latest_versions(spark.read.parquet(path)).select(*TYPED_COLUMNS, "source")
+
+
+def compact_version_table(spark: SparkSession, path: str, new_path: str) -> None:
+    """Write the current versions of the table at ``path`` as a new table, which later merges go to.
 
-    The stored ``received_at`` of merged change records is kept for later
-    merges and left out here.
+    Run it now and then, so that reading does not slow down with the number of past changes.
     """
-    return spark.read.parquet(path).select(*TYPED_COLUMNS, "source")
+    create_version_table(_latest_versions(spark.read.parquet(path)), new_path)

@@ -3,7 +3,7 @@
 The ``*_report`` queries return the report rows.  The ``run_*`` functions
 are the command-line jobs: they take an input path, load it as every job
 does (see ``sources.incidents.read_and_load_incidents``) and write the text
-preview, exports and CSV files.  Each writes with one scan and one shuffle;
+preview, exports and CSV files.  Each computes its rows once, however many files it writes;
 per-year arrest counts are one conditional aggregate, not a scan per year.
 """
 
@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from blotter.operators import aggregates as agg
 from blotter.operators import filters as flt
 from blotter.plans.common import loaded_incidents, raw_incidents
+from blotter.schema import canonical_name
 from blotter.sinks import write_delimited, write_indexed_csv, write_lines, write_preview
 from blotter.sources.incidents import read_and_load_incidents
+from blotter.storage import materialize
 
 
 def count_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,13 +89,18 @@ def distinct_years(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_count_by_column_report(spark: SparkSession, input_path: str, column: str, preview_path: str,
-                               export_dir: str | None = None, fmt: str | None = None) -> DataFrame:
+                               export_dir: str | None = None, fmt: str | None = None,
+                               ascending: bool = False) -> DataFrame:
     """Count incidents per value of ``column``; write a 20-row preview and an optional export.
 
+    ``column`` may be a header name such as ``Primary Type``, or several names
+    joined by commas.  Largest counts come first unless ``ascending``.
     The export is one pipe-delimited file without header, in position order.
     """
-    counts = agg.count_by(read_and_load_incidents(spark, input_path, fmt), column)
-    shown = [column, "incident_count"]
+    names = [canonical_name(c) or c.strip() for c in column.split(",")]
+    keys = ["occurred_at" if c == "date" else c for c in names]
+    counts = materialize(agg.count_by(read_and_load_incidents(spark, input_path, fmt), keys, ascending=ascending))
+    shown = [*keys, "incident_count"]
     write_preview(counts, preview_path, order=["position"], n=20, columns=shown)
     if export_dir:
         write_delimited(counts, export_dir, sep="|", order=["position"], single_file=True, columns=shown)
@@ -103,7 +110,7 @@ def run_count_by_column_report(spark: SparkSession, input_path: str, column: str
 def run_firearm_counts_report(spark: SparkSession, input_path: str, text_path: str, csv_path: str,
                               fmt: str | None = None) -> DataFrame:
     """Per-year FIREARM counts as ``year,count`` lines and as a CSV with header ``Year,Count`` and an index."""
-    counts = agg.firearm_counts_by_year(read_and_load_incidents(spark, input_path, fmt))
+    counts = materialize(agg.firearm_counts_by_year(read_and_load_incidents(spark, input_path, fmt)))
     write_lines(agg.count_lines(counts).select("line", "year"), text_path, order=["year"], single_file=True)
     write_indexed_csv(counts, csv_path, [("year", "Year"), ("incident_count", "Count")], order=[F.col("year")])
     return counts
@@ -113,8 +120,8 @@ def run_incidents_years_ago_report(spark: SparkSession, input_path: str, preview
                                    export_dir: str | None = None, years_back: int = 5,
                                    as_of: _dt.date | str | None = None, fmt: str | None = None) -> DataFrame:
     """Incidents of the year ``years_back`` before ``as_of`` (default today): a 20-row preview, optional export."""
-    rows = flt.incidents_years_ago(read_and_load_incidents(spark, input_path, fmt), years_back, as_of)
-    write_preview(rows, preview_path, order=["id"], n=20)
+    rows = materialize(flt.incidents_years_ago(read_and_load_incidents(spark, input_path, fmt), years_back, as_of))
+    write_preview(rows, preview_path, order=["id", *[c for c in rows.columns if c != "id"]], n=20)
     if export_dir:
         write_delimited(rows, export_dir, sep="|")
     return rows
@@ -135,6 +142,7 @@ def run_arrest_report(spark: SparkSession, input_path: str, year: Any, text_path
         counts = agg.arrest_counts_by_year(loaded)
     else:
         counts = agg.arrest_counts_for_year(loaded, year)
+    counts = materialize(counts)
     write_lines(
         agg.arrest_report_lines(counts).select("line", "year", "line_no"),
         text_path,

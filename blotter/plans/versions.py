@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.operators import places
@@ -26,19 +25,17 @@ def dedupe_incident_revisions(spark: SparkSession, tables_dir: str, path: str |
     return spark.read.schema(CURRENT_SCHEMA).parquet(path)
 
 
-def write_by_year(current: DataFrame, path: str, files_per_year: int = 8) -> None:
+def write_by_year(current: DataFrame, path: str) -> None:
     """Write rows as Parquet with one folder per stored year.
 
-    Rows are first clustered by year and a hash of the id into
-    ``files_per_year`` groups, so each year's folder gets a bounded number of
-    files and a year holding a large share of the rows is still written by
-    several tasks.  Dynamic partition overwrite replaces only the years
+    Rows are first clustered by year.  Adaptive execution splits a large year
+    over as many tasks as its size needs and joins small ones, so files have
+    about the advised partition size.  Dynamic partition overwrite replaces only the years
     present in ``current``; other years' folders stay.  Rows with a null year
     go to the default (null) partition folder.
     """
-    salt = F.pmod(F.xxhash64("id"), F.lit(files_per_year))
     (
-        current.repartition("year", salt)
+        current.hint("rebalance", "year")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("year")
@@ -70,16 +67,16 @@ def enrich_incidents(spark: SparkSession, tables_dir: str, path: str | None = No
 
 
 def upsert_feed_into_incidents(spark: SparkSession, tables_dir: str, path: str | None = None,
-                               buckets: int = 16, repeat: int = 1) -> DataFrame:
-    """Merge feed records into a written table of current incident versions, in place.
+                               repeat: int = 1) -> DataFrame:
+    """Merge feed records into a written table of current incident versions.
 
     The table is created from the current versions (typed), then the
     normalised feed is merged into it ``repeat`` times; merging is
     idempotent, so any ``repeat`` gives the same table.
     """
     path = path or new_location(spark, "incidents-merged")
-    create_version_table(current_incidents(spark, tables_dir), path, buckets)
+    create_version_table(current_incidents(spark, tables_dir), path)
     changes, _ = normalize_feed(feed_records(spark, tables_dir))
     for _ in range(repeat):
-        merge_into_table(spark, path, changes, buckets)
+        merge_into_table(path, changes)
     return read_version_table(spark, path)

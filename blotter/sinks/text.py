@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.ranking import number_rows
+from blotter.storage import materialize
 
 ColumnOrName = str | Column
 
@@ -86,7 +87,7 @@ def render_preview(df: DataFrame, order: Sequence[ColumnOrName] | None = None, n
         *[F.coalesce(F.col(c).cast("string"), F.lit("NULL")).alias(c) for c in cols],
         F.monotonically_increasing_id().alias("_seq"),
     )
-    numbered = text.withColumn("_row", F.row_number().over(Window.orderBy("_seq")))
+    numbered = materialize(text.withColumn("_row", F.row_number().over(Window.orderBy("_seq"))))
     widths = numbered.agg(
         *[F.greatest(F.max(F.length(c)), F.lit(len(c))).alias(c) for c in cols]
     ).collect()[0]

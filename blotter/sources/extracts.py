@@ -46,12 +46,22 @@ def with_file_name(files: DataFrame) -> DataFrame:
 
 
 def split_file_lines(files: DataFrame) -> DataFrame:
-    """Whole-file text rows (``value``, ``file_name``) to numbered ``(file_name, line_no, line)`` rows."""
+    """Whole-file text rows (``value``, ``file_name``) to numbered ``(file_name, line_no, line, names)`` rows.
+
+    ``names`` are the fields that the file's first line names (see ``_field_names``).
+    """
     body = F.regexp_replace(F.col("value"), r"\r?\n\z", "")
-    return files.select(
-        "file_name",
-        F.posexplode(F.split(body, r"\r?\n", -1)).alias("pos", "line"),
-    ).select("file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    lines = files.select("file_name", F.split(body, r"\r?\n", -1).alias("lines"))
+    return lines.select("file_name", _field_names(F.col("lines")[0]).alias("names"), F.posexplode("lines").alias("pos", "line")).select(
+        "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line", "names"
+    )
+
+
+def _field_names(header: Column) -> Column:
+    """The fields in a header's order, matched without spaces and case; null unless it names all 22 once."""
+    known = F.create_map(*[x for k, v in _HEADER_KEYS.items() for x in (F.lit(k), F.lit(v))])
+    names = F.transform(F.split(header, ","), lambda h: F.element_at(known, F.lower(F.regexp_replace(F.trim(h), r"[\s_\"]", ""))))
+    return F.when((F.size(names) == 22) & (F.size(F.array_distinct(F.array_compact(names))) == 22), names)
 
 
 def _fields(line: Column) -> Column:
@@ -80,28 +90,18 @@ def _convert(text: Column, dtype: T.DataType) -> Column:
 def classify_extract_lines(lines: DataFrame) -> DataFrame:
     """Type every data line of the extract files and mark it good or quarantined, in one pass.
 
-    ``lines`` has ``file_name``, ``line_no`` and ``line``.  Line 1 of each
+    ``lines`` has ``file_name``, ``line_no`` and ``line``, and should have ``names`` from
+    ``split_file_lines``; without it, lines are joined to their file's first one.  Line 1 of each
     file is its header; columns are matched by name after removing spaces and
     ignoring case, never by position.  The result has ``status`` (``good`` or
     ``quarantine``), ``file_name``, ``line_no``, the 22 typed fields, and for
     quarantined lines their ``line`` text and ``reason``.
     """
-    key_map = F.create_map(*[x for k, v in _HEADER_KEYS.items() for x in (F.lit(k), F.lit(v))])
-    headers = lines.filter(F.col("line_no") == 1).select(
-        "file_name",
-        F.transform(
-            F.split(F.col("line"), ","),
-            lambda h: F.element_at(key_map, F.lower(F.regexp_replace(F.trim(h), r"[\s_\"]", ""))),
-        ).alias("names"),
-    )
-    headers = headers.withColumn(
-        "header_ok",
-        (F.size("names") == 22)
-        & (F.size(F.array_compact("names")) == 22)
-        & (F.size(F.array_distinct("names")) == 22),
-    )
-    body = lines.filter(F.col("line_no") > 1).join(headers, "file_name", "left")
-    well_formed = F.coalesce(F.col("line").rlike(_LINE_OF_22), F.lit(False)) & F.coalesce(F.col("header_ok"), F.lit(False))
+    if "names" not in lines.columns:
+        headers = lines.where("line_no = 1").select("file_name", _field_names(F.col("line")).alias("names"))
+        lines = lines.join(headers, "file_name", "left")
+    body = lines.where("line_no > 1")
+    well_formed = F.coalesce(F.col("line").rlike(_LINE_OF_22), F.lit(False)) & F.col("names").isNotNull()
     parsed = body.withColumn("ok_shape", well_formed).withColumn(
         "record",
         F.when(

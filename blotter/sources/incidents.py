@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
@@ -46,21 +47,37 @@ def cast_incident_columns(df: DataFrame) -> DataFrame:
     return df.select(*exprs)
 
 
+def _read_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Read CSV files under standard names; files with different headers are read apart and joined by name."""
+
+    def read(files: list[str]) -> DataFrame:
+        return standardize_columns(spark.read.csv(files, header=True, quote='"', escape='"', multiLine=False, mode="PERMISSIVE"))
+
+    lines = spark.read.text(paths)
+    if len(lines.inputFiles()) < 2:
+        return read(paths)
+    # One task reads a file's beginning, so the first line it sees is the header.
+    starts = lines.where("_metadata.file_block_start = 0 and trim(value) <> ''").select("value", F.col("_metadata.file_path").alias("file"))
+    headers = starts.groupBy("file").agg(F.first("value").alias("header"))
+    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header").collect()
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [read(g.files) for g in groups]) if len(groups) > 1 else read(paths)
+
+
 def read_incidents(spark: SparkSession, path: str | Sequence[str], fmt: str | None = None) -> DataFrame:
     """Read an incident extract with fixed names and declared types.
 
-    ``fmt`` is ``"csv"`` or ``"parquet"``; by default it follows the file
-    extension.  CSV is read with its header and every field as text, so no
-    inference pass runs over the data; fields are then cast by name, not by
-    position, which lets files use any of the three naming styles.
+    ``path`` names files or folders.  ``fmt`` is ``"csv"`` or ``"parquet"``; by
+    default it follows the extension of the files found.  CSV is read with its
+    header and every field as text, so no inference pass runs over the data;
+    fields are then cast by name, not by position, which lets files use any of
+    the three naming styles and any order of columns.
     """
     paths = [path] if isinstance(path, str) else list(path)
-    fmt = fmt or ("csv" if all(str(p).lower().endswith(".csv") for p in paths) else "parquet")
-    if fmt == "csv":
-        raw = spark.read.csv(paths, header=True, quote='"', escape='"', multiLine=False, mode="PERMISSIVE")
-    else:
-        raw = spark.read.format(fmt).load(paths)
-    df = cast_incident_columns(standardize_columns(raw))
+    if fmt is None:
+        files = spark.read.text(paths).inputFiles()  # lists them, reads nothing
+        fmt = "csv" if files and all(re.search(r"\.csv(\.\w+)?$", f.lower()) for f in files) else "parquet"
+    raw = _read_csv(spark, paths) if fmt == "csv" else standardize_columns(spark.read.format(fmt).load(paths))
+    df = cast_incident_columns(raw)
     known = [c for c in INCIDENT_COLUMNS if c in df.columns]
     return df.select(*known, *[c for c in df.columns if c not in known])
 

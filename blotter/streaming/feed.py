@@ -41,7 +41,7 @@ def _start(df: DataFrame, checkpoint: str, foreach, mode: str, trigger: dict | N
     )
 
 
-def start_feed_upsert(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str, buckets: int = 16,
+def start_feed_upsert(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
                       max_files_per_trigger: int | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Merge each micro-batch of feed records into the version table at ``table_path``.
 
@@ -53,11 +53,21 @@ def start_feed_upsert(spark: SparkSession, source_dir: str, table_path: str, che
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         typed, _ = normalize_feed(batch)
-        merge_into_table(batch.sparkSession, table_path, typed, buckets)
+        merge_into_table(table_path, typed)
 
     return _start(read_feed_stream(spark, source_dir, max_files_per_trigger), checkpoint, apply, "append", trigger)
 
 
+def start_feed_quarantine(spark: SparkSession, source_dir: str, out_path: str, checkpoint: str,
+                          max_files_per_trigger: int | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Write the feed records that the other jobs can't use, those without an integer key, to ``out_path``.
+
+    Run it beside any of them, over the same folder.
+    """
+    _, unusable = normalize_feed(read_feed_stream(spark, source_dir, max_files_per_trigger))
+    return unusable.writeStream.format("parquet").option("checkpointLocation", checkpoint).trigger(**(trigger or DEFAULT_TRIGGER)).start(out_path)
+
+
 def daily_counts_stream(records: DataFrame, on_time_hours: int = 48) -> DataFrame:
     """Streaming distinct-id counts per (district, occurrence day), all and on time.
 
@@ -87,7 +97,7 @@ def start_daily_counts(spark: SparkSession, source_dir: str, out_path: str, chec
                        max_files_per_trigger: int | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Run ``daily_counts_stream``; each batch's changed days go to a replay-safe changelog at ``out_path``."""
     counts = daily_counts_stream(read_feed_stream(spark, source_dir, max_files_per_trigger))
-    return _start(counts, checkpoint, batch_writer(out_path), "update", trigger)
+    return _start(counts, checkpoint, batch_writer(out_path, keys=["district", "day"]), "update", trigger)
 
 
 def read_daily_counts(spark: SparkSession, out_path: str) -> DataFrame:
@@ -124,7 +134,7 @@ def start_arrest_rate(spark: SparkSession, source_dir: str, out_path: str, check
                       max_files_per_trigger: int | None = None, trigger: dict | None = None) -> StreamingQuery:
     """Run ``latest_record_stream``; each batch's changed ids go to a replay-safe changelog at ``out_path``."""
     state = latest_record_stream(read_feed_stream(spark, source_dir, max_files_per_trigger))
-    return _start(state, checkpoint, batch_writer(out_path), "update", trigger)
+    return _start(state, checkpoint, batch_writer(out_path, keys=["id"]), "update", trigger)
 
 
 def read_arrest_rate(spark: SparkSession, out_path: str) -> DataFrame:

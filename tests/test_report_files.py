@@ -70,6 +70,42 @@ def test_command_line_count_report(spark, scratch):
     assert _read(os.path.join(scratch, "e")) == ["2015|2", "2016|2"]
 
 
+def test_count_report_takes_header_names_and_several_keys(spark, scratch):
+    from blotter.cli import main
+
+    main(["count", _extract(scratch), "Year,Primary Type", os.path.join(scratch, "p"), os.path.join(scratch, "e"), "--ascending"])
+    assert _read(os.path.join(scratch, "e")) == ["2015|THEFT|1", '2015|"THEFT|X"|1', "2016|ARSON|1", "2016|THEFT|1"]
+
+
+def test_years_ago_report(spark, scratch):
+    preview, export = os.path.join(scratch, "p"), os.path.join(scratch, "e")
+    reports.run_incidents_years_ago_report(spark, _extract(scratch), preview, export, years_back=4, as_of="2020-02-29")
+    assert len(_read(preview)) == 3 + 2 + 1
+    lines = [line for f in glob.glob(os.path.join(export, "part-*")) for line in open(f)]
+    assert sorted(line.split("|")[0] for line in lines) == ["3", "4"]
+
+
+def test_arrest_report_of_one_year(spark, scratch):
+    reports.run_arrest_report(spark, _extract(scratch), 2016, os.path.join(scratch, "t"))
+    assert _read(os.path.join(scratch, "t")) == ["Number of Arrests from year 2016", " Arrest = TRUE -> 1", " Arrest = FALSE -> 1"]
+
+
+def test_files_of_a_folder_are_read_by_name(spark, scratch):
+    from blotter.sources.incidents import read_incidents
+
+    files = {
+        "a.csv": "ID,Case Number,Primary Type,Year\n1,ZZ1,THEFT,2015\n",
+        "b.csv": "year,primary_type,case_number,id\n2016,ARSON,ZZ2,2\n",
+        "c.csv": "PrimaryType,ID\nASSAULT,3\n",
+        "d.csv": "ID,Case Number,Primary Type,Year\n4,ZZ4,THEFT,2017\n",
+    }
+    for name, text in files.items():
+        with open(os.path.join(scratch, name), "w") as file:
+            file.write(text)
+    found = read_incidents(spark, scratch).select("id", "case_number", "primary_type", "year").orderBy("id").collect()
+    assert list(map(tuple, found)) == [(1, "ZZ1", "THEFT", 2015), (2, "ZZ2", "ARSON", 2016), (3, None, "ASSAULT", None), (4, "ZZ4", "THEFT", 2017)]
+
+
 def test_model_job_reports_scores_and_saves_codes(spark, sf001, scratch):
     from pyspark.ml import PipelineModel
 
