@@ -102,24 +102,6 @@ def top_type_task(loaded: DataFrame, seed: int = 100) -> TaskData:
                     {"location_description": locations})
 
 
-def split_sides(rows: DataFrame, train_pct: int = 70, seed: int = 100, method: str = "hash",
-                key: str = "id") -> tuple[DataFrame, DataFrame]:
-    """Split rows into training and test sides.
-
-    ``method="hash"`` (the default) uses the repeatable key hash of
-    ``functions.is_train``, which does not depend on partitioning.
-    ``method="random"`` uses ``randomSplit``, whose result for a fixed seed
-    changes with the input's partitioning.
-    """
-    if method == "hash":
-        side = is_train(key, seed, train_pct)
-        return rows.filter(side), rows.filter(~side)
-    if method == "random":
-        train, test = rows.randomSplit([train_pct / 100.0, 1 - train_pct / 100.0], seed=seed)
-        return train, test
-    raise ValueError("method must be 'hash' or 'random'")
-
-
 def naive_bayes() -> NaiveBayes:
     """Multinomial naive Bayes with add-one smoothing."""
     return NaiveBayes(smoothing=1.0, modelType="multinomial")

@@ -1,41 +1,12 @@
-"""Projections: column lists and SQL expressions, in-place column replacement, derived time columns."""
+"""Projections to column names or SQL expressions."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-
-from blotter.functions import parse_date
+from pyspark.sql import DataFrame
 
 
 def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Project to column names or SQL expressions, in list order; an empty list returns ``df``."""
     return df.selectExpr(*columns) if columns else df
-
-
-def replace_column(df: DataFrame, name: str, value: Column, new_name: str | None = None) -> DataFrame:
-    """Replace ``name`` by ``value`` at the same position, optionally under ``new_name``."""
-    target = new_name or name
-    return df.select(*[value.alias(target) if c == name else F.col(c) for c in df.columns])
-
-
-def add_hour(df: DataFrame, column: str = "occurred_at", new_name: str = "hour") -> DataFrame:
-    """Append the hour of day (0-23) of a timestamp column."""
-    return df.withColumn(new_name, F.hour(column))
-
-
-def add_month(df: DataFrame, column: str = "occurred_at", new_name: str = "month") -> DataFrame:
-    """Append the month (1-12) of a timestamp column."""
-    return df.withColumn(new_name, F.month(column))
-
-
-def add_year(df: DataFrame, column: str = "occurred_at", new_name: str = "occurred_year") -> DataFrame:
-    """Append the calendar year of a timestamp column."""
-    return df.withColumn(new_name, F.year(column))
-
-
-def add_date(df: DataFrame, column: str, new_name: str, pattern: str) -> DataFrame:
-    """Append the calendar date parsed from a text column with ``pattern`` (null when it does not fit)."""
-    return df.withColumn(new_name, parse_date(column, pattern))
