@@ -52,3 +52,9 @@ def delay_days(start: str | Column, end: str | Column) -> Column:
     without any time zone.
     """
     return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(86_400_000_000.0)
+
+
+def wall_seconds(c: str | Column) -> Column:
+    """Whole seconds from 1970-01-01 00:00 to a wall-clock time, without any time zone."""
+    c = _col(c)
+    return F.unix_date(F.to_date(c)).cast("long") * 86_400 + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)

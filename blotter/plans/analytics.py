@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.operators import aggregates as agg
-from blotter.operators import approx, places, quality, timeseries
+from blotter.operators import approx, places, quality, recurrence, timeseries
 from blotter.plans.common import current_incidents, raw_incidents
 from blotter.sources.reference import read_beats, read_community_areas, read_offense_codes
 
@@ -141,3 +141,18 @@ def beat_workload_by_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     beat_total = F.sum("incidents").over(Window.partitionBy("beat"))
     return counts.withColumn("share_pct", F.col("incidents") / beat_total * F.lit(100.0))
+
+
+def repeat_location_victimization(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Addresses where incidents recur within 30 days, for prevention work."""
+    return recurrence.repeat_addresses(current_incidents(spark, tables_dir, ["block", "location_description"]))
+
+
+def near_repeat_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Incidents that follow another of their type within two weeks and 1,000 feet."""
+    return recurrence.near_repeats(current_incidents(spark, tables_dir, ["primary_type", "x_coordinate", "y_coordinate"]))
+
+
+def weekly_surge_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How unusual each week's incident count is for its district and primary type."""
+    return recurrence.weekly_surges(current_incidents(spark, tables_dir, ["district", "primary_type"]))

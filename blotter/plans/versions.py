@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from blotter.functions import parse_incident_time
 from blotter.operators import places
+from blotter.operators.history import repair_fields, state_periods
 from blotter.operators.versions import create_version_table, merge_into_table, read_version_table
-from blotter.plans.common import current_incidents, current_raw_incidents
+from blotter.plans.common import current_incidents, current_raw_incidents, raw_incidents
 from blotter.schema import INCIDENT_FIELDS
 from blotter.sources.feed import feed_records, normalize_feed
 from blotter.sources.reference import read_beats, read_community_areas, read_offense_codes
@@ -80,3 +82,24 @@ def upsert_feed_into_incidents(spark: SparkSession, tables_dir: str, path: str |
     for _ in range(repeat):
         merge_into_table(path, changes)
     return read_version_table(spark, path)
+
+
+def incident_history(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write the periods of each incident's arrest flag and classification as a table, and return it.
+
+    The state at a time is that of the row with ``valid_from`` at or before it and ``valid_to`` after it.
+    """
+    path = path or new_location(spark, "incident-history")
+    stored = raw_incidents(spark, tables_dir).withColumn("updated_at", parse_incident_time("updated_on"))
+    received, _ = normalize_feed(feed_records(spark, tables_dir))
+    state_periods(stored, received).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
+def repair_incidents(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write current incidents with missing fields filled from the reference tables; return what was filled."""
+    path = path or new_location(spark, "incidents-repaired")
+    current = current_raw_incidents(spark, tables_dir)
+    repair_fields(current, read_beats(spark, tables_dir), read_offense_codes(spark, tables_dir)).write.mode("errorifexists").parquet(path)
+    columns = ["id", "district", "ward", "community_area", "primary_type", "description", "fbi_code", "year", "filled", "complete"]
+    return spark.read.parquet(path).select(*columns)
