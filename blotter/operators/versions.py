@@ -135,3 +135,15 @@ def compact_version_table(spark: SparkSession, path: str, new_path: str) -> None
     Run it now and then, so that reading does not slow down with the number of past changes.
     """
     create_version_table(_latest_versions(spark.read.parquet(path)), new_path)
+
+
+def undisputed_values(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each id's ``columns`` in its latest record, without ids whose latest records differ in them.
+
+    ``records`` are the rows of a version table; which ones are latest follows ``merge_versions``.
+    """
+    rank = F.struct(F.col("updated_at").isNotNull(), "updated_at", F.col("source") == "table", F.col("received_at").isNotNull(), "received_at")
+    values = F.struct(*columns)
+    ranked = records.groupBy("id", rank.alias("rank")).agg(F.min(values).alias("least"), F.max(values).alias("most"))
+    latest = ranked.groupBy("id").agg(F.max(F.struct("rank", "least", "most")).alias("latest"))
+    return latest.where(F.col("latest.least").eqNullSafe(F.col("latest.most"))).select("id", "latest.least.*")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import flag_to_int, is_train
-from blotter.models import metrics
+from blotter.models import forecast, metrics
 from blotter.models.tasks import (
     ARREST_FEATURES,
     TrainedTask,
@@ -36,6 +36,7 @@ from blotter.schema import TYPED_COLUMNS
 from blotter.sources.feed import feed_records, normalize_feed
 from blotter.sources.incidents import read_and_load_incidents
 from blotter.sources.reference import read_beats
+from blotter.storage import materialize, new_location
 
 
 def prepare_features(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,3 +209,26 @@ def run_model_job(spark: SparkSession, input_path: str, task: str = "arrest", es
                 "overwrite"
             ).parquet(f"{model_dir}/labels")
     return metrics.scores(trained.predictions)
+
+
+def forecast_monthly_counts_by_district(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Forecast each district's incidents in the last 12 months from the time before, next to what happened.
+
+    The model (``levels``, ``seasons``) and the mean absolute errors of the forecast and of last
+    year's counts (``errors``) are written as tables under ``path``.
+    """
+    path = path or new_location(spark, "monthly-forecast")
+    counts = materialize(forecast.monthly_counts(current_incidents(spark, tables_dir, ["district"])))
+    last = counts.agg(F.coalesce(F.max("month"), F.lit(0))).first()[0]
+    forecast.fit_levels(counts, F.lit(last - 11)).write.parquet(f"{path}/levels")
+    forecast.fit_seasons(counts, F.lit(last - 11)).write.parquet(f"{path}/seasons")
+
+    months = counts.select("district").distinct().withColumn("month", F.explode(F.sequence(F.lit(last - 11), F.lit(last))))
+    past = counts.select("district", (F.col("month") + 12).alias("month"), F.col("n").alias("last_year"))
+    known = months.join(counts, ["district", "month"], "left").join(past, ["district", "month"], "left").fillna(0, ["n", "last_year"])
+    expected = forecast.forecast(known, spark.read.parquet(f"{path}/levels"), spark.read.parquet(f"{path}/seasons"))
+    first_day = F.make_date(F.floor(F.col("month") / 12).cast("int"), F.col("month") % 12 + 1, F.lit(1))
+    found = materialize(expected.select("district", first_day.alias("month"), F.col("n").alias("actual"), "last_year", "forecast"))
+    errors = [F.avg(F.abs(F.col("actual") - F.col(c))).alias(f"{c}_error") for c in ("forecast", "last_year")]
+    found.agg(*errors).write.parquet(f"{path}/errors")
+    return found

@@ -97,9 +97,15 @@ def run_count_by_column_report(spark: SparkSession, input_path: str, column: str
     joined by commas.  Largest counts come first unless ``ascending``.
     The export is one pipe-delimited file without header, in position order.
     """
+    return write_count_report(read_and_load_incidents(spark, input_path, fmt), column, preview_path, export_dir, ascending)
+
+
+def write_count_report(loaded: DataFrame, column: str, preview_path: str, export_dir: str | None = None,
+                       ascending: bool = False) -> DataFrame:
+    """The counts of ``run_count_by_column_report`` for incidents that are already loaded."""
     names = [canonical_name(c) or c.strip() for c in column.split(",")]
     keys = ["occurred_at" if c == "date" else c for c in names]
-    counts = materialize(agg.count_by(read_and_load_incidents(spark, input_path, fmt), keys, ascending=ascending))
+    counts = materialize(agg.count_by(loaded, keys, ascending=ascending))
     shown = [*keys, "incident_count"]
     write_preview(counts, preview_path, order=["position"], n=20, columns=shown)
     if export_dir:
