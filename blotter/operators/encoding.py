@@ -18,9 +18,9 @@ from blotter.functions import flag_to_int
 from blotter.operators.ranking import number_rows
 from blotter.storage import materialize
 
-# Dictionaries up to this many entries are broadcast to the join; the count
-# is measured on the materialised dictionary before deciding.
-BROADCAST_ROWS = 200_000
+# Dictionaries up to this many bytes are broadcast to the join; the size is
+# measured on the materialised dictionary before deciding.
+BROADCAST_BYTES = 32 << 20
 
 
 def category_dictionary(df: DataFrame, column: str, code_name: str | None = None) -> DataFrame:
@@ -56,13 +56,14 @@ def category_dictionaries(df: DataFrame, columns: Sequence[str]) -> dict[str, Da
     }
 
 
-def join_dictionary(df: DataFrame, dictionary: DataFrame, column: str, max_broadcast_rows: int = BROADCAST_ROWS) -> DataFrame:
+def join_dictionary(df: DataFrame, dictionary: DataFrame, column: str, max_broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Inner-join ``df`` to a dictionary on ``column``; rows with a null or unknown value drop out.
 
-    The dictionary is broadcast only when its row count is at most
-    ``max_broadcast_rows``.
+    The dictionary is broadcast only when it takes at most ``max_broadcast_bytes``:
+    the text of its values, and 32 bytes a row for the rest.
     """
-    small = dictionary.count() <= max_broadcast_rows
+    measured = dictionary.agg(F.sum(F.octet_length(F.col(column).cast("string")) + 32)).first()[0]
+    small = (measured or 0) <= max_broadcast_bytes
     return df.join(F.broadcast(dictionary) if small else dictionary, column, "inner")
 
 

@@ -112,14 +112,10 @@ def arrest_flag_changes(incidents: DataFrame, feed: DataFrame) -> DataFrame:
 def repeat_block_days(current: DataFrame, min_count: int = 3) -> DataFrame:
     """(block, day) pairs with at least ``min_count`` incidents, with the sorted distinct ids.
 
-    Counts are aggregated first; ids are gathered only for the pairs that
-    qualify.
+    ``current`` has one row per id, so the ids of a pair are as many as its incidents.
     """
-    rows = current.filter(F.col("block").isNotNull() & F.col("occurred_at").isNotNull()).select(
-        "block", F.to_date("occurred_at").alias("day"), "id"
+    rows = current.dropna(subset=["block", "occurred_at"])
+    days = rows.groupBy("block", F.to_date("occurred_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("incident_count"), F.array_sort(F.collect_set("id")).alias("ids")
     )
-    hot = rows.groupBy("block", "day").agg(F.count(F.lit(1)).alias("incident_count")).filter(F.col("incident_count") >= min_count)
-    ids = rows.join(hot.select("block", "day"), ["block", "day"], "left_semi").groupBy("block", "day").agg(
-        F.array_sort(F.collect_set("id")).alias("ids")
-    )
-    return hot.join(ids, ["block", "day"]).select("block", "day", "incident_count", "ids")
+    return days.where(F.col("incident_count") >= min_count)
