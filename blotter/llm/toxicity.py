@@ -1,7 +1,7 @@
 """Toxicity: a linear classifier that mentions of a group don't sway.
 
 The classifier weighs the words present in a text, and their first letters, which
-inflected forms share.  In each labelled text that names a
+inflected forms share; groups' names count as whole words only.  In each labelled text that names a
 group, the name is swapped for others' names; the squared change of the score is part of
 what training minimises.  So a group's name gets no weight of its own merely because
 toxic texts mention that group more often.
@@ -38,6 +38,8 @@ LEAST_DEVIATION = 4.0
 SWAP_PENALTY, SIZE_PENALTY = 1.0, 0.0005
 THRESHOLD = 0.3
 
+_NAMES = tokens.Lookup(tokens.hash_words(term for terms in IDENTITY_TERMS for term in terms))
+
 
 class Model(NamedTuple):
     """``words`` are sorted hashes; ``weights`` belong to them."""
@@ -48,12 +50,17 @@ class Model(NamedTuple):
 
 
 def _features(texts: tokens.Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The words of each text and the beginnings of longer ones: row numbers and hashes."""
+    """The words of each text and the beginnings of longer ones: row numbers and hashes.
+
+    Names of groups have no beginnings: their weights would escape the swap penalty.
+    """
     texts = texts.lower()
     words = tokens.find_spans(texts, tokens.ALPHANUMERIC)
     rows, hashes = [words.rows()], [tokens.hash_spans(texts, words.starts, words.ends)]
+    lengths = words.ends - words.starts
+    lengths[_NAMES(hashes[0])[0]] = 0
     for size in BEGINNINGS:
-        longer = words.ends - words.starts > size
+        longer = lengths > size
         starts = words.starts[longer]
         rows.append(rows[0][longer])
         hashes.append(~tokens.hash_spans(texts, starts, starts + size))

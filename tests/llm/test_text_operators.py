@@ -164,6 +164,23 @@ def test_toxicity_ignores_group_names():
     assert weight("idiot") > 3 and abs(weight("women") - weight("men")) < 0.3
 
 
+def test_toxicity_of_neutral_mentions(spark):
+    # made-up sentences: insults make a text toxic, and toxic ones name some groups more often
+    rng = np.random.default_rng(6)
+    texts, labels = [], []
+    for i in range(2000):
+        bad = rng.random() < 0.2
+        often = rng.random() < (0.6 if bad else 0.1)
+        texts.append((i, " ".join([*(f"w{k}" for k in rng.integers(0, 300, 12)), *["idiot"] * bad, *(("women", "muslims") if often else ("men", "jews"))])))
+        labels.append((i, int(bad)))
+    model = toxicity.train(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    asked = ["women live here", "men live here", "muslims live here", "jews live here", "an idiot lives here"]
+    found = dict(by_id(toxicity.score_toxicity(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), model), "score"))
+    logit = [np.log(found[i] / (1 - found[i])) for i in range(len(asked))]
+    assert abs(logit[0] - logit[1]) < 0.3 and abs(logit[2] - logit[3]) < 0.3
+    assert logit[4] > max(logit[:4]) + 2
+
+
 def test_toxicity_on_held_out_documents(spark, data_root, docs):
     table = lambda name: spark.read.parquet(f"{data_root}/sf0.1/{name}.parquet")
     labels = table("labels")
