@@ -11,8 +11,8 @@ when everything in a band's bucket is connected:
 1.  Each node with the first node of each of its buckets; of these pairs only the likeliest
     is verified at first, and the others only where their ends are still apart.
 2.  In buckets that still hold several components, the nodes outside the largest one are
-    compared with all nodes of other components, in blocks.  A task compares a block's full
-    sets at once and returns one link for each component found, not the pairs.
+    compared with all nodes of other components, in blocks.  A task compares the full sets
+    of two blocks at once and returns one link for each component found, not the pairs.
 
 So every candidate pair is verified unless its ends are already connected.
 """
@@ -37,7 +37,7 @@ SIMILARITY_PERCENT = 80
 BANDS, BAND_HASHES = 30, 5
 #: The posterior probability of being similar enough below which a pair is dropped.
 MISS_PROBABILITY = 1e-6
-#: Nodes of a bucket that are compared with others in one task, about.
+#: Nodes of a bucket in a block, about; two blocks are compared at once.
 BLOCK_NODES = 1000
 
 _rng = np.random.default_rng(80_05)
@@ -145,10 +145,25 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     return pairs.select("a", "b").join(text("a", "one"), "a").join(text("b", "other"), "b").select("a", "b", "one", "other").mapInArrow(compare, "a long, b long")
 
 
+def _blocks(buckets: DataFrame) -> DataFrame:
+    """The nodes that ask for links and those that are told to them, in pairs of blocks.
+
+    Each node outside a bucket's largest component meets each node of the bucket in one pair.
+    """
+    count = lambda nodes: F.ceil(nodes / BLOCK_NODES).cast("int")
+    own = lambda blocks: F.pmod(F.xxhash64("b"), blocks).cast("int")
+    every = lambda blocks: F.explode(F.sequence(F.lit(0), blocks - 1))
+    asking, told = count(F.col("outside")), count(F.col("n"))
+    columns = ["band", "b", "component", "asks", "asking", "told"]
+    asks = buckets.where("component <> largest").withColumn("asks", F.lit(True)).withColumn("asking", own(asking)).withColumn("told", every(told))
+    others = buckets.withColumn("asks", F.lit(False)).withColumn("asking", every(asking)).withColumn("told", own(told))
+    return others.select(columns).union(asks.select(columns))
+
+
 def _links_across(buckets: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
     """Links from nodes outside a bucket's largest component to nodes of other components.
 
-    Each block of a bucket's nodes meets all nodes outside; a node gets one link to each component.
+    A node gets one link to each component that it is near to in a block.
     """
 
     def compare(table: pa.Table) -> pa.Table:
@@ -171,11 +186,7 @@ def _links_across(buckets: DataFrame, texts: DataFrame, size: int, percent: int)
             found += [(ids[x], ids[y]) for y in good[np.unique(components[good], return_index=True)[1]].tolist()]
         return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
-    blocks = F.ceil(F.col("n") / BLOCK_NODES).cast("int")
-    columns = ["band", "b", "component", "asks", "block"]
-    told = buckets.withColumn("asks", F.lit(False)).withColumn("block", F.pmod(F.xxhash64("b"), blocks).cast("int")).select(columns)
-    asking = buckets.where("component <> largest").withColumn("asks", F.lit(True)).withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))).select(columns)
-    return told.union(asking).join(texts, "b").groupBy("band", "block").applyInArrow(compare, "a long, b long")
+    return _blocks(buckets).join(texts, "b").groupBy("band", "asking", "told").applyInArrow(compare, "a long, b long")
 
 
 def group_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
@@ -217,7 +228,7 @@ def group_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percen
     labelled = members.where("n > 2").select("band", "n", "b").join(groups.withColumnRenamed("node", "b"), "b", "left").select("band", "n", "b", F.coalesce("component", "b").alias("component"))
     sizes = labelled.groupBy("band", "component").agg(F.count("*").alias("n"))
     largest = sizes.groupBy("band").agg(F.max(F.struct("n", "component")).alias("most"), F.count("*").alias("components")).where("components > 1")
-    mixed = written(labelled.join(largest.select("band", F.col("most.component").alias("largest")), "band"), "mixed-buckets")
+    mixed = written(labelled.join(largest.select("band", F.col("most.component").alias("largest"), F.col("most.n").alias("most")), "band").withColumn("outside", F.col("n") - F.col("most")).drop("most"), "mixed-buckets")
     if not mixed.isEmpty():
         texts = docs.select(F.col("doc_id").cast("long").alias("b"), "text").join(mixed.select("b").distinct(), "b", "left_semi")
         groups = with_links(groups, _links_across(mixed, written(texts, "candidate-texts"), shingle_words, percent))

@@ -35,7 +35,8 @@ def plain(rows, size, percent):
 
 
 @pytest.mark.parametrize("size", [2, 5])
-def test_groups(spark, size):
+def test_groups(spark, size, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_NODES", 4)
     rng = random.Random(size)
     rows = [(i, text) for i, text in invented(40) if i is not None]
     word = lambda: f"w{rng.randrange(5000)}"
@@ -53,6 +54,18 @@ def test_groups(spark, size):
     assert got == want
 
 
+def test_blocks_of_a_large_bucket_are_bounded(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_NODES", 50)
+    bucket = [(1, 400, i, max(i, 100), 100, 299) for i in range(400)]  # 101 nodes are connected, the others are alone
+    blocks = near_duplicates._blocks(spark.createDataFrame(bucket, "band long, n long, b long, component long, largest long, outside long")).collect()
+    groups = {}
+    for r in blocks:
+        groups.setdefault((r.asking, r.told), ([], []))[r.asks].append(r.b)
+    assert max(len(told) + len(asking) for told, asking in groups.values()) < 200
+    met = [(a, b) for told, asking in groups.values() for a in asking for b in told]
+    assert len(met) == len(set(met)) == 299 * 400
+
+
 def test_repeated_and_missing_ids(spark):
     rows = [(1, "a b c d e f g"), (1, "a b c d e f g"), (2, "h i j k l m n"), (2, "A b c d e f g"), (None, "a b c d e f g"), (3, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
