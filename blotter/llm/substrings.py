@@ -7,8 +7,7 @@ can be repeated at all, so only those are compared exactly:
     windows have equal anchors, so an anchor's count is never below its windows' counts.
     Tasks sketch the anchors they read; the merged sketch overestimates every count.
 2.  Windows whose anchor is estimated repeated are grouped by their words (a 64-bit hash of
-    all words, 32 bits of the anchor's and the group's number), and all but the first of
-    equals are marked.
+    all words and 32 bits of the anchor's), and all but the first of equals are marked.
 3.  Marks go back to their documents, where the words they cover are cut out.
 
 The sketch has a fixed size.  If a corpus overfills it, more windows are compared; the
@@ -21,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from . import tokens
@@ -131,7 +130,7 @@ def _later(keys: list[np.ndarray], ids: np.ndarray, starts: np.ndarray) -> tuple
     return first, later
 
 
-_MARKS = ("ids", np.int64), ("digests", np.uint32), ("starts", np.uint32)
+_MARKS = ("ids", np.int64), ("digests", np.int64), ("starts", np.uint32)
 
 
 def _packed(group: np.ndarray, columns: dict[str, np.ndarray], name: str) -> pa.RecordBatch:
@@ -150,10 +149,9 @@ def _unpacked(table: pa.Table, column: str, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(table[column].to_pylist()), kind)
 
 
-def _row_digests(hashes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Tells apart documents with the same id but other words."""
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes)])[bounds]
-    return (tokens.mix(np.diff(sums)) >> np.uint64(32)).astype(np.uint32)
+def _digest() -> Column:
+    """Tells rows apart, also those with the same id or none; only equal ones share it."""
+    return F.xxhash64(F.col("doc_id").cast("long"), "text")
 
 
 def remove_repeats(docs: DataFrame, carry: tuple[str, ...] = (), window: int = WINDOW) -> DataFrame:
@@ -185,7 +183,7 @@ def remove_repeats(docs: DataFrame, carry: tuple[str, ...] = (), window: int = W
                     continue
                 keys = tokens.hash_windows(hashes, window)[starts]
                 row = words.rows()[starts]
-                ids, digests, starts = part["doc_id"].to_numpy(zero_copy_only=False)[row], _row_digests(hashes, words.bounds)[row], starts - words.bounds[row]
+                ids, digests, starts = *(part[c].to_numpy(zero_copy_only=False)[row] for c in ("doc_id", "digest")), starts - words.bounds[row]
                 # what starts later than an equal window of the same slice needs no comparison
                 first, later = _later([keys], ids, starts)
                 marks = {"ids": ids, "digests": digests, "starts": starts.astype(np.uint32)}
@@ -193,10 +191,10 @@ def remove_repeats(docs: DataFrame, carry: tuple[str, ...] = (), window: int = W
                 tied[first] = True
                 rest = np.flatnonzero(tied)
                 extra = (anchors >> np.uint64(16)).astype(np.uint32)
-                group = (tokens.mix(anchors) % np.uint64(n_groups)).astype(np.int64)
+                group = (tokens.mix(keys) % np.uint64(n_groups)).astype(np.int64)
                 yield _packed(group[rest], {"keys": keys[rest], "extra": extra[rest], **{k: v[rest] for k, v in marks.items()}}, "group")
                 if later.any():
-                    spread = (tokens.mix(ids[later].astype(np.uint64)) % np.uint64(n_groups)).astype(np.int64)
+                    spread = (tokens.mix(digests[later].view(np.uint64)) % np.uint64(n_groups)).astype(np.int64)
                     none = np.zeros(0, np.uint8)
                     known = _packed(spread, {k: v[later] for k, v in marks.items()}, "group")
                     empty = pa.array([none.tobytes()] * known.num_rows, pa.binary())
@@ -208,30 +206,28 @@ def remove_repeats(docs: DataFrame, carry: tuple[str, ...] = (), window: int = W
         marks = {name: _unpacked(open_, name, kind) for name, kind in _MARKS}
         _, later = _later([_unpacked(open_, "keys", np.uint64), _unpacked(open_, "extra", np.uint32)], marks["ids"], marks["starts"])
         marks = {name: np.concatenate([marks[name][later], _unpacked(known, name, kind)]) for name, kind in _MARKS}
-        return pa.Table.from_batches([_packed(np.mod(marks["ids"], n_places), marks, "place")])
+        return pa.Table.from_batches([_packed(np.mod(marks["digests"], n_places), {name: marks[name] for name in ("digests", "starts")}, "place")])
 
     binary = lambda *names: ", ".join(f"{n} binary" for n in names)
     columns = [name for name, _ in _MARKS]
     marks = (
-        docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), "text")
+        docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), _digest().alias("digest"), "text")
         .mapInArrow(candidates, "group int, " + binary("keys", "extra", *columns))
-        .groupBy("group").applyInArrow(compare, "place int, " + binary(*columns))
+        .groupBy("group").applyInArrow(compare, "place int, " + binary("digests", "starts"))
     )
 
     def cut(texts: pa.Table, marked: pa.Table) -> pa.Table:
-        marks = {name: _unpacked(marked, name, kind) for name, kind in _MARKS}
-        order = np.lexsort((marks["digests"], marks["ids"]))
+        marks = {name: _unpacked(marked, name, kind) for name, kind in _MARKS[1:]}
+        order = np.argsort(marks["digests"])
         marks = {name: values[order] for name, values in marks.items()}
         made = []
         for batch in texts.to_batches():
             for part, own in tokens.slices(batch):
                 words, hashes = _words(own)
-                ids = part["doc_id"].fill_null(_NO_ID).to_numpy(zero_copy_only=False)
-                digests, cover = _row_digests(hashes, words.bounds), np.zeros(len(hashes) + 1, np.int64)
-                low, high = np.searchsorted(marks["ids"], ids), np.searchsorted(marks["ids"], ids, "right")
+                digests, cover = part["digest"].to_numpy(), np.zeros(len(hashes) + 1, np.int64)
+                low, high = np.searchsorted(marks["digests"], digests), np.searchsorted(marks["digests"], digests, "right")
                 for r in np.flatnonzero(high > low).tolist():
-                    at = slice(low[r], high[r])
-                    starts = marks["starts"][at][marks["digests"][at] == digests[r]].astype(np.int64) + words.bounds[r]
+                    starts = marks["starts"][low[r] : high[r]].astype(np.int64) + words.bounds[r]
                     np.add.at(cover, starts, 1)
                     np.add.at(cover, starts + window, -1)
                 gone = np.cumsum(cover[:-1]) > 0
@@ -252,7 +248,7 @@ def remove_repeats(docs: DataFrame, carry: tuple[str, ...] = (), window: int = W
         return pa.Table.from_batches(made)
 
     doc_id = F.col("doc_id").cast("long")
-    picked = docs.select(doc_id.alias("doc_id"), "text", F.struct(*(F.col(c) for c in carry or ("doc_id",))).alias("carried"))
-    place = F.pmod(F.coalesce(F.col("doc_id"), F.lit(_NO_ID)), F.lit(n_places)).cast("int").alias("place")
+    picked = docs.select(doc_id.alias("doc_id"), _digest().alias("digest"), "text", F.struct(*(F.col(c) for c in carry or ("doc_id",))).alias("carried"))
+    place = F.pmod("digest", F.lit(n_places)).cast("int").alias("place")
     schema = f"doc_id long, n_words long, n_removed long, text string, carried {picked.schema['carried'].dataType.simpleString()}"
     return picked.groupBy(place).cogroup(marks.groupBy("place")).applyInArrow(cut, schema)

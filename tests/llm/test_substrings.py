@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from blotter.llm import substrings
+from blotter.llm import substrings, tokens
 
 from .conftest import invented
 
@@ -44,5 +45,27 @@ def test_equal_rows_keep_the_same_words(spark):
     assert got == [(1, 0), (1, 0), (1, 4), (2, 4)]
 
 
+def test_rows_and_windows_are_spread_over_groups(spark, monkeypatch):
+    # made-up texts that share one phrase, between words of their own, and have no id
+    phrases = [[f"common{n}x{k}" for k in range(8)] for n in range(100)]
+    phrase = " ".join(min(phrases, key=lambda p: tokens.hash_windows(tokens.hash_words(p), 8)[0]))  # the anchor of most windows that hold it
+    rows = [(None, f"{' '.join(f'a{i}x{k}' for k in range(12))} {phrase} {' '.join(f'b{i}x{k}' for k in range(12))}") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kind, sizes = type(docs), []
+    grouped = kind.groupBy
+
+    def seen(df, *columns):
+        held = F.sum(F.length("keys") / 8) if "keys" in df.columns else F.count("*")
+        if "keys" in df.columns or "carried" in df.columns:
+            sizes.append([r.n for r in grouped(df, *columns).agg(held.alias("n")).collect()])
+        return grouped(df, *columns)
+
+    monkeypatch.setattr(kind, "groupBy", seen)
+    found = substrings.remove_repeats(docs)
+    monkeypatch.undo()
+    assert found.where("n_removed > 0").count() == 0
+    assert len(sizes) == 2 and all(max(n) < sum(n) / 2 for n in sizes)
+
+
 def test_empty_table(spark):
     assert substrings.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
