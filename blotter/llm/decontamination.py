@@ -107,6 +107,19 @@ def _find(texts: tokens.Texts, items: Items, lookups: dict[int, tokens.Lookup])
             yield row, item, *best
 
 
+def _blocks(benchmark: DataFrame) -> Iterator[Items]:
+    """The benchmark's items with an id and a text, in blocks of about BLOCK_ITEMS."""
+    named = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text")
+    blocks = named.count() // BLOCK_ITEMS + 1
+    for block in range(blocks):
+        rows = named.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
+        yield index_items([tuple(r) for r in rows])
+
+
+def _lookups(items: Items) -> dict[int, tokens.Lookup]:
+    return {size: tokens.Lookup(np.array(list(keys), np.uint64)) for size, keys in items.probes.items()}
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row for each benchmark item that a document holds: doc_id, item_id, edits, end_word.
 
@@ -116,18 +129,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     LEAST_WORDS words are not searched.  Null documents hold nothing.  Repeated documents and
     items get a row each.  The benchmark is searched in blocks of about BLOCK_ITEMS items.
     """
-    named = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text")
-    blocks = named.count() // BLOCK_ITEMS + 1
     found = None
-    for block in range(blocks):
-        rows = named.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
-        leaks = _search(docs, index_items([tuple(r) for r in rows]))
+    for items in _blocks(benchmark):
+        leaks = _search(docs, items)
         found = leaks if found is None else found.union(leaks)
     return found
 
 
 def _search(docs: DataFrame, items: Items) -> DataFrame:
-    lookups = {size: tokens.Lookup(np.array(list(keys), np.uint64)) for size, keys in items.probes.items()}
+    lookups = _lookups(items)
 
     def work(part: pa.RecordBatch, texts: tokens.Texts) -> dict:
         found = list(_find(texts, items, lookups))
@@ -137,7 +147,24 @@ def _search(docs: DataFrame, items: Items) -> DataFrame:
     return tokens.map_texts(docs, "doc_id long, item_id long, edits long, end_word long", work, doc_id=F.col("doc_id").cast("long"))
 
 
+def _without(docs: DataFrame, items: Items) -> DataFrame:
+    lookups = _lookups(items)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, texts in tokens.slices(batch):
+                kept = np.ones(part.num_rows, bool)
+                kept[[row for row, *_ in _find(texts, items, lookups)]] = False
+                yield part.filter(pa.array(kept))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def drop_leaking(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns; those without doc_id stay."""
-    leaking = find_leaks(docs, benchmark).select(F.col("doc_id").alias("leaking_id")).distinct()
-    return docs.join(leaking, docs["doc_id"] == leaking["leaking_id"], "left_anti")
+    """The documents that hold no benchmark item, with all their columns.
+
+    Each row is judged by its own text, also if it shares its doc_id or has none.
+    """
+    for items in _blocks(benchmark):
+        docs = _without(docs, items)
+    return docs

@@ -118,15 +118,15 @@ def _sketch(docs: DataFrame, window: int) -> tuple[np.ndarray, int, int]:
     return bits.reshape(2, -1), int(sums[0]), int(sums[1])
 
 
-def _later(keys: list[np.ndarray], ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Of windows with equal keys: one of the first (as a list of places), and which start later than it."""
-    order = np.lexsort((starts, ids, *keys))
+def _later(keys: list[np.ndarray], *place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Of windows with equal keys: one of the first (as a list of places), and which stand at a later place."""
+    order = np.lexsort((*reversed(place), *keys))
     new = np.ones(len(order), bool)
     new[1:] = np.logical_or.reduce([k[order[1:]] != k[order[:-1]] for k in keys])
     first = order[new]
     own = first[np.cumsum(new) - 1]
     later = np.zeros(len(order), bool)
-    later[order] = (ids[order] != ids[own]) | (starts[order] != starts[own])
+    later[order] = np.logical_or.reduce([p[order] != p[own] for p in place])
     return first, later
 
 
@@ -154,14 +154,15 @@ def _digest() -> Column:
     return F.xxhash64(F.col("doc_id").cast("long"), "text")
 
 
-def remove_repeats(docs: DataFrame, carry: tuple[str, ...] = (), window: int = WINDOW) -> DataFrame:
+def remove_repeats(docs: DataFrame, carry: tuple[str, ...] = (), window: int = WINDOW, by_row: bool = False) -> DataFrame:
     """Cut out every word covered by a window whose words also start earlier.
 
     Earlier means under a smaller doc_id, or in the same document before.  Windows are judged
     on the input.  Returns a row per document: doc_id, n_words, n_removed, text (what is left,
     with the white space after each kept word) and ``carried``, a struct of the columns named
     in ``carry``.  Null texts are empty.  Rows that share a doc_id count as one document, as do
-    rows without one, which come after all others; so equal rows keep the same words.
+    rows without one, which come after all others; so equal rows keep the same words.  With
+    ``by_row``, such rows are documents of their own unless their texts are equal too.
     """
     spark = docs.sparkSession
     bits, n_windows, n_words = _sketch(docs, window)
@@ -185,7 +186,7 @@ def remove_repeats(docs: DataFrame, carry: tuple[str, ...] = (), window: int = W
                 row = words.rows()[starts]
                 ids, digests, starts = *(part[c].to_numpy(zero_copy_only=False)[row] for c in ("doc_id", "digest")), starts - words.bounds[row]
                 # what starts later than an equal window of the same slice needs no comparison
-                first, later = _later([keys], ids, starts)
+                first, later = _later([keys], ids, *[digests] * by_row, starts)
                 marks = {"ids": ids, "digests": digests, "starts": starts.astype(np.uint32)}
                 tied = ~later
                 tied[first] = True
@@ -204,7 +205,7 @@ def remove_repeats(docs: DataFrame, carry: tuple[str, ...] = (), window: int = W
         judged = np.array([len(x) > 0 for x in table["keys"].to_pylist()], bool)
         open_, known = table.filter(pa.array(judged)), table.filter(pa.array(~judged))
         marks = {name: _unpacked(open_, name, kind) for name, kind in _MARKS}
-        _, later = _later([_unpacked(open_, "keys", np.uint64), _unpacked(open_, "extra", np.uint32)], marks["ids"], marks["starts"])
+        _, later = _later([_unpacked(open_, "keys", np.uint64), _unpacked(open_, "extra", np.uint32)], marks["ids"], *[marks["digests"]] * by_row, marks["starts"])
         marks = {name: np.concatenate([marks[name][later], _unpacked(known, name, kind)]) for name, kind in _MARKS}
         return pa.Table.from_batches([_packed(np.mod(marks["digests"], n_places), {name: marks[name] for name in ("digests", "starts")}, "place")])
 

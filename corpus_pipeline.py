@@ -31,7 +31,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut passages that also stand in earlier documents; documents of which nothing is left go."""
     others = tuple(c for c in docs.columns if c != "text")
-    found = substrings.remove_repeats(docs, carry=others).where("n_removed = 0 or n_removed < n_words")
+    found = substrings.remove_repeats(docs, carry=others, by_row=True).where("n_removed = 0 or n_removed < n_words")
     length = {"n_chars": F.length("text").cast(docs.schema["n_chars"].dataType)} if "n_chars" in others else {}
     return found.select(*(F.col("text") if c == "text" else length.get(c, F.col("carried")[c]).alias(c) for c in docs.columns))
 

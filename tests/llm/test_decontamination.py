@@ -53,6 +53,13 @@ def test_leaks(spark):
     assert decontamination.drop_leaking(*frames).count() == len(docs) - len({i for i, _ in want})
 
 
+def test_rows_with_items_are_dropped_whatever_their_id(spark):
+    item = "one two three four five six seven eight nine"
+    docs = spark.createDataFrame([(None, f"so {item}"), (None, "fine"), (1, item), (1, "good")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert sorted(r.text for r in decontamination.drop_leaking(docs, benchmark).collect()) == ["fine", "good"]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, item_id long, text string")
     one = spark.createDataFrame([(1, 1, "a b c d e f g h i")], none.schema)

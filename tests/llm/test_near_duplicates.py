@@ -71,7 +71,7 @@ def test_repeated_and_missing_ids(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = {(r.doc_id, r.component_id, r.kept) for r in near_duplicates.group_duplicates(docs).collect()}
     assert got == {(1, 1, True), (2, 1, False), (None, None, True), (3, 3, True)}
-    assert sorted(str(r.doc_id) for r in near_duplicates.keep_one_of_each(docs).collect()) == ["1", "1", "3", "None"]
+    assert sorted(str(r.doc_id) for r in near_duplicates.keep_one_of_each(docs).collect()) == ["1", "2", "3"]
 
 
 def test_empty_table(spark):

@@ -45,6 +45,12 @@ def test_equal_rows_keep_the_same_words(spark):
     assert got == [(1, 0), (1, 0), (1, 4), (2, 4)]
 
 
+def test_rows_that_share_an_id_can_be_documents_of_their_own(spark):
+    docs = spark.createDataFrame([(1, "a b c d e"), (1, "a b c d f"), (None, "g h i j k"), (None, "g h i j l")], "doc_id long, text string")
+    got = substrings.remove_repeats(docs, window=4, by_row=True).collect()
+    assert sorted((str(r.doc_id), r.n_removed) for r in got) == [("1", 0), ("1", 4), ("None", 0), ("None", 4)]
+
+
 def test_rows_and_windows_are_spread_over_groups(spark, monkeypatch):
     # made-up texts that share one phrase, between words of their own, and have no id
     phrases = [[f"common{n}x{k}" for k in range(8)] for n in range(100)]
