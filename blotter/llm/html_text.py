@@ -141,7 +141,7 @@ def describe(page: Page) -> np.ndarray:
     rows = [
         (kinds[v], page.signs[v], extra[v], inside[v], np.log1p(chars[v]), links[v] / (chars[v] + 1), chars[v] / size[v], depth[v], children[p], place[v] / max(children[p], 1), same.get((p, page.tags[v]), 1) / max(children[p], 1))
         for v, p in enumerate([0, *page.parents[1:]])
-    ]
+    ]
     return np.array(rows, float)
 
 

@@ -135,7 +135,7 @@ def _chunks(docs: DataFrame, learn: Column) -> DataFrame:
         binary = {
             "words": words, "letters": letters, "lengths": lengths.astype(np.uint32), "learned": learned, "cells": cells.astype(np.uint32), "times": times.astype(np.uint32),
             "row_sizes": np.bincount(rows, minlength=n_docs).astype(np.uint32), "row_words": which[order].astype(np.uint32),
-        }
+        }
         ids = pa.concat_arrays([p[0] for p in parts])
         lists = [pa.ListArray.from_arrays(pa.array([0, n_docs], pa.int32()), x) for x in (ids, pa.array(learns))]
         return pa.RecordBatch.from_arrays([pa.array([number]), *lists, *(pa.array([x.tobytes()], pa.binary()) for x in binary.values())], ["chunk", "doc_ids", "learns", *binary])
@@ -214,7 +214,7 @@ def _word_seats(chunks: DataFrame, chances: np.ndarray, n_groups: int) -> DataFr
         return pa.table({
             "chunk": table["chunk"], "part": table["part"], "counts": cut(counts[which]), "tables": cut(mean.astype(np.float32)[which]), "spelled": table["spelled"],
             "all_tokens": once(int(counts.sum())), "all_words": once(int((counts > 0).sum())), "all_tables": once(float(mean.sum())),
-        })
+        })
 
     asked = chunks.select("chunk", "words", "learned", "letters", "lengths").mapInArrow(ask, "chunk long, part long, words binary, learned binary, spelled binary")
     return asked.groupBy("part").applyInArrow(answer, "chunk long, part long, counts binary, tables binary, spelled binary, all_tokens long, all_words long, all_tables double")
@@ -258,7 +258,7 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
             "doc_id": pa.array(row["doc_ids"], pa.int64()), "learned": row["learns"], "n_tokens": sizes,
             "n_known": total((counts > 0)[words]).astype(np.int64), "train_tokens": np.full(n, n_tokens), "base_score": total(base[words]),
             "score": total(np.log10(seated / (TEXT_CONCENTRATION + guests))),
-        })
+        })
 
     schema = "doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     texts = chunks.select("chunk", "doc_ids", "learns", "row_sizes", "row_words")

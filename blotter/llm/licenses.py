@@ -120,7 +120,7 @@ def scan_licenses(docs: DataFrame, weights: dict[str, float] | None = None) -> D
         return {
             "doc_id": part["doc_id"], "n_words": np.diff(words.bounds), "n_base": n_base, "first_word": pa.array(first, mask=n_base == 0),
             "last_word": pa.array(last, mask=n_base == 0), "base_labels": joined[0], "labels": joined[1], "score": score,
-        }
+        }
 
     schema = "doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double"
     return tokens.map_texts(docs, schema, work, doc_id=F.col("doc_id").cast("long"))

@@ -89,7 +89,7 @@ def _sets(docs: DataFrame, size: int) -> DataFrame:
         return {
             "doc_id": part["doc_id"], "n_shingles": np.diff(bounds), "digest": digest(tokens.mix(hashes)), "digest2": digest(tokens.mix(~hashes)),
             "bands": lists, "signature": pa.array([x.tobytes() for x in small], pa.binary()),
-        }
+        }
 
     schema = "doc_id long, n_shingles long, digest long, digest2 long, bands array<long>, signature binary"
     return tokens.map_texts(docs, schema, work, doc_id=F.col("doc_id").cast("long"))

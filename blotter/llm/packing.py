@@ -197,7 +197,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, window: int = WINDOW, e
                 yield pa.RecordBatch.from_arrays([
                     names.take(pa.array(document)), pa.array(start), pa.array(length), pa.array([flat[a : a + n].tobytes() for a, n in spans], pa.binary()),
                     pa.array(lengths[document]), pa.array(sequences + found["sequence"][at]), pa.array(found["offset"][at]),
-                ], [x.split(" ")[0] for x in SCHEMA.split(", ")])
+                ], [x.split(" ")[0] for x in SCHEMA.split(", ")])
             sequences += int(found["sequence"].max()) + 1
 
         for batch in batches:

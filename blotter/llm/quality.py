@@ -70,14 +70,14 @@ def statistics(texts: tokens.Texts) -> tuple[dict[str, np.ndarray], np.ndarray]:
     counts = dict(zip(COUNTS, (
         n, tokens.count_in(in_word & _FIRST_BYTES[data], offsets), count(_SYMBOLS),
         np.bincount(line_rows[earlier], minlength=len(n)), tokens.count_in(np.cumsum(cover[:-1]) > 0, words.bounds),
-    ), strict=True))
+    ), strict=True))
     n_lines, some = np.bincount(line_rows, minlength=len(n)), np.maximum(n, 1)
     chars = np.maximum(counts["word_chars"], 1)
     features = np.stack([
         np.log1p(n), chars / some, counts["n_symbols"] / some, counts["n_dup_lines"] / np.maximum(n_lines, 1), counts["n_repeat_words"] / some,
         count(_UPPER) / np.maximum(count(_UPPER) + count(_LOWER), 1), count(_DIGITS) / chars, count(_MARKS) / some, n_lines / some,
         1 - np.bincount(rows, _repeats(hashes, rows)[1], len(n)) / some,
-    ], axis=1)
+    ], axis=1)
     return counts, features
 
 
@@ -93,7 +93,7 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_ROWS) ->
         texts, "features array<double>, quality int",
         lambda part, t: {"features": pa.array(list(statistics(t)[1]), pa.list_(pa.float64())), "quality": part["quality"]},
         quality=F.col("quality").cast("int"),
-    ).toPandas()
+    ).toPandas()
     if rows.empty:
         return boosting.fit(np.zeros((0, 10)), np.zeros(0), MONOTONIC)
     x, y = np.stack(rows["features"]), rows["quality"].to_numpy(float)

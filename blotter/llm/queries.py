@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from blotter.storage import read_table
 
-from . import decontamination, html_text, language_model, licenses, near_duplicates, packing, piece_counts, quality, substrings, toxicity
+from . import decontamination, html_text, language_model, licenses, near_duplicates, packing, piece_counts, quality, source_terms, substrings, toxicity
 
 #: Files in the tokenizer folder: a word tokenizer, and ranks of byte-level tokens.
 TOKENIZER, VOCABULARY = "word_bpe_49k.json", "byte_bpe_50k.tiktoken"
@@ -84,3 +84,8 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str |
     """Where every token of every document lies in sequences that fill a window of 4096."""
     pieces = packing.pack_documents(read_table(spark, tables_dir, "documents"), _tokenizer_file(TOKENIZER, tokenizer_dir))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language are from each other, and the terms that set each one apart."""
+    return source_terms.audit_sources(read_table(spark, tables_dir, "documents"))

@@ -215,7 +215,7 @@ def remove_repeats(docs: DataFrame, carry: tuple[str, ...] = (), window: int = W
         docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc_id"), _digest().alias("digest"), "text")
         .mapInArrow(candidates, "group int, " + binary("keys", "extra", *columns))
         .groupBy("group").applyInArrow(compare, "place int, " + binary("digests", "starts"))
-    )
+    )
 
     def cut(texts: pa.Table, marked: pa.Table) -> pa.Table:
         marks = {name: _unpacked(marked, name, kind) for name, kind in _MARKS[1:]}
@@ -245,7 +245,7 @@ def remove_repeats(docs: DataFrame, carry: tuple[str, ...] = (), window: int = W
                 made.append(pa.RecordBatch.from_arrays(
                     [part["doc_id"], pa.array(np.diff(words.bounds)), pa.array(tokens.count_in(gone, words.bounds)), left, part["carried"]],
                     ["doc_id", "n_words", "n_removed", "text", "carried"],
-                ))
+                ))
         return pa.Table.from_batches(made)
 
     doc_id = F.col("doc_id").cast("long")

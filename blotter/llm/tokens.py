@@ -108,12 +108,12 @@ def read_texts(column: pa.Array | pa.ChunkedArray) -> Texts:
     return Texts(np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
 
 
-def slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.RecordBatch, Texts]]:
-    """Cut a batch into runs of rows with about SLICE_BYTES of text; a longer text is alone."""
+def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, Texts]]:
+    """Cut a batch into runs of rows with about ``size`` bytes of text; a longer text is alone."""
     offsets = read_texts(batch.column(column)).offsets
     row = 0
     while row < batch.num_rows:
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1)
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + size, "right")) - 1)
         part = batch.slice(row, end - row)
         yield part, read_texts(part.column(column))
         row = end
@@ -135,6 +135,15 @@ def find_spans(texts: Texts, inside: np.ndarray) -> Spans:
     return Spans(starts, np.flatnonzero(stops) + 1, np.searchsorted(starts, offsets))
 
 
+def span_strings(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The spans' texts as an Arrow column."""
+    lengths = ends - starts
+    offsets = np.zeros(len(starts) + 1, np.int64)
+    np.cumsum(lengths, out=offsets[1:])
+    data = texts.data[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], lengths)]
+    return pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+
+
 def hash_spans(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes of each span."""
     up, down = _byte_powers(len(texts.data) + 1)
@@ -188,7 +197,7 @@ def count_in(flags: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.diff(sums[offsets])
 
 
-def map_texts(docs: DataFrame, schema: str, work: Callable, text: str | Column = "text", **columns: str | Column) -> DataFrame:
+def map_texts(docs: DataFrame, schema: str, work: Callable, text: str | Column = "text", slice_bytes: int = SLICE_BYTES, **columns: str | Column) -> DataFrame:
     """Apply ``work(batch, texts)`` to slices of the rows and return the rows it makes.
 
     ``work`` gets a batch with the given columns and ``text``, and returns a dict of
@@ -198,7 +207,7 @@ def map_texts(docs: DataFrame, schema: str, work: Callable, text: str | Column =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part, texts in slices(batch):
+            for part, texts in slices(batch, size=slice_bytes):
                 made = work(part, texts)
                 yield pa.RecordBatch.from_arrays([x if isinstance(x, pa.Array) else pa.array(x) for x in (made[n] for n in names)], names)
 

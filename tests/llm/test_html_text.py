@@ -37,7 +37,7 @@ WANTED = "On rivers & stones\nWater carries stones a long way, and wears them ro
     f"<html><body><header><p>The Daily Stone</p></header><main>{TEXT}<div class='comments'><p>I liked this a lot, thank you for writing it!</p></div></main></body></html>",
     f"<body><!-- <p>no</p> --><script>'<p>no</p>'</script><article>{TEXT}<form><p>Your address</p><input></form></article><aside><p>Other stories that you may like to read</p></aside>",
     f"<body><div class='cookie-notice'><p>We use cookies on this page.</p></div><article class=post>{TEXT}<aside class=ad>Buy stones now</aside></article>",
-])
+])
 def test_extras_are_left_out(spark, judge, page):
     found = html_text.extract_text(spark.createDataFrame([(1, "u", page, "x")], "page_id long, url string, html string, text string"), judge)
     assert found.first().text == WANTED
