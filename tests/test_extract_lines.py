@@ -18,7 +18,7 @@ def test_odd_lines(spark):
     lines = [
         header, line(id="1", arrest="TRUE"), line(case_number="X"), line(id="3", description=f'"{long_text}"'),
         line(id="4", arrest="yes"), line(id="5", block='"say ""no"""'), line(id="6") + ",", "",
-    ]
+    ]
     files = spark.createDataFrame([("\n".join(lines) + "\n", "extract.csv")], "value string, file_name string")
     found = {r.line_no: r for r in classify_extract_lines(split_file_lines(files)).collect()}
     assert {n: r.status for n, r in found.items()} == {2: "good", 3: "good", 4: "good", 5: "quarantine", 6: "good", 7: "quarantine", 8: "quarantine"}
