@@ -167,10 +167,11 @@ def audit_sources(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, top_t
     counts = written(count_terms(docs), "term-counts")
     words = counts.where("term != ''")
     kept = words.groupBy("lang", "term").agg(F.sum("n").alias("in_lang"), F.sum("documents").alias("documents")).where(F.col("documents") >= least_documents).drop("documents")
+    kept = written(kept, "lang-terms")
     used = written(words.drop("documents").join(kept, ["lang", "term"]), "kept-terms")
 
     totals = used.groupBy("lang", "source").agg(F.sum("n").alias("in_source_total"))
-    terms = used.groupBy("lang").agg(F.count_distinct("term").alias("terms"), F.sum("n").alias("in_lang_total"))
+    terms = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("in_lang").alias("in_lang_total"))
     groups = counts.where("term = ''").select("lang", "source").join(totals, ["lang", "source"], "left").join(terms, "lang", "left").na.fill(0)
     sizes = groups.groupBy("lang").agg(F.expr(f"1 + count(*) * max(terms) div {TABLE_CELLS}").alias("blocks"))
     groups = written(groups.join(sizes, "lang"), "sources")
