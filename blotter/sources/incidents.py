@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import islice
 from operator import and_
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,6 +16,7 @@ from pyspark.sql import types as T
 from blotter.functions import parse_incident_time
 from blotter.functions.values import to_flag
 from blotter.schema import INCIDENT_COLUMNS, INCIDENT_TYPES, header_mapping
+from blotter.storage import materialize
 
 
 def standardize_columns(df: DataFrame) -> DataFrame:
@@ -47,20 +50,38 @@ def cast_incident_columns(df: DataFrame) -> DataFrame:
     return df.select(*exprs)
 
 
+def _first_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The first line with text of each file: columns header, file.
+
+    A session of its own makes each file one task and sends a line at a time, so that a task
+    reads no further than it has to.
+    """
+    own = spark.newSession()
+    for name in ("maxPartitionBytes", "openCostInBytes"):
+        own.conf.set(f"spark.sql.files.{name}", str(1 << 40))
+    own.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1")
+    lines = own.read.text(paths).where("_metadata.file_block_start = 0 and trim(value) <> ''")
+
+    def first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from islice((b for b in batches if b.num_rows), 1)
+
+    return lines.select(F.trim("value").alias("header"), F.col("_metadata.file_path").alias("file")).mapInArrow(first, "header string, file string")
+
+
 def _read_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Read CSV files under standard names; files with different headers are read apart and joined by name."""
 
     def read(files: list[str]) -> DataFrame:
         return standardize_columns(spark.read.csv(files, header=True, quote='"', escape='"', multiLine=False, mode="PERMISSIVE"))
 
-    lines = spark.read.text(paths)
-    if len(lines.inputFiles()) < 2:
+    if len(spark.read.text(paths).inputFiles()) < 2:
+        return read(paths)
+    firsts = materialize(_first_lines(spark, paths))
+    headers = [r.header for r in firsts.select("header").distinct().orderBy("header").collect()]
+    if len(headers) < 2:
         return read(paths)
-    # One task reads a file's beginning, so the first line it sees is the header.
-    starts = lines.where("_metadata.file_block_start = 0 and trim(value) <> ''").select("value", F.col("_metadata.file_path").alias("file"))
-    headers = starts.groupBy("file").agg(F.first("value").alias("header"))
-    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list("file")).alias("files")).orderBy("header").collect()
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [read(g.files) for g in groups]) if len(groups) > 1 else read(paths)
+    files = [[r.file for r in firsts.where(F.col("header") == h).select("file").collect()] for h in headers]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), map(read, files))
 
 
 def read_incidents(spark: SparkSession, path: str | Sequence[str], fmt: str | None = None) -> DataFrame:

@@ -106,6 +106,20 @@ def test_files_of_a_folder_are_read_by_name(spark, scratch):
     assert list(map(tuple, found)) == [(1, "ZZ1", "THEFT", 2015), (2, "ZZ2", "ARSON", 2016), (3, None, "ASSAULT", None), (4, "ZZ4", "THEFT", 2017)]
 
 
+def test_large_files_in_many_splits_are_read_by_name(spark, scratch):
+    from blotter.sources.incidents import read_incidents
+
+    with open(os.path.join(scratch, "a.csv"), "w") as file:
+        file.write("\nID,Case Number,Year\n" + "".join(f"{i},A{i},2015\n" for i in range(3000)))
+    with open(os.path.join(scratch, "b.csv"), "w") as file:
+        file.write("year,id,case_number\n" + "".join(f"2016,{i},B{i}\n" for i in range(3000, 6000)))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    found = read_incidents(session, scratch)
+    assert found.rdd.getNumPartitions() > 20
+    assert sorted(map(tuple, found.select("id", "case_number", "year").collect())) == [(i, f"{'AB'[i // 3000]}{i}", 2015 + i // 3000) for i in range(6000)]
+
+
 def test_model_job_reports_scores_and_saves_codes(spark, sf001, scratch):
     from pyspark.ml import PipelineModel
 
