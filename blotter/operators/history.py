@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions import parse_incident_time
 from blotter.operators.versions import latest_by
-from blotter.schema import INCIDENT_COLUMNS
+from blotter.schema import INCIDENT_COLUMNS, TYPED_COLUMNS
 
 STATE = ["arrest", "iucr", "primary_type"]
 
@@ -46,3 +46,30 @@ def repair_fields(current: DataFrame, beats: DataFrame, codes: DataFrame) -> Dat
     for c in INCIDENT_COLUMNS:
         complete = complete & F.col(c).isNotNull()
     return repaired.withColumn("complete", complete)
+
+
+def change_log(table: DataFrame, feed: DataFrame) -> DataFrame:
+    """What each feed record changed when it arrived, with the new values.
+
+    ``table`` holds one typed version per id, ``feed`` typed records with ``received_at``.  Records
+    apply in order of arrival: one that is newer than the version held replaces it, and so does an
+    equally new one if that version came from the feed.  Records that change no value leave no row.
+    ``changed_fields`` lists the columns with a new value in alphabetical order, for a new id those
+    that are not null; ``previous_updated_at`` is the replaced version's update time.
+    """
+    fields = sorted(c for c in TYPED_COLUMNS if c != "id")
+    held = table.join(feed.select("id").distinct(), "id", "left_semi").select("id", *fields, F.lit(None).cast("timestamp_ntz").alias("received_at"), F.lit(True).alias("stored"))
+    rows = held.unionByName(feed.select("id", *fields, "received_at", F.lit(False).alias("stored")))
+    # A table row arrives first; records of one moment follow in a fixed order.
+    in_order = Window.partitionBy("id").orderBy(F.desc("stored"), "received_at", "updated_at", F.xxhash64(*fields))
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    age = F.struct(F.col("updated_at").isNotNull().alias("known"), "updated_at")
+    rows = rows.withColumns({"newest": F.max(age).over(earlier), "from_table": F.max(F.when(F.col("stored"), age)).over(earlier)})
+    applies = F.col("newest").isNull() | (age > F.col("newest")) | (age.eqNullSafe(F.col("newest")) & ~F.col("newest").eqNullSafe(F.col("from_table")))
+    versions = rows.where(applies).withColumn("before", F.lag(F.struct(*fields)).over(in_order))
+    changed = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"before.{c}")), F.lit(c)) for c in fields]))
+    log = versions.where("not stored").withColumn("changed_fields", changed).where("size(changed_fields) > 0 or before is null")
+    return log.select(
+        "id", "received_at", F.when(F.col("before").isNull(), "insert").otherwise("update").alias("change"),
+        "changed_fields", F.col("before.updated_at").alias("previous_updated_at"), *fields,
+    )

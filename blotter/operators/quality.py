@@ -119,3 +119,19 @@ def repeat_block_days(current: DataFrame, min_count: int = 3) -> DataFrame:
         F.count(F.lit(1)).alias("incident_count"), F.array_sort(F.collect_set("id")).alias("ids")
     )
     return days.where(F.col("incident_count") >= min_count)
+
+
+def standard_types(incidents: DataFrame, codes: DataFrame) -> DataFrame:
+    """The code list's spelling of each primary type in ``incidents``: columns primary_type, standard_type.
+
+    Spellings that differ from the list's in case or white space only take that.  Others, such as
+    abbreviations, take the type to which most rows of the same form belong by their offense code
+    (the first in order if tied), or else stay in canonical form.
+    """
+    listed = codes.where("primary_type is not null").groupBy(canonical_text("primary_type").alias("form")).agg(F.min("primary_type").alias("listed"))
+    spelled = incidents.where("primary_type is not null").groupBy("primary_type", "iucr").agg(F.count(F.lit(1)).alias("n"))
+    spelled = spelled.withColumn("form", canonical_text("primary_type"))
+    by_code = spelled.join(F.broadcast(codes.select("iucr", F.col("primary_type").alias("coded"))), "iucr").groupBy("form", "coded").agg(F.sum("n").alias("n"))
+    usual = by_code.groupBy("form").agg(F.min(F.struct(-F.col("n"), "coded")).alias("best")).select("form", F.col("best.coded").alias("usual"))
+    forms = spelled.select("primary_type", "form").distinct().join(F.broadcast(listed), "form", "left").join(usual, "form", "left")
+    return forms.select("primary_type", F.coalesce("listed", "usual", "form").alias("standard_type"))

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.operators import aggregates as agg
-from blotter.operators import approx, places, quality, recurrence, timeseries
+from blotter.functions import parse_incident_time
+from blotter.models.odds import odds_factors
+from blotter.operators import approx, places, quality, recurrence, timeseries, trends
 from blotter.plans.common import current_incidents, raw_incidents
+from blotter.sources.feed import feed_records, normalize_feed
 from blotter.sources.reference import read_beats, read_community_areas, read_offense_codes
 
 
@@ -156,3 +159,29 @@ def near_repeat_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weekly_surge_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How unusual each week's incident count is for its district and primary type."""
     return recurrence.weekly_surges(current_incidents(spark, tables_dir, ["district", "primary_type"]))
+
+
+def time_to_arrest_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per primary type, the share of incidents that led to an arrest within so many days."""
+    columns = ["id", "occurred_at", "updated_at", "primary_type", "arrest"]
+    table = raw_incidents(spark, tables_dir).withColumns({"occurred_at": parse_incident_time("date"), "updated_at": parse_incident_time("updated_on")})
+    received, _ = normalize_feed(feed_records(spark, tables_dir))
+    stored = table.select(*columns, F.lit("table").alias("source"), F.lit(None).cast("timestamp_ntz").alias("received_at"))
+    return trends.time_to_arrest(stored.unionByName(received.select(*columns, F.lit("feed").alias("source"), "received_at")))
+
+
+def significant_hot_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Map cells that, with their neighbours, have significantly more incidents in a year than others."""
+    current = current_incidents(spark, tables_dir, ["year", "latitude", "longitude"])
+    return trends.significant_cells(current, places.city_box(read_beats(spark, tables_dir)))
+
+
+def district_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weeks in which a district's usual number of incidents changed for good."""
+    return trends.level_shifts(current_incidents(spark, tables_dir, ["district"]))
+
+
+def arrest_odds_factors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How offence, place, year and domestic setting change the odds of an arrest."""
+    factors = ["primary_type", "location_description", "domestic", "district", "year"]
+    return odds_factors(current_incidents(spark, tables_dir, ["arrest", *factors]), "arrest", factors)

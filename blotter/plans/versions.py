@@ -7,7 +7,8 @@ from pyspark.sql import types as T
 
 from blotter.functions import parse_incident_time
 from blotter.operators import places
-from blotter.operators.history import repair_fields, state_periods
+from blotter.operators.history import change_log, repair_fields, state_periods
+from blotter.operators.quality import standard_types
 from blotter.operators.versions import create_version_table, merge_into_table, read_version_table
 from blotter.plans.common import current_incidents, current_raw_incidents, raw_incidents
 from blotter.schema import INCIDENT_FIELDS
@@ -103,3 +104,22 @@ def repair_incidents(spark: SparkSession, tables_dir: str, path: str | None = No
     repair_fields(current, read_beats(spark, tables_dir), read_offense_codes(spark, tables_dir)).write.mode("errorifexists").parquet(path)
     columns = ["id", "district", "ward", "community_area", "primary_type", "description", "fbi_code", "year", "filled", "complete"]
     return spark.read.parquet(path).select(*columns)
+
+
+def incident_change_log(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write what each feed record changed in the incident table, with the new values; return the changes.
+
+    A copy of the table follows by applying the written rows in order of ``received_at``.
+    """
+    path = path or new_location(spark, "incident-changes")
+    changes, _ = normalize_feed(feed_records(spark, tables_dir))
+    change_log(current_incidents(spark, tables_dir), changes).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path).select("id", "received_at", "change", "changed_fields", "previous_updated_at")
+
+
+def standardize_primary_types(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write the current incidents with the code list's spelling of their type; return both spellings."""
+    path = path or new_location(spark, "incidents-standard-types")
+    types = standard_types(raw_incidents(spark, tables_dir), read_offense_codes(spark, tables_dir))
+    current_incidents(spark, tables_dir).join(types, "primary_type", "left").write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path).select("id", "primary_type", "standard_type")
