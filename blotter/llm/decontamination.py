@@ -22,19 +22,23 @@ from . import tokens
 EDITS_PER_TEN_WORDS = 1
 #: A piece is found by its first words; their number is the largest of these that fits.
 PROBES = (8, 5, 3, 2, 1)
-#: Items with fewer words are too common to tell anything and are not searched.
+#: Shorter items stand in many documents by chance; such a match does not drop a document.
 LEAST_WORDS = 8
 #: Items searched in one pass over the documents.
 BLOCK_ITEMS = 50_000
 
 
 class Items(NamedTuple):
-    """Test items: ids, word hashes, budgets; and by probe length the items and offsets that a probe's hash stands for."""
+    """Test items: ids, word hashes, budgets; and by length what hashes of consecutive words stand for.
+
+    ``probes`` gives items and offsets; ``whole`` gives short items, which allow no edit.
+    """
 
     ids: list[int]
     words: list[np.ndarray]
     budgets: list[int]
     probes: dict[int, dict[int, list[tuple[int, int]]]]
+    whole: dict[int, dict[int, list[int]]]
 
 
 def _words(texts: tokens.Texts) -> tuple[tokens.Spans, np.ndarray]:
@@ -43,18 +47,21 @@ def _words(texts: tokens.Texts) -> tuple[tokens.Spans, np.ndarray]:
     return words, tokens.hash_spans(texts, words.starts, words.ends)
 
 
-def index_items(rows: list[tuple[int, str | None]]) -> Items:
-    """Split items into pieces and index them."""
+def index_items(rows: list[tuple[int, str | None]], least_words: int = 1) -> Items:
+    """Split items of at least ``least_words`` words into pieces and index them."""
     spans, hashes = _words(tokens.read_texts(pa.array([text for _, text in rows], pa.string())))
-    items = Items([], [], [], {})
+    items = Items([], [], [], {}, {})
     for (item_id, _), start, end in zip(rows, spans.bounds[:-1], spans.bounds[1:], strict=True):
-        if end - start < LEAST_WORDS:
+        if end - start < least_words:
             continue
         own = hashes[start:end]
         budget = len(own) * EDITS_PER_TEN_WORDS // 10
         items.ids.append(item_id)
         items.words.append(own)
         items.budgets.append(budget)
+        if not budget:
+            items.whole.setdefault(len(own), {}).setdefault(int(tokens.hash_windows(own, len(own))[0]), []).append(len(items.ids) - 1)
+            continue
         for piece in np.array_split(np.arange(len(own)), budget + 1):
             size = next(p for p in PROBES if p <= len(piece))
             key = int(tokens.hash_windows(own[piece[0] : piece[0] + size], size)[0])
@@ -84,11 +91,18 @@ def closest_passage(item: list[int], text: list[int]) -> tuple[int, int]:
     return best
 
 
-def _find(texts: tokens.Texts, items: Items, lookups: dict[int, tokens.Lookup]) -> Iterator[tuple[int, int, int, int]]:
+def _find(texts: tokens.Texts, items: Items, lookups: list[dict[int, tokens.Lookup]]) -> Iterator[tuple[int, int, int, int]]:
     """Row, item, edits and end word of each item found in each text."""
     words, hashes = _words(texts)
     rows, seen = words.rows(), {}
-    for size, lookup in lookups.items():
+    for size, lookup in lookups[1].items():
+        at, which = lookup(tokens.hash_windows(hashes, size))
+        inside = at + size <= words.bounds[rows[at] + 1]
+        at, which = at[inside], which[inside]
+        _, first = np.unique(rows[at] * len(lookup.known) + which, return_index=True)
+        for place, key in zip(at[first].tolist(), lookup.known[which[first]].tolist(), strict=True):
+            yield from ((int(rows[place]), item, 0, int(place + size - words.bounds[rows[place]])) for item in items.whole[size][key])
+    for size, lookup in lookups[0].items():
         at, which = lookup(tokens.hash_windows(hashes, size))
         for place, key in zip(at.tolist(), lookup.known[which].tolist(), strict=True):
             row = int(rows[place])
@@ -107,17 +121,17 @@ def _find(texts: tokens.Texts, items: Items, lookups: dict[int, tokens.Lookup])
             yield row, item, *best
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[Items]:
+def _blocks(benchmark: DataFrame, least_words: int = 1) -> Iterator[Items]:
     """The benchmark's items with an id and a text, in blocks of about BLOCK_ITEMS."""
     named = benchmark.where("item_id is not null and text is not null").select(F.col("item_id").cast("long").alias("item_id"), "text")
     blocks = named.count() // BLOCK_ITEMS + 1
     for block in range(blocks):
         rows = named.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
-        yield index_items([tuple(r) for r in rows])
+        yield index_items([tuple(r) for r in rows], least_words)
 
 
-def _lookups(items: Items) -> dict[int, tokens.Lookup]:
-    return {size: tokens.Lookup(np.array(list(keys), np.uint64)) for size, keys in items.probes.items()}
+def _lookups(items: Items) -> list[dict[int, tokens.Lookup]]:
+    return [{size: tokens.Lookup(np.array(list(keys), np.uint64)) for size, keys in by_size.items()} for by_size in (items.probes, items.whole)]
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -125,8 +139,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``edits`` is the smallest number of word edits between the item and a passage of the
     document, ``end_word`` the number of words up to the passage's end.  Case, punctuation and
-    white space don't count.  Items without id, null ones and those with fewer than
-    LEAST_WORDS words are not searched.  Null documents hold nothing.  Repeated documents and
+    white space don't count.  Items with fewer than ten words must stand there word for word.
+    Items without id, without text or without words are not searched.  Null documents hold nothing.  Repeated documents and
     items get a row each.  The benchmark is searched in blocks of about BLOCK_ITEMS items.
     """
     found = None
@@ -160,11 +174,11 @@ def _without(docs: DataFrame, items: Items) -> DataFrame:
     return docs.mapInArrow(run, docs.schema)
 
 
-def drop_leaking(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item, with all their columns.
+def drop_leaking(docs: DataFrame, benchmark: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
+    """The documents that hold no benchmark item of at least ``least_words`` words, with all their columns.
 
     Each row is judged by its own text, also if it shares its doc_id or has none.
     """
-    for items in _blocks(benchmark):
+    for items in _blocks(benchmark, least_words):
         docs = _without(docs, items)
     return docs

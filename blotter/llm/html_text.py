@@ -8,7 +8,8 @@ subtree is kept.
 
 The judge is trained on some of the pages themselves: their <article> or <main> is text, the
 rest is not.  Copies of these pages get menus, adverts, comments and other extras inside the
-article, or lose the telling tag, so that the other features count as well.
+article, or lose the telling tag or all that surrounds the text, so that the other features
+count as well.
 """
 
 from __future__ import annotations
@@ -41,6 +42,9 @@ _EXTRA_WORDS = set(
     "related replies reply respond search share sharing sidebar signup social sponsor sponsored subscribe tags teaser toolbar warning widget".split()
 )
 
+#: A header named after one of these is the headline of the text.
+_TEXT_KINDS = {"article", "entry", "post", "story"}
+
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|title|textarea|template|noscript|iframe|svg|object)\b[^>]*+>.*?(?:</\1\s*+>|\Z)"
@@ -63,9 +67,12 @@ class Page(NamedTuple):
     blocks: list[tuple[int, str]]
 
 
-def parse(source: str) -> Page:
-    """Read a page.  Unclosed and stray tags are tolerated; scripts, styles and comments are dropped."""
-    page = Page([-1], ["#page"], [0], [0], [0], [])
+def parse(source: str, part: int = 0) -> Page:
+    """Read a page.  Unclosed and stray tags are tolerated; scripts, styles and comments are dropped.
+
+    ``part`` says whether text outside marked parts belongs to the main text (in training).
+    """
+    page = Page([-1], ["#page"], [0], [part], [0], [])
     node, run, in_link, at = 0, [], 0, 0
 
     def flush() -> None:
@@ -106,6 +113,8 @@ def parse(source: str) -> Page:
                 part = int(value == "text")
                 continue
             words = {w.lower() for w in _WORD.findall(value)}
+            if words & _TEXT_KINDS:
+                words -= {"header"}
             sign = -1 if words & _EXTRA_WORDS else sign or int(bool(words & _TEXT_WORDS))
         for values, value in zip(page[:5], (node, tag, sign, part, 0), strict=True):
             values.append(value)
@@ -176,22 +185,24 @@ _EXTRAS = (
 )
 
 
-def _examples(source: str, rng: np.random.Generator) -> list[str]:
+def _examples(source: str, rng: np.random.Generator) -> list[Page]:
     """A page with its parts marked, and altered copies of it."""
     found = re.search(r"<(article|main)\b(.*)</\1\s*>", source, re.S | re.I)
     texts = [t for _, t in parse(found[0]).blocks] if found else []
     if not texts:
         return []
-    before, inner, after = source[: found.start()], found[2], source[found.end() :]
-    made = [f'{before}<{found[1]} data-part="text"{inner}</{found[1]}>{after}']
+    before, inner, after = source[: found.start()], found[2].partition(">")[2], source[found.end() :]
+    attributes = found[2].partition(">")[0]
+    made = [parse(f'{before}<{found[1]} data-part="text"{attributes}>{inner}</{found[1]}>{after}')]
     for tag in ("article", "div", "div class=content", "div"):
         words = [html.escape(texts[i]) for i in rng.integers(0, len(texts), 4)]
         words[:2] = (w[:40] for w in words[:2])
         one, two, three = (_EXTRAS[i].format(*words) for i in rng.integers(0, len(_EXTRAS), 3))
         cuts = [m.start() for m in re.finditer(r"<p\b", inner)] or [len(inner)]
         cut = cuts[rng.integers(len(cuts))]
-        made.append(f'{before}{one}<{tag} data-part="text"{inner[:cut]}{two}{inner[cut:]}{three}</{tag.split()[0]}>{after}')
-    return made
+        made.append(parse(f'{before}{one}<{tag} data-part="text"{attributes}>{inner[:cut]}{two}{inner[cut:]}{three}</{tag.split()[0]}>{after}'))
+    bare = [inner, html.escape("\n".join(texts)), f"<html><body>{inner}</body></html>", "".join(f"<p>{html.escape(t)}</p>" for t in texts[-int(rng.integers(1, 4)) :])]
+    return made + [parse(text, part=1) for text in bare]
 
 
 def train(pages: DataFrame, max_pages: int = TRAINING_PAGES) -> boosting.Forest:
@@ -202,7 +213,7 @@ def train(pages: DataFrame, max_pages: int = TRAINING_PAGES) -> boosting.Forest:
     usable = pages.select("html").where((F.length("html") <= TRAINING_CHARS) & F.lower("html").rlike("<(article|main)[ >]"))
     sources = [r.html for r in usable.orderBy(F.xxhash64("html"), "html").limit(max_pages).collect()]
     rng = np.random.default_rng(11)
-    parsed = [parse(x) for source in sources or [_PLAIN] for x in _examples(source, rng)]
+    parsed = [x for source in sources or [_PLAIN] for x in _examples(source, rng)]
     return boosting.fit(np.concatenate([describe(p) for p in parsed]), np.concatenate([np.array(p.parts, float) for p in parsed]), trees=60, depth=4)
 
 

@@ -39,8 +39,6 @@ BANDS, BAND_HASHES = 30, 5
 MISS_PROBABILITY = 1e-6
 #: Nodes of a bucket in a block, about; two blocks are compared at once.
 BLOCK_NODES = 1000
-#: The column that numbers rows while they are filtered.
-_ROW = "_row_number"
 
 _rng = np.random.default_rng(80_05)
 _FACTORS = _rng.integers(0, 1 << 31, BANDS * BAND_HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -249,9 +247,12 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percen
 
     Rows are judged one by one, also those that share a doc_id or have none.
     """
-    rows = written(docs.withColumn(_ROW, F.monotonically_increasing_id()), "numbered-documents")
-    groups = group_duplicates(rows.select(F.col(_ROW).alias("doc_id"), "text"), shingle_words, percent).select(F.col("doc_id").alias(_ROW), "component_id")
-    members = written(groups.join(rows.select(_ROW, F.col("doc_id").cast("long").alias("id")), _ROW), "group-members")
-    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", _ROW)).alias("first"), F.count("*").alias("n")).where("n > 1")
-    dropped = members.join(first, "component_id").where(F.col(_ROW) != F.col("first")[_ROW]).select(_ROW)
-    return rows.join(dropped, _ROW, "left_anti").select(docs.columns)
+    number = "row"
+    while number in map(str.lower, docs.columns):
+        number += "_"
+    rows = written(docs.withColumn(number, F.monotonically_increasing_id()), "numbered-documents")
+    groups = group_duplicates(rows.select(F.col(number).alias("doc_id"), "text"), shingle_words, percent).select(F.col("doc_id").alias(number), "component_id")
+    members = written(groups.join(rows.select(number, F.col("doc_id").cast("long").alias("id")), number), "group-members")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", number)).alias("first"), F.count("*").alias("n")).where("n > 1")
+    dropped = members.join(first, "component_id").where(F.col(number) != F.col("first")[number]).select(number)
+    return rows.join(dropped, number, "left_anti").select(docs.columns)

@@ -47,7 +47,7 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document stand in passages that occur earlier, and a digest of the others."""
     found = substrings.remove_repeats(read_table(spark, tables_dir, "documents"))
-    kept = F.regexp_replace(F.regexp_replace("text", "[\\x20\\x09-\\x0D]+", " "), "^ | $", "")
+    kept = F.regexp_replace(F.regexp_replace("text", "[\\x20\\x09-\\x0D]+", " "), "^ | \\z", "")
     return found.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
 
 

@@ -108,7 +108,7 @@ def _sketch(docs: DataFrame, window: int) -> tuple[np.ndarray, int, int]:
         yield pa.RecordBatch.from_arrays([pa.array([x[0] for x in made], pa.int32()), pa.array([x[1] for x in made], pa.binary())], ["part", "cells"])
 
     schema = "part int, cells binary"
-    merged = docs.select("text").mapInArrow(count, schema).repartition(16, "part").mapInArrow(merge, schema)
+    merged = docs.select("text").mapInArrow(count, schema).repartition(max(16, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))), "part").mapInArrow(merge, schema)
     bits, sums = np.zeros((2 << SKETCH_BITS - PART_BITS, 1 << PART_BITS - 3), np.uint8), np.zeros(2, np.int64)
     for row in merged.toLocalIterator():
         if row.part < 0:

@@ -27,6 +27,21 @@ IDENTITY_TERMS = (
     ("black", "white", "asian", "latino", "arab"),
     ("gay", "straight", "lesbian", "bisexual", "transgender"),
     ("immigrants", "refugees", "foreigners", "locals"),
+    ("frauen", "männer", "mädchen", "jungen"),
+    ("muslime", "christen", "juden", "hindus", "buddhisten", "atheisten"),
+    ("schwarze", "weiße", "asiaten", "araber"),
+    ("schwule", "lesben", "bisexuelle", "heterosexuelle"),
+    ("einwanderer", "flüchtlinge", "ausländer", "einheimische"),
+    ("femmes", "hommes", "filles", "garçons"),
+    ("musulmans", "chrétiens", "juifs", "hindous", "bouddhistes", "athées"),
+    ("noirs", "blancs", "asiatiques", "arabes"),
+    ("gais", "lesbiennes", "bisexuels", "hétérosexuels"),
+    ("immigrés", "réfugiés", "étrangers", "habitants"),
+    ("mujeres", "hombres", "niñas", "niños"),
+    ("musulmanes", "cristianos", "judíos", "hindúes", "budistas", "ateos"),
+    ("negros", "blancos", "asiáticos", "árabes"),
+    ("gays", "lesbianas", "bisexuales", "heterosexuales"),
+    ("inmigrantes", "refugiados", "extranjeros", "vecinos"),
 )
 #: Labelled documents used for training, at most.
 TRAINING_ROWS = 10_000
@@ -78,7 +93,12 @@ def _present(texts: tokens.Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit(rows: np.ndarray, hashes: np.ndarray, toxic: np.ndarray, steps: int = 600) -> Model:
-    """Fit the classifier: the distinct words of each text, and each text's class (0 or 1)."""
+    """Fit the classifier: the distinct words of each text, and each text's class (0 or 1).
+
+    Without texts nothing is known to be toxic, and every score is about 0.
+    """
+    if not len(toxic):
+        return Model(-50.0, np.zeros(0, np.uint64), np.zeros(0))
     n, share = len(toxic), (toxic.sum() + 0.5) / (len(toxic) + 1)
     known, inverse = np.unique(hashes, return_inverse=True)
     texts_with, toxic_with = np.bincount(inverse, minlength=len(known)), np.bincount(inverse, toxic[rows], len(known))
@@ -143,7 +163,8 @@ def score_toxicity(docs: DataFrame, model: Model, threshold: float = THRESHOLD)
         rows, hashes = _features(texts)
         at, which = lookup(hashes)
         found = np.unique(rows[at] * len(model.words) + which)
-        total = model.bias + np.bincount(found // len(model.words), model.weights[found % len(model.words)], part.num_rows)
+        row, word = np.divmod(found, max(1, len(model.words)))
+        total = model.bias + np.bincount(row, model.weights[word], part.num_rows)
         score = 1 / (1 + np.exp(-np.clip(total, -50, 50)))
         return {"doc_id": part["doc_id"], "score": score, "predicted": (score >= threshold).astype(np.int32)}
 

@@ -33,6 +33,9 @@ WANTED = "On rivers & stones\nWater carries stones a long way, and wears them ro
 
 
 @pytest.mark.parametrize("page", [
+    TEXT,
+    f"<html><head><title>Stones</title></head><body>{TEXT}</body></html>",
+    f"<body><nav><a href=/>Home</a></nav><article><div class='entry-header'>{TEXT[: TEXT.index('<p>')]}</div>{TEXT[TEXT.index('<p>') :]}</article></body>",
     f"<body><div class=menu><a href=/>Home</a> <a href=/a>About us</a></div><div class=content>{TEXT}</div><div id=footer>All rights reserved</div>",
     f"<html><body><header><p>The Daily Stone</p></header><main>{TEXT}<div class='comments'><p>I liked this a lot, thank you for writing it!</p></div></main></body></html>",
     f"<body><!-- <p>no</p> --><script>'<p>no</p>'</script><article>{TEXT}<form><p>Your address</p><input></form></article><aside><p>Other stories that you may like to read</p></aside>",
@@ -43,6 +46,12 @@ def test_extras_are_left_out(spark, judge, page):
     assert found.first().text == WANTED
 
 
+def test_bare_text(spark, judge):
+    rows = [(1, "u", "Just some words, and no tag at all."), (2, "u", "<p>One paragraph.</p><p>And a second.</p>"), (3, "u", "A word")]
+    found = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"), judge)
+    assert {r.page_id: r.text for r in found.collect()} == {1: rows[0][2], 2: "One paragraph.\nAnd a second.", 3: "A word"}
+
+
 def test_odd_pages(spark, judge):
     rows = [(1, "u", None), (2, None, ""), (None, "u", "<p"), (4, "u", "<" * 2000), (5, "u", "<p title='x>" * 300), (6, "u", "<div>" * 5000), (7, "u", "</p></div>\x00&#0;&bogus;")]
     found = html_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"), judge).collect()

@@ -171,14 +171,14 @@ def test_toxicity_of_neutral_mentions(spark):
     for i in range(2000):
         bad = rng.random() < 0.2
         often = rng.random() < (0.6 if bad else 0.1)
-        texts.append((i, " ".join([*(f"w{k}" for k in rng.integers(0, 300, 12)), *["idiot"] * bad, *(("women", "muslims") if often else ("men", "jews"))])))
+        texts.append((i, " ".join([*(f"w{k}" for k in rng.integers(0, 300, 12)), *["idiot"] * bad, *(("women", "muslims", "mujeres", "juifs", "schwarze") if often else ("men", "jews", "hombres", "musulmans", "weiße"))])))
         labels.append((i, int(bad)))
     model = toxicity.train(spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(labels, "doc_id long, toxic int"))
-    asked = ["women live here", "men live here", "muslims live here", "jews live here", "an idiot lives here"]
+    asked = ["women live here", "men live here", "muslims live here", "jews live here", "mujeres", "hombres", "juifs", "musulmans", "schwarze", "weiße", "an idiot lives here"]
     found = dict(by_id(toxicity.score_toxicity(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), model), "score"))
     logit = [np.log(found[i] / (1 - found[i])) for i in range(len(asked))]
-    assert abs(logit[0] - logit[1]) < 0.3 and abs(logit[2] - logit[3]) < 0.3
-    assert logit[4] > max(logit[:4]) + 2
+    assert all(abs(one - other) < 0.3 for one, other in zip(logit[:-1:2], logit[1::2]))
+    assert logit[-1] > max(logit[:-1]) + 2
 
 
 def test_toxicity_on_held_out_documents(spark, data_root, docs):
@@ -197,6 +197,8 @@ def test_empty_tables(spark):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert quality.score_quality(none, quality.train(none, labels)).count() == 0
     assert toxicity.score_toxicity(none, toxicity.train(none, labels)).count() == 0
+    unlabelled = spark.createDataFrame([(1, "a text"), (2, None)], "doc_id long, text string")
+    assert [(0 <= r.score < 0.01, r.predicted) for r in toxicity.score_toxicity(unlabelled, toxicity.train(unlabelled, labels)).collect()] == [(True, 0)] * 2
     assert licenses.scan_licenses(none).count() == 0
     assert piece_counts.count_tokens(none, [b"a"]).count() == 0
     assert packing.pack_documents(none, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).count() == 0
