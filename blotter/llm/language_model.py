@@ -1,16 +1,21 @@
-"""Language-model scores: a hierarchical Pitman-Yor model of words and their letters.
-
-Each document is a restaurant for its words; all documents share the corpus's restaurant as
-their parent.  Half of the corpus's new tables draw a word letter by letter: from restaurants
-for the last three letters, whose parents are those for the last two, the last one and none.
-The others draw any word form, as if there were one unseen form for each seen one.  Seatings
-are sampled by Gibbs sweeps, and predictive probabilities are averaged over them.  So frequent
-words are judged by their counts, new ones by their spelling, and a document's own words get
-likelier when they return.
-
-The letters' restaurants are few, whatever the corpus: their model has a fixed size and is
-sent to all tasks.  The words are not: each chunk of documents asks for the counts and
-tables of its own words, and answers come back to the chunk.
+"""Language-model scores: a hierarchical Pitman-Yor model of words, the words before them, and their letters.
+
+Each word is drawn in a restaurant that belongs to the word before it.  These restaurants share
+the corpus's restaurant as their parent, which draws new words letter by letter: from
+restaurants for the last three letters, whose parents are those for the last two, the last one
+and none.  A text has a restaurant of its own on top, where its words return.  So frequent
+phrases and words are judged by their counts, new words by their spelling, and the chances of
+all possible next words add up to 1.
+
+Seatings are sampled: in every sweep each restaurant's customers are seated anew, its tables
+become customers of the parent, and predictive probabilities use the averages.  All draws are
+made from hashes of the words, so results don't depend on how the corpus is cut.  While tables
+are drawn, the parent's chances come from the words' counts.
+
+There are ``PRECEDING`` restaurants for preceding words; frequent words mostly have their own,
+rare ones share.  These and the letters' restaurants are few, whatever the corpus, and are sent
+to all tasks.  The words are not: each chunk of documents asks for the counts and tables of its
+own words, and answers come back to the chunk.
 """
 
 from __future__ import annotations
@@ -28,13 +33,16 @@ from .tables import written
 
 #: Added to each count in the plain unigram score.
 SMOOTHING = 0.1
-#: Discounts and concentration of the restaurants, and Gibbs sweeps: in all, and those averaged.
-WORD_DISCOUNT, LETTER_DISCOUNT, CONCENTRATION = 0.6, 0.5, 1.0
+#: Discounts of the restaurants for preceding words, the corpus, a text, and letters; their concentration.
+PAIR_DISCOUNT, WORD_DISCOUNT, LETTER_DISCOUNT, CONCENTRATION = 0.8, 0.6, 0.5, 1.0
+#: Gibbs sweeps: in all, and those averaged.
 #: The concentration of a document's restaurant, where each word has one table.
 TEXT_CONCENTRATION = 300.0
 SWEEPS, AVERAGED = 8, 5
-#: Tokens in a chunk, and words compared in one group, about.
-CHUNK_TOKENS, GROUP_WORDS = 1_500_000, 2_000_000
+#: Restaurants for preceding words, and the power of its customers that such a one's tables come to, about.
+PRECEDING, TABLE_POWER = 4096, 0.8
+#: Tokens in a chunk, and pairs of words compared in one group, about.
+CHUNK_TOKENS, GROUP_PAIRS = 1_500_000, 4_000_000
 
 #: A context is 14 bits: 6 of the last letter's class, 5 of that before, 3 of that before.
 #: Each level's restaurant is the context without this many low bits.
@@ -113,8 +121,46 @@ def train_letters(counts: np.ndarray, seed: int = 7) -> np.ndarray:
     return average.astype(np.float32)
 
 
+def seat_by_hash(customers: np.ndarray, opening: np.ndarray, discount: float, keys: np.ndarray, sweep: int) -> np.ndarray:
+    """Like ``seat``, but each dish draws from its own key, whatever dishes are beside it."""
+    tables, seated = np.minimum(customers, 1), np.minimum(customers, 1)
+    left, step = np.flatnonzero(customers > 1), sweep << 16
+    while len(left):
+        n, t, step = seated[left], tables[left], step + 1
+        group = np.minimum(customers[left] - n, np.maximum(n // 16, 1))
+        chance = (tokens.mix(keys[left] + np.uint64(step * 0x9E3779B97F4A7C15 % (1 << 64))) >> np.uint64(11)) * 2.0**-53
+        tables[left] += np.floor(group * (opening[left] / (opening[left] + n - discount * t)) + chance).astype(np.int64)
+        seated[left] += group
+        left = left[seated[left] < customers[left]]
+    return tables
+
+
+def _by_rank(numbers: np.ndarray) -> bytes:
+    """32-bit numbers with their lowest bytes first, then the next ones: small numbers compress well so."""
+    return np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
+
+
+def _numbers(data: bytes) -> np.ndarray:
+    """What ``_by_rank`` packed."""
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
+
+
+def _pairs(words: np.ndarray, row_sizes: np.ndarray, row_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each word of the texts with the restaurant of the word before it: distinct pairs, and which one each is.
+
+    Before a text's first word comes the end of another text.
+    """
+    before = np.empty(len(row_words), np.int64)
+    before[1:] = row_words[:-1]
+    before[(np.cumsum(row_sizes) - row_sizes)] = np.searchsorted(words, END_HASH)
+    return np.unique(row_words * PRECEDING + (words[before] % np.uint64(PRECEDING)).astype(np.int64), return_inverse=True)
+
+
+_CHUNK = ("words", "letters", "lengths", "learned", "preceding", "sizes", "times", "row_sizes", "row_words")
+
+
 def _chunks(docs: DataFrame, learn: Column) -> DataFrame:
-    """Documents as numbers of the chunk's words, with those words and how often learning texts use them."""
+    """Documents as numbers of the chunk's words; with those words, the restaurants they occur in, and how often learning texts use them."""
 
     def made(parts: list[tuple], number: int) -> pa.RecordBatch:
         n_docs = sum(len(p[0]) for p in parts)
@@ -128,17 +174,17 @@ def _chunks(docs: DataFrame, learn: Column) -> DataFrame:
         words, first, which = np.unique(np.concatenate([p[4] for p in parts] + [np.full(n_docs, END_HASH)]), return_index=True, return_inverse=True)
         lengths = (ends - starts)[first]
         letters = data[np.arange(lengths.sum()) + np.repeat(starts[first] - (np.cumsum(lengths) - lengths), lengths)]
-        learned = np.bincount(which, learns[rows], len(words)).astype(np.int64)
         order = np.argsort(rows, kind="stable")  # each text's end comes after its words
-        known = learned > 0
-        cells, times = np.unique(spell(letters[np.repeat(known, lengths)], lengths[known]), return_counts=True)
-        binary = {
-            "words": words, "letters": letters, "lengths": lengths.astype(np.uint32), "learned": learned, "cells": cells.astype(np.uint32), "times": times.astype(np.uint32),
-            "row_sizes": np.bincount(rows, minlength=n_docs).astype(np.uint32), "row_words": which[order].astype(np.uint32),
-        }
+        row_sizes, row_words = np.bincount(rows, minlength=n_docs), which[order]
+        pairs, inverse = _pairs(words, row_sizes, row_words)
+        times = np.bincount(inverse, np.repeat(learns, row_sizes), len(pairs)).astype(np.int64)
+        binary = (
+            words.tobytes(), letters.tobytes(), _by_rank(lengths), _by_rank(np.bincount(which, learns[rows], len(words))), (pairs % PRECEDING).astype("<u2").tobytes(),
+            _by_rank(np.bincount(pairs // PRECEDING, minlength=len(words))), _by_rank(times), _by_rank(row_sizes), _by_rank(row_words),
+        )
         ids = pa.concat_arrays([p[0] for p in parts])
         lists = [pa.ListArray.from_arrays(pa.array([0, n_docs], pa.int32()), x) for x in (ids, pa.array(learns))]
-        return pa.RecordBatch.from_arrays([pa.array([number]), *lists, *(pa.array([x.tobytes()], pa.binary()) for x in binary.values())], ["chunk", "doc_ids", "learns", *binary])
+        return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([len(pairs)]), *lists, *(pa.array([x], pa.binary()) for x in binary)], ["chunk", "n_pairs", "doc_ids", "learns", *_CHUNK])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, parts, held = TaskContext.get().partitionId() << 32, [], 0
@@ -154,70 +200,140 @@ def _chunks(docs: DataFrame, learn: Column) -> DataFrame:
         if parts:
             yield made(parts, number)
 
-    names = ("words", "letters", "lengths", "learned", "cells", "times", "row_sizes", "row_words")
-    schema = "chunk long, doc_ids array<long>, learns array<boolean>, " + ", ".join(f"{n} binary" for n in names)
+    schema = "chunk long, n_pairs long, doc_ids array<long>, learns array<boolean>, " + ", ".join(f"{n} binary" for n in _CHUNK)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(learn, F.lit(False)).alias("learn"), "text").mapInArrow(run, schema)
 
 
-def _letter_counts(chunks: DataFrame) -> np.ndarray:
-    """How often each symbol follows each context, in the words that the chunks learn from (once a chunk)."""
+def _cut(words: np.ndarray, n_groups: int) -> list[tuple[int, int, int]]:
+    """Cut sorted hashes into ranges: group, start and end of each that has any."""
+    edges = [*np.searchsorted(words, np.array([(g << 64) // n_groups for g in range(n_groups)], np.uint64)).tolist(), len(words)]
+    return [(g, a, b) for g, (a, b) in enumerate(zip(edges, edges[1:], strict=False)) if b > a]
+
+
+def _take(letters: np.ndarray, lengths: np.ndarray, some: np.ndarray) -> np.ndarray:
+    """The letters of some of the words that lie one after another."""
+    starts, own = (np.cumsum(lengths) - lengths)[some], lengths[some]
+    return letters[np.arange(own.sum()) + np.repeat(starts - (np.cumsum(own) - own), own)]
+
+
+def _letter_counts(chunks: DataFrame, n_groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """How often each symbol follows each context in the learned words, each word once; and the customers of each preceding word's restaurant."""
     size = CONTEXTS * SYMBOLS
 
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                words, letters = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["letters"], np.uint8)
+                lengths, learned = _numbers(row["lengths"]), _numbers(row["learned"])
+                known = np.flatnonzero(learned)
+                letters, lengths, words = _take(letters, lengths, known), lengths[known], words[known]
+                ends = np.append(0, np.cumsum(lengths))
+                made = [(g, words[a:b].tobytes(), letters[ends[a] : ends[b]].tobytes(), _by_rank(lengths[a:b]), _by_rank(learned[known][a:b])) for g, a, b in _cut(words, n_groups)]
+                if made:
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*made, strict=True)], ["part", "words", "letters", "lengths", "learned"])
+
+    def distinct(table: pa.Table) -> pa.Table:
+        words, letters = (np.frombuffer(b"".join(table[k].to_pylist()), t) for k, t in (("words", np.uint64), ("letters", np.uint8)))
+        lengths, learned = (np.concatenate([_numbers(x) for x in table[k].to_pylist()]) for k in ("lengths", "learned"))
+        first = np.unique(words, return_index=True)[1]
+        cells, times = np.unique(spell(_take(letters, lengths, first), lengths[first]), return_counts=True)
+        guests = np.bincount((words % np.uint64(PRECEDING)).astype(np.int64), learned, PRECEDING)
+        some = np.flatnonzero(guests)
+        return pa.table({"cells": [np.concatenate([cells, size + some]).astype(np.uint32).tobytes()], "times": [np.concatenate([times, guests[some]]).astype(np.int64).tobytes()]})
+
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(size, np.int64)
+        total = np.zeros(size + PRECEDING, np.int64)
         for batch in batches:
             for cells, times in zip(batch["cells"].to_pylist(), batch["times"].to_pylist(), strict=True):
-                total[np.frombuffer(cells, np.uint32)] += np.frombuffer(times, total.dtype if len(times) == 2 * len(cells) else np.uint32).astype(np.int64)
+                total[np.frombuffer(cells, np.uint32)] += np.frombuffer(times, np.int64)
         cells = np.flatnonzero(total).astype(np.uint32)
         parts = [cells[cells % MERGE_PARTS == part] for part in range(MERGE_PARTS)]
         made = [(part, own.tobytes(), total[own].tobytes()) for part, own in enumerate(parts) if len(own)]
         yield pa.RecordBatch.from_pylist([dict(zip(("part", "cells", "times"), row, strict=True)) for row in made], pa.schema([("part", pa.int32()), ("cells", pa.binary()), ("times", pa.binary())]))
 
     schema = "part int, cells binary, times binary"
-    merged = chunks.select("cells", "times").mapInArrow(combine, schema).repartition(MERGE_PARTS, "part").mapInArrow(combine, schema)
-    total = np.zeros(size, np.int64)
+    asked = chunks.select("words", "letters", "lengths", "learned").mapInArrow(ask, "part long, words binary, letters binary, lengths binary, learned binary")
+    counted = asked.groupBy("part").applyInArrow(distinct, "cells binary, times binary")
+    merged = counted.mapInArrow(combine, schema).repartition(MERGE_PARTS, "part").mapInArrow(combine, schema)
+    total = np.zeros(size + PRECEDING, np.int64)
     for row in merged.toLocalIterator():
         total[np.frombuffer(row.cells, np.uint32)] += np.frombuffer(row.times, np.int64)
-    return total
+    return total[:size], total[size:]
+
 
+def _word_seats(chunks: DataFrame, chances: np.ndarray, guests: np.ndarray, n_types: int, n_groups: int) -> DataFrame:
+    """For each chunk and group of words: the seats of these words and their pairs; and once a group its totals.
 
-def _word_seats(chunks: DataFrame, chances: np.ndarray, n_groups: int) -> DataFrame:
-    """For each chunk and group of words: their counts, tables and spelling probabilities; and once a group its totals."""
+    ``seated`` and ``paired`` are customers less the discount of their tables, in the corpus's
+    restaurant and in those of preceding words.
+    """
     logs = chunks.sparkSession.sparkContext.broadcast(np.log(chances).reshape(-1))
+    n_tokens = int(guests.sum())
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                words, learned, lengths = (np.frombuffer(row[k], t) for k, t in (("words", np.uint64), ("learned", np.int64), ("lengths", np.uint32)))
-                letters = logs.value[spell(np.frombuffer(row["letters"], np.uint8), lengths.astype(np.int64))].astype(np.float64)
-                ends = np.cumsum(lengths.astype(np.int64) + 1)
-                spelled = np.add.reduceat(letters, ends - lengths - 1).astype(np.float32)
-                edges = np.searchsorted(words, np.array([(g << 64) // n_groups for g in range(n_groups)], np.uint64)).tolist() + [len(words)]
-                made = [(row["chunk"], g, *(x[a:b].tobytes() for x in (words, learned, spelled))) for g, (a, b) in enumerate(zip(edges, edges[1:], strict=False)) if b > a]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*made, strict=True)], ["chunk", "part", "words", "learned", "spelled"])
+                words, preceding = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["preceding"], "<u2")
+                lengths, sizes, times = (_numbers(row[k]) for k in ("lengths", "sizes", "times"))
+                letters = logs.value[spell(np.frombuffer(row["letters"], np.uint8), lengths)].astype(np.float64)
+                spelled = np.add.reduceat(letters, np.cumsum(lengths + 1) - lengths - 1).astype(np.float32)
+                ends = np.append(0, np.cumsum(sizes))
+                made = [
+                    (row["chunk"], g, words[a:b].tobytes(), spelled[a:b].tobytes(), _by_rank(sizes[a:b]), preceding[ends[a] : ends[b]].tobytes(), _by_rank(times[ends[a] : ends[b]]))
+                    for g, a, b in _cut(words, n_groups)
+                ]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*made, strict=True)], ["chunk", "part", "words", "spelled", "sizes", "preceding", "times"])
 
     def answer(table: pa.Table) -> pa.Table:
-        words, learned, spelled = (np.frombuffer(b"".join(table[k].to_pylist()), t) for k, t in (("words", np.uint64), ("learned", np.int64), ("spelled", np.float32)))
+        words, spelled, preceding = (np.frombuffer(b"".join(table[k].to_pylist()), t) for k, t in (("words", np.uint64), ("spelled", np.float32), ("preceding", "<u2")))
+        sizes, times = (np.concatenate([_numbers(x) for x in table[k].to_pylist()]) for k in ("sizes", "times"))
         distinct, first, which = np.unique(words, return_index=True, return_inverse=True)
-        order = np.argsort(which, kind="stable")
-        counts = np.add.reduceat(learned[order], np.searchsorted(which[order], np.arange(len(distinct))))
-        rng = np.random.default_rng(int(distinct[0] >> np.uint64(1)))
-        chance, tables, mean = np.exp(spelled[first].astype(float)), np.minimum(counts, 1), np.zeros(len(distinct))
-        for sweep in range(SWEEPS):  # groups are alike, so this one's tables stand for a share of all
-            tables = seat(counts, (CONCENTRATION + WORD_DISCOUNT * tables.sum() * n_groups) * chance, WORD_DISCOUNT, rng)
-            mean += tables / AVERAGED * (sweep >= SWEEPS - AVERAGED)
-        sizes = np.array([len(x) // 8 for x in table["words"].to_pylist()])
-        ends = np.cumsum(sizes)
-        parts = [slice(a, b) for a, b in zip((ends - sizes).tolist(), ends.tolist(), strict=True)]
-        cut = lambda x: pa.array([x[part].tobytes() for part in parts], pa.binary())
-        once = lambda x: pa.array([x] + [type(x)(0)] * (len(parts) - 1))
+        pairs, own = np.unique(np.repeat(which, sizes) * PRECEDING + preceding, return_inverse=True)
+        customers = np.bincount(own, times, len(pairs)).astype(np.int64)
+        word, place = np.divmod(pairs, PRECEDING)
+        counts = np.bincount(word, customers, len(distinct))
+        drawn = np.exp(spelled[first].astype(float))
+        usual = (np.maximum(counts - WORD_DISCOUNT, 0) + (CONCENTRATION + WORD_DISCOUNT * n_types) * drawn) / (CONCENTRATION + n_tokens)
+        opening = (CONCENTRATION + PAIR_DISCOUNT * guests[place] ** TABLE_POWER) * usual[word]
+        keys = tokens.mix(distinct[word] + place.astype(np.uint64))
+        tables, upper, above = np.zeros(len(pairs)), np.zeros(len(distinct)), np.zeros(len(distinct))
+        for sweep in range(SWEEPS - AVERAGED, SWEEPS):
+            seats = seat_by_hash(customers, opening, PAIR_DISCOUNT, keys, sweep)
+            moved = np.bincount(word, seats, len(distinct)).astype(np.int64)
+            tables += seats / AVERAGED
+            upper += moved / AVERAGED
+            above += seat_by_hash(moved, (CONCENTRATION + WORD_DISCOUNT * n_types) * drawn, WORD_DISCOUNT, distinct, sweep) / AVERAGED
+        n_words, n_pairs = (np.array([len(x) // size for x in table[k].to_pylist()]) for k, size in (("words", 8), ("preceding", 2)))
+
+        def cut(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+            ends = np.cumsum(lengths)
+            return pa.array([values[a:b].tobytes() for a, b in zip((ends - lengths).tolist(), ends.tolist(), strict=True)], pa.binary())
+
+        once = lambda x, empty: pa.array([x] + [empty] * (len(n_words) - 1))
         return pa.table({
-            "chunk": table["chunk"], "part": table["part"], "counts": cut(counts[which]), "tables": cut(mean.astype(np.float32)[which]), "spelled": table["spelled"],
-            "all_tokens": once(int(counts.sum())), "all_words": once(int((counts > 0).sum())), "all_tables": once(float(mean.sum())),
+            "chunk": table["chunk"], "part": table["part"], "counts": cut(counts.astype(np.int64)[which], n_words), "spelled": table["spelled"],
+            "seated": cut((upper - WORD_DISCOUNT * above).astype(np.float32)[which], n_words), "paired": cut((customers - PAIR_DISCOUNT * tables).astype(np.float32)[own], n_pairs),
+            "customers": once(float(upper.sum()), 0.0), "tables": once(float(above.sum()), 0.0), "opened": once(np.bincount(place, tables, PRECEDING).tobytes(), b""),
         })
 
-    asked = chunks.select("chunk", "words", "learned", "letters", "lengths").mapInArrow(ask, "chunk long, part long, words binary, learned binary, spelled binary")
-    return asked.groupBy("part").applyInArrow(answer, "chunk long, part long, counts binary, tables binary, spelled binary, all_tokens long, all_words long, all_tables double")
+    asked = chunks.select("chunk", "words", "letters", "lengths", "sizes", "preceding", "times").mapInArrow(
+        ask, "chunk long, part long, words binary, spelled binary, sizes binary, preceding binary, times binary"
+    )
+    schema = "chunk long, part long, counts binary, spelled binary, seated binary, paired binary, customers double, tables double, opened binary"
+    return asked.groupBy("part").applyInArrow(answer, schema)
+
+
+def _opened(seats: DataFrame) -> np.ndarray:
+    """The tables in each preceding word's restaurant, added up over all groups of words."""
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(PRECEDING)
+        for batch in batches:
+            for x in batch["opened"].to_pylist():
+                total += np.frombuffer(x) if x else 0
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["opened"])
+
+    return np.frombuffer(seats.select("opened").mapInArrow(add, "opened binary").repartition(1).mapInArrow(add, "opened binary").first().opened)
 
 
 def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
@@ -230,20 +346,25 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     a row each and count as often as they occur; where ``learn`` is null, it is false.
     """
     chunks = written(_chunks(docs, learn), "chunks")
-    chances = train_letters(_letter_counts(chunks))
-    n_words = chunks.agg(F.sum(F.length("lengths") / 4)).first()[0] or 0
-    n_groups = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), int(n_words) // GROUP_WORDS)
-    seats = written(_word_seats(chunks, chances, n_groups), "word-seats")
-    n_tokens, n_types, n_tables = (x or 0 for x in seats.agg(F.sum("all_tokens"), F.sum("all_words"), F.sum("all_tables")).first())
+    n_pairs = chunks.agg(F.sum("n_pairs")).first()[0] or 0
+    n_groups = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_pairs // GROUP_PAIRS)
+    letters, guests = _letter_counts(chunks, n_groups)
+    n_tokens, n_types = int(guests.sum()), int(letters.reshape(-1, SYMBOLS)[:, END].sum())  # each word ends once
+    seats = written(_word_seats(chunks, train_letters(letters), guests, n_types, n_groups), "word-seats")
+    customers, tables = (x or 0.0 for x in seats.agg(F.sum("customers"), F.sum("tables")).first())
+    opened = _opened(seats)
 
     def score(texts: pa.Table, found: pa.Table) -> pa.Table:
         found = found.sort_by("part")
-        counts, tables, spelled = (np.frombuffer(b"".join(found[k].to_pylist()), t).astype(float) for k, t in (("counts", np.int64), ("tables", np.float32), ("spelled", np.float32)))
+        counts, spelled, seated, paired = (np.frombuffer(b"".join(found[k].to_pylist()), t).astype(float) for k, t in (("counts", np.int64), ("spelled", np.float32), ("seated", np.float32), ("paired", np.float32)))
         base = np.log10((counts + SMOOTHING) / (n_tokens + SMOOTHING * (n_types + 1)))
-        new = (CONCENTRATION + WORD_DISCOUNT * n_tables) * (np.exp(spelled) / 2 + 1 / (4 * max(n_types, 1)))
-        model = (counts - WORD_DISCOUNT * tables + new) / (CONCENTRATION + n_tokens)
+        new = (CONCENTRATION + WORD_DISCOUNT * tables) / (CONCENTRATION + customers)  # the share of spelled words
         row = texts.to_pylist()[0]
-        sizes, words = (np.frombuffer(row[k], np.uint32).astype(np.int64) for k in ("row_sizes", "row_words"))
+        sizes, words = (_numbers(row[k]) for k in ("row_sizes", "row_words"))
+        pairs, which = _pairs(np.frombuffer(row["words"], np.uint64), sizes, words)
+        word, place = np.divmod(pairs, PRECEDING)
+        passed = (CONCENTRATION + PAIR_DISCOUNT * opened[place]) / (CONCENTRATION + guests[place])
+        counted = (paired / (CONCENTRATION + guests[place]) + passed * seated[word] / (CONCENTRATION + customers))[which]
         n, rows, starts = len(sizes), np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes) - sizes
         keys = rows * len(counts) + words
         order = np.argsort(keys, kind="stable")
@@ -251,15 +372,17 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
         before = np.empty(len(words), np.int64)  # how often the text had the word before
         before[order] = np.arange(len(words)) - np.repeat(first, np.diff(np.append(first, len(words))))
         distinct = np.cumsum(before == 0) - (before == 0)
-        guests, tables = np.arange(len(words)) - starts[rows], distinct - distinct[starts][rows]
-        seated = np.where(before > 0, before - WORD_DISCOUNT, 0) + (TEXT_CONCENTRATION + WORD_DISCOUNT * tables) * model[words]
+        guest, served = np.arange(len(words)) - starts[rows], distinct - distinct[starts][rows]
+        free = TEXT_CONCENTRATION + WORD_DISCOUNT * served
+        with np.errstate(divide="ignore"):  # logarithms, as the spelling of a long word is too rare for a number
+            chance = np.logaddexp(np.log(np.where(before > 0, before - WORD_DISCOUNT, 0) + free * counted), np.log(free * passed[which] * new) + spelled[words])
         total = lambda x: np.bincount(rows, x, n)
         return pa.table({
             "doc_id": pa.array(row["doc_ids"], pa.int64()), "learned": row["learns"], "n_tokens": sizes,
             "n_known": total((counts > 0)[words]).astype(np.int64), "train_tokens": np.full(n, n_tokens), "base_score": total(base[words]),
-            "score": total(np.log10(seated / (TEXT_CONCENTRATION + guests))),
+            "score": total((chance - np.log(TEXT_CONCENTRATION + guest)) / np.log(10)),
         })
 
     schema = "doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    texts = chunks.select("chunk", "doc_ids", "learns", "row_sizes", "row_words")
-    return texts.groupBy("chunk").cogroup(seats.groupBy("chunk")).applyInArrow(score, schema)
+    texts = chunks.select("chunk", "doc_ids", "learns", "words", "row_sizes", "row_words")
+    return texts.groupBy("chunk").cogroup(seats.drop("opened").groupBy("chunk")).applyInArrow(score, schema)

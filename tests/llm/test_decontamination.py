@@ -50,7 +50,7 @@ def test_leaks(spark):
                 want[i, k] = edits
     assert len(want) > 100 and any(want.values())
     assert got == want
-    assert decontamination.drop_leaking(*frames).count() == len(docs) - len({i for i, _ in want})
+    assert decontamination.drop_leaking(*frames, least_words=1).count() == len(docs) - len({i for i, _ in want})
 
 
 def test_rows_with_items_are_dropped_whatever_their_id(spark):

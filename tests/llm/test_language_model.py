@@ -42,3 +42,47 @@ def test_held_out_texts_are_likelier_than_by_counts(spark, sf001):
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert language_model.score_texts(none, F.lit(True)).count() == 0
+
+
+def test_scores_do_not_depend_on_the_cut(docs, monkeypatch):
+    score = lambda: {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id") % 3 > 0).collect()}
+    whole = score()
+    monkeypatch.setattr(language_model, "CHUNK_TOKENS", 500)
+    monkeypatch.setattr(language_model, "GROUP_PAIRS", 300)
+    assert score() == pytest.approx(whole, rel=1e-6)
+
+
+def test_word_order_counts(spark):
+    # made-up sentences in which each word has a usual one after it
+    texts = [(i, "the old river runs to the wide sea " * 3) for i in range(200)]
+    asked = [(1000, "the old river runs to the wide sea"), (1001, "sea wide the to runs river old the")]
+    found = language_model.score_texts(spark.createDataFrame(texts + asked, "doc_id long, text string"), F.col("doc_id") < 1000)
+    scores = {r.doc_id: r.score for r in found.where("doc_id >= 1000").collect()}
+    assert scores[1000] > scores[1001] + 2
+
+
+def test_next_words_add_up_to_one(docs, monkeypatch):
+    """Seats add up to what the discounts leave, so with the parents' shares all next words have the chance 1."""
+    m = language_model
+    monkeypatch.setattr(m, "CHUNK_TOKENS", 3000)
+    chunks = m._chunks(docs, F.lit(True)).cache()
+    letters, guests = m._letter_counts(chunks, 3)
+    seats = m._word_seats(chunks, m.train_letters(letters), guests, 50, 3).cache()
+    opened, paired, seated = m._opened(seats), {}, {}
+    words = {r.chunk: (np.frombuffer(r.words, np.uint64), m._numbers(r.sizes), np.frombuffer(r.preceding, "<u2")) for r in chunks.collect()}
+    found = seats.orderBy("part").collect()
+    for chunk, (own, sizes, preceding) in words.items():
+        rows = [r for r in found if r.chunk == chunk]
+        seated |= dict(zip(own.tolist(), np.frombuffer(b"".join(r.seated for r in rows), np.float32).tolist()))
+        paired |= dict(zip(zip(np.repeat(own, sizes).tolist(), preceding.tolist()), np.frombuffer(b"".join(r.paired for r in rows), np.float32).tolist()))
+    customers, tables = (sum(r[k] for r in found) for k in ("customers", "tables"))
+    assert sum(seated.values()) == pytest.approx(customers - m.WORD_DISCOUNT * tables, rel=1e-4)
+    assert customers == pytest.approx(opened.sum())
+    by_restaurant = np.bincount([place for _, place in paired], list(paired.values()), m.PRECEDING)
+    assert by_restaurant == pytest.approx(guests - m.PAIR_DISCOUNT * opened, rel=1e-4, abs=1e-3)
+
+
+def test_unseen_long_words_have_a_finite_score(spark):
+    docs = spark.createDataFrame([(1, "a few words"), (2, "q" * 100_000)], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id") == 1).collect()}
+    assert -1e6 < scores[2] < -1000
