@@ -41,8 +41,10 @@ TEXT_CONCENTRATION = 300.0
 SWEEPS, AVERAGED = 8, 5
 #: Restaurants for preceding words, and the power of its customers that such a one's tables come to, about.
 PRECEDING, TABLE_POWER = 4096, 0.8
+#: Bytes of chunks that a writer holds in memory.
+ROW_GROUP_BYTES = 8 << 20
 #: Tokens in a chunk, and pairs of words compared in one group, about.
-CHUNK_TOKENS, GROUP_PAIRS = 1_500_000, 4_000_000
+CHUNK_TOKENS, GROUP_PAIRS = 1_000_000, 1_000_000
 
 #: A context is 14 bits: 6 of the last letter's class, 5 of that before, 3 of that before.
 #: Each level's restaurant is the context without this many low bits.
@@ -135,32 +137,64 @@ def seat_by_hash(customers: np.ndarray, opening: np.ndarray, discount: float, ke
     return tables
 
 
-def _by_rank(numbers: np.ndarray) -> bytes:
-    """32-bit numbers with their lowest bytes first, then the next ones: small numbers compress well so."""
-    return np.ascontiguousarray(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes()
+def _packed(numbers: np.ndarray, kind: str = "<u4") -> bytes:
+    """Compress numbers: their lowest bytes first, then the next ones, which are mostly 0."""
+    numbers = np.ascontiguousarray(numbers.astype(kind))
+    by_rank = np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T)
+    return len(numbers).to_bytes(8, "little") + pa.compress(by_rank.tobytes(), "zstd", asbytes=True)
 
 
-def _numbers(data: bytes) -> np.ndarray:
-    """What ``_by_rank`` packed."""
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel().astype(np.int64)
+def _unpacked(data: bytes, kind: str) -> np.ndarray:
+    """What ``_packed`` compressed."""
+    n, size = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    by_rank = np.frombuffer(pa.decompress(data[8:], n * size, "zstd"), np.uint8).reshape(size, n)
+    return np.ascontiguousarray(by_rank.T).view(kind).ravel()
 
 
-def _pairs(words: np.ndarray, row_sizes: np.ndarray, row_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _numbers(*data: bytes) -> np.ndarray:
+    """Counts or places that were packed, one after another."""
+    return np.concatenate([_unpacked(x, "<u4").astype(np.int64) for x in data])
+
+
+def _text(*data: bytes) -> np.ndarray:
+    """Letters that were packed, one after another."""
+    return np.concatenate([_unpacked(x, "u1") for x in data])
+
+
+def _hashes(letters: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The hashes of words that lie one after another."""
+    ends = np.cumsum(lengths)
+    return np.where(lengths > 0, tokens.hash_spans(tokens.Texts(letters, ends[-1:]), ends - lengths, ends), END_HASH)
+
+
+def _places(words: np.ndarray) -> np.ndarray:
+    """The restaurants for what follows these words."""
+    return (words % np.uint64(PRECEDING)).astype(np.int64)
+
+
+def _pairs(places: np.ndarray, row_sizes: np.ndarray, row_words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each word of the texts with the restaurant of the word before it: distinct pairs, and which one each is.
 
-    Before a text's first word comes the end of another text.
+    ``places`` has the restaurant of each known word.  Before a text's first word comes the end of another text.
     """
     before = np.empty(len(row_words), np.int64)
-    before[1:] = row_words[:-1]
-    before[(np.cumsum(row_sizes) - row_sizes)] = np.searchsorted(words, END_HASH)
-    return np.unique(row_words * PRECEDING + (words[before] % np.uint64(PRECEDING)).astype(np.int64), return_inverse=True)
+    before[1:] = places[row_words[:-1]]
+    before[np.cumsum(row_sizes) - row_sizes] = int(END_HASH) % PRECEDING
+    return np.unique(row_words * PRECEDING + before, return_inverse=True)
+
 
+def _each(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Large rows one by one, so that only one is held as Python objects."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
 
-_CHUNK = ("words", "letters", "lengths", "learned", "preceding", "sizes", "times", "row_sizes", "row_words")
+
+_CHUNK = ("places", "letters", "lengths", "learned", "row_sizes", "row_words")
 
 
 def _chunks(docs: DataFrame, learn: Column) -> DataFrame:
-    """Documents as numbers of the chunk's words; with those words, the restaurants they occur in, and how often learning texts use them."""
+    """Documents as numbers of the chunk's words; with those words, and how often learning texts use them."""
 
     def made(parts: list[tuple], number: int) -> pa.RecordBatch:
         n_docs = sum(len(p[0]) for p in parts)
@@ -176,15 +210,11 @@ def _chunks(docs: DataFrame, learn: Column) -> DataFrame:
         letters = data[np.arange(lengths.sum()) + np.repeat(starts[first] - (np.cumsum(lengths) - lengths), lengths)]
         order = np.argsort(rows, kind="stable")  # each text's end comes after its words
         row_sizes, row_words = np.bincount(rows, minlength=n_docs), which[order]
-        pairs, inverse = _pairs(words, row_sizes, row_words)
-        times = np.bincount(inverse, np.repeat(learns, row_sizes), len(pairs)).astype(np.int64)
-        binary = (
-            words.tobytes(), letters.tobytes(), _by_rank(lengths), _by_rank(np.bincount(which, learns[rows], len(words))), (pairs % PRECEDING).astype("<u2").tobytes(),
-            _by_rank(np.bincount(pairs // PRECEDING, minlength=len(words))), _by_rank(times), _by_rank(row_sizes), _by_rank(row_words),
-        )
+        learned = np.bincount(which, learns[rows], len(words))
+        binary = (_packed(_places(words)), _packed(letters, "u1"), *map(_packed, (lengths, learned, row_sizes, row_words)))
         ids = pa.concat_arrays([p[0] for p in parts])
         lists = [pa.ListArray.from_arrays(pa.array([0, n_docs], pa.int32()), x) for x in (ids, pa.array(learns))]
-        return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([len(pairs)]), *lists, *(pa.array([x], pa.binary()) for x in binary)], ["chunk", "n_pairs", "doc_ids", "learns", *_CHUNK])
+        return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([len(row_words)]), *lists, *(pa.array([x], pa.binary()) for x in binary)], ["chunk", "n_tokens", "doc_ids", "learns", *_CHUNK])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, parts, held = TaskContext.get().partitionId() << 32, [], 0
@@ -200,7 +230,7 @@ def _chunks(docs: DataFrame, learn: Column) -> DataFrame:
         if parts:
             yield made(parts, number)
 
-    schema = "chunk long, n_pairs long, doc_ids array<long>, learns array<boolean>, " + ", ".join(f"{n} binary" for n in _CHUNK)
+    schema = "chunk long, n_tokens long, doc_ids array<long>, learns array<boolean>, " + ", ".join(f"{n} binary" for n in _CHUNK)
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(learn, F.lit(False)).alias("learn"), "text").mapInArrow(run, schema)
 
 
@@ -221,23 +251,21 @@ def _letter_counts(chunks: DataFrame, n_groups: int) -> tuple[np.ndarray, np.nda
     size = CONTEXTS * SYMBOLS
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                words, letters = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["letters"], np.uint8)
-                lengths, learned = _numbers(row["lengths"]), _numbers(row["learned"])
-                known = np.flatnonzero(learned)
-                letters, lengths, words = _take(letters, lengths, known), lengths[known], words[known]
+        for row in _each(batches):
+            letters, lengths, learned = _text(row["letters"]), _numbers(row["lengths"]), _numbers(row["learned"])
+            known = np.flatnonzero(learned)
+            if len(known):
+                letters, lengths, learned = _take(letters, lengths, known), lengths[known], learned[known]
                 ends = np.append(0, np.cumsum(lengths))
-                made = [(g, words[a:b].tobytes(), letters[ends[a] : ends[b]].tobytes(), _by_rank(lengths[a:b]), _by_rank(learned[known][a:b])) for g, a, b in _cut(words, n_groups)]
-                if made:
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*made, strict=True)], ["part", "words", "letters", "lengths", "learned"])
+                made = [(g, _packed(letters[ends[a] : ends[b]], "u1"), _packed(lengths[a:b]), _packed(learned[a:b])) for g, a, b in _cut(_hashes(letters, lengths), n_groups)]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*made, strict=True)], ["part", "letters", "lengths", "learned"])
 
     def distinct(table: pa.Table) -> pa.Table:
-        words, letters = (np.frombuffer(b"".join(table[k].to_pylist()), t) for k, t in (("words", np.uint64), ("letters", np.uint8)))
-        lengths, learned = (np.concatenate([_numbers(x) for x in table[k].to_pylist()]) for k in ("lengths", "learned"))
+        letters, lengths, learned = _text(*table["letters"].to_pylist()), *(_numbers(*table[k].to_pylist()) for k in ("lengths", "learned"))
+        words = _hashes(letters, lengths)
         first = np.unique(words, return_index=True)[1]
         cells, times = np.unique(spell(_take(letters, lengths, first), lengths[first]), return_counts=True)
-        guests = np.bincount((words % np.uint64(PRECEDING)).astype(np.int64), learned, PRECEDING)
+        guests = np.bincount(_places(words), learned, PRECEDING)
         some = np.flatnonzero(guests)
         return pa.table({"cells": [np.concatenate([cells, size + some]).astype(np.uint32).tobytes()], "times": [np.concatenate([times, guests[some]]).astype(np.int64).tobytes()]})
 
@@ -252,7 +280,7 @@ def _letter_counts(chunks: DataFrame, n_groups: int) -> tuple[np.ndarray, np.nda
         yield pa.RecordBatch.from_pylist([dict(zip(("part", "cells", "times"), row, strict=True)) for row in made], pa.schema([("part", pa.int32()), ("cells", pa.binary()), ("times", pa.binary())]))
 
     schema = "part int, cells binary, times binary"
-    asked = chunks.select("words", "letters", "lengths", "learned").mapInArrow(ask, "part long, words binary, letters binary, lengths binary, learned binary")
+    asked = chunks.select("letters", "lengths", "learned").mapInArrow(ask, "part long, letters binary, lengths binary, learned binary")
     counted = asked.groupBy("part").applyInArrow(distinct, "cells binary, times binary")
     merged = counted.mapInArrow(combine, schema).repartition(MERGE_PARTS, "part").mapInArrow(combine, schema)
     total = np.zeros(size + PRECEDING, np.int64)
@@ -271,28 +299,28 @@ def _word_seats(chunks: DataFrame, chances: np.ndarray, guests: np.ndarray, n_ty
     n_tokens = int(guests.sum())
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                words, preceding = np.frombuffer(row["words"], np.uint64), np.frombuffer(row["preceding"], "<u2")
-                lengths, sizes, times = (_numbers(row[k]) for k in ("lengths", "sizes", "times"))
-                letters = logs.value[spell(np.frombuffer(row["letters"], np.uint8), lengths)].astype(np.float64)
-                spelled = np.add.reduceat(letters, np.cumsum(lengths + 1) - lengths - 1).astype(np.float32)
-                ends = np.append(0, np.cumsum(sizes))
-                made = [
-                    (row["chunk"], g, words[a:b].tobytes(), spelled[a:b].tobytes(), _by_rank(sizes[a:b]), preceding[ends[a] : ends[b]].tobytes(), _by_rank(times[ends[a] : ends[b]]))
-                    for g, a, b in _cut(words, n_groups)
-                ]
-                yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*made, strict=True)], ["chunk", "part", "words", "spelled", "sizes", "preceding", "times"])
+        for row in _each(batches):
+            letters, (lengths, places, row_sizes, row_words) = _text(row["letters"]), (_numbers(row[k]) for k in ("lengths", "places", "row_sizes", "row_words"))
+            pairs, which = _pairs(places, row_sizes, row_words)
+            times = np.bincount(which, np.repeat(np.array(row["learns"], bool), row_sizes), len(pairs))
+            ends, pair_ends = np.append(0, np.cumsum(lengths)), np.searchsorted(pairs, np.arange(len(lengths) + 1) * PRECEDING)
+            preceding, sizes = pairs % PRECEDING, np.diff(pair_ends)
+            made = [
+                (row["chunk"], g, _packed(letters[ends[a] : ends[b]], "u1"), *map(_packed, (lengths[a:b], sizes[a:b], preceding[pair_ends[a] : pair_ends[b]], times[pair_ends[a] : pair_ends[b]])))
+                for g, a, b in _cut(_hashes(letters, lengths), n_groups)
+            ]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*made, strict=True)], ["chunk", "part", "letters", "lengths", "sizes", "preceding", "times"])
 
     def answer(table: pa.Table) -> pa.Table:
-        words, spelled, preceding = (np.frombuffer(b"".join(table[k].to_pylist()), t) for k, t in (("words", np.uint64), ("spelled", np.float32), ("preceding", "<u2")))
-        sizes, times = (np.concatenate([_numbers(x) for x in table[k].to_pylist()]) for k in ("sizes", "times"))
-        distinct, first, which = np.unique(words, return_index=True, return_inverse=True)
+        letters, (lengths, sizes, preceding, times) = _text(*table["letters"].to_pylist()), (_numbers(*table[k].to_pylist()) for k in ("lengths", "sizes", "preceding", "times"))
+        distinct, first, which = np.unique(_hashes(letters, lengths), return_index=True, return_inverse=True)
+        own_letters = logs.value[spell(_take(letters, lengths, first), lengths[first])].astype(np.float64)
+        spelled = np.add.reduceat(own_letters, np.cumsum(lengths[first] + 1) - lengths[first] - 1).astype(np.float32)
         pairs, own = np.unique(np.repeat(which, sizes) * PRECEDING + preceding, return_inverse=True)
         customers = np.bincount(own, times, len(pairs)).astype(np.int64)
         word, place = np.divmod(pairs, PRECEDING)
         counts = np.bincount(word, customers, len(distinct))
-        drawn = np.exp(spelled[first].astype(float))
+        drawn = np.exp(spelled.astype(float))
         usual = (np.maximum(counts - WORD_DISCOUNT, 0) + (CONCENTRATION + WORD_DISCOUNT * n_types) * drawn) / (CONCENTRATION + n_tokens)
         opening = (CONCENTRATION + PAIR_DISCOUNT * guests[place] ** TABLE_POWER) * usual[word]
         keys = tokens.mix(distinct[word] + place.astype(np.uint64))
@@ -303,21 +331,21 @@ def _word_seats(chunks: DataFrame, chances: np.ndarray, guests: np.ndarray, n_ty
             tables += seats / AVERAGED
             upper += moved / AVERAGED
             above += seat_by_hash(moved, (CONCENTRATION + WORD_DISCOUNT * n_types) * drawn, WORD_DISCOUNT, distinct, sweep) / AVERAGED
-        n_words, n_pairs = (np.array([len(x) // size for x in table[k].to_pylist()]) for k, size in (("words", 8), ("preceding", 2)))
+        n_words, n_pairs = (np.array([int.from_bytes(x[:8], "little") for x in table[k].to_pylist()]) for k in ("lengths", "preceding"))
 
         def cut(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
             ends = np.cumsum(lengths)
-            return pa.array([values[a:b].tobytes() for a, b in zip((ends - lengths).tolist(), ends.tolist(), strict=True)], pa.binary())
+            return pa.array([_packed(values[a:b], values.dtype.str) for a, b in zip((ends - lengths).tolist(), ends.tolist(), strict=True)], pa.binary())
 
         once = lambda x, empty: pa.array([x] + [empty] * (len(n_words) - 1))
         return pa.table({
-            "chunk": table["chunk"], "part": table["part"], "counts": cut(counts.astype(np.int64)[which], n_words), "spelled": table["spelled"],
+            "chunk": table["chunk"], "part": table["part"], "counts": cut(counts.astype(np.int64)[which], n_words), "spelled": cut(spelled[which], n_words),
             "seated": cut((upper - WORD_DISCOUNT * above).astype(np.float32)[which], n_words), "paired": cut((customers - PAIR_DISCOUNT * tables).astype(np.float32)[own], n_pairs),
             "customers": once(float(upper.sum()), 0.0), "tables": once(float(above.sum()), 0.0), "opened": once(np.bincount(place, tables, PRECEDING).tobytes(), b""),
         })
 
-    asked = chunks.select("chunk", "words", "letters", "lengths", "sizes", "preceding", "times").mapInArrow(
-        ask, "chunk long, part long, words binary, spelled binary, sizes binary, preceding binary, times binary"
+    asked = chunks.select("chunk", "learns", *(k for k in _CHUNK if k != "learned")).mapInArrow(
+        ask, "chunk long, part long, letters binary, lengths binary, sizes binary, preceding binary, times binary"
     )
     schema = "chunk long, part long, counts binary, spelled binary, seated binary, paired binary, customers double, tables double, opened binary"
     return asked.groupBy("part").applyInArrow(answer, schema)
@@ -345,9 +373,9 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
     score (the model's log10 probability).  Null texts are empty: one end.  Repeated rows get
     a row each and count as often as they occur; where ``learn`` is null, it is false.
     """
-    chunks = written(_chunks(docs, learn), "chunks")
-    n_pairs = chunks.agg(F.sum("n_pairs")).first()[0] or 0
-    n_groups = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_pairs // GROUP_PAIRS)
+    chunks = written(_chunks(docs, learn), "chunks", **{"parquet.block.size": ROW_GROUP_BYTES})
+    n_tokens = chunks.agg(F.sum("n_tokens")).first()[0] or 0
+    n_groups = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), n_tokens // GROUP_PAIRS)
     letters, guests = _letter_counts(chunks, n_groups)
     n_tokens, n_types = int(guests.sum()), int(letters.reshape(-1, SYMBOLS)[:, END].sum())  # each word ends once
     seats = written(_word_seats(chunks, train_letters(letters), guests, n_types, n_groups), "word-seats")
@@ -356,12 +384,12 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
 
     def score(texts: pa.Table, found: pa.Table) -> pa.Table:
         found = found.sort_by("part")
-        counts, spelled, seated, paired = (np.frombuffer(b"".join(found[k].to_pylist()), t).astype(float) for k, t in (("counts", np.int64), ("spelled", np.float32), ("seated", np.float32), ("paired", np.float32)))
+        counts, spelled, seated, paired = (np.concatenate([_unpacked(x, t) for x in found[k].to_pylist()]).astype(float) for k, t in (("counts", "<i8"), ("spelled", "<f4"), ("seated", "<f4"), ("paired", "<f4")))
         base = np.log10((counts + SMOOTHING) / (n_tokens + SMOOTHING * (n_types + 1)))
         new = (CONCENTRATION + WORD_DISCOUNT * tables) / (CONCENTRATION + customers)  # the share of spelled words
         row = texts.to_pylist()[0]
         sizes, words = (_numbers(row[k]) for k in ("row_sizes", "row_words"))
-        pairs, which = _pairs(np.frombuffer(row["words"], np.uint64), sizes, words)
+        pairs, which = _pairs(_numbers(row["places"]), sizes, words)
         word, place = np.divmod(pairs, PRECEDING)
         passed = (CONCENTRATION + PAIR_DISCOUNT * opened[place]) / (CONCENTRATION + guests[place])
         counted = (paired / (CONCENTRATION + guests[place]) + passed * seated[word] / (CONCENTRATION + customers))[which]
@@ -384,5 +412,5 @@ def score_texts(docs: DataFrame, learn: Column) -> DataFrame:
         })
 
     schema = "doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    texts = chunks.select("chunk", "doc_ids", "learns", "words", "row_sizes", "row_words")
+    texts = chunks.select("chunk", "doc_ids", "learns", "places", "row_sizes", "row_words")
     return texts.groupBy("chunk").cogroup(seats.drop("opened").groupBy("chunk")).applyInArrow(score, schema)

@@ -69,12 +69,15 @@ def test_next_words_add_up_to_one(docs, monkeypatch):
     letters, guests = m._letter_counts(chunks, 3)
     seats = m._word_seats(chunks, m.train_letters(letters), guests, 50, 3).cache()
     opened, paired, seated = m._opened(seats), {}, {}
-    words = {r.chunk: (np.frombuffer(r.words, np.uint64), m._numbers(r.sizes), np.frombuffer(r.preceding, "<u2")) for r in chunks.collect()}
+    words = {}
+    for r in chunks.collect():
+        pairs, _ = m._pairs(*(m._numbers(r[k]) for k in ("places", "row_sizes", "row_words")))
+        words[r.chunk] = m._hashes(m._text(r.letters), m._numbers(r.lengths)), *np.divmod(pairs, m.PRECEDING)
     found = seats.orderBy("part").collect()
-    for chunk, (own, sizes, preceding) in words.items():
+    for chunk, (own, which, preceding) in words.items():
         rows = [r for r in found if r.chunk == chunk]
-        seated |= dict(zip(own.tolist(), np.frombuffer(b"".join(r.seated for r in rows), np.float32).tolist()))
-        paired |= dict(zip(zip(np.repeat(own, sizes).tolist(), preceding.tolist()), np.frombuffer(b"".join(r.paired for r in rows), np.float32).tolist()))
+        seated |= dict(zip(own.tolist(), np.concatenate([m._unpacked(r.seated, "<f4") for r in rows]).tolist()))
+        paired |= dict(zip(zip(own[which].tolist(), preceding.tolist()), np.concatenate([m._unpacked(r.paired, "<f4") for r in rows]).tolist()))
     customers, tables = (sum(r[k] for r in found) for k in ("customers", "tables"))
     assert sum(seated.values()) == pytest.approx(customers - m.WORD_DISCOUNT * tables, rel=1e-4)
     assert customers == pytest.approx(opened.sum())
