@@ -206,12 +206,15 @@ def _examples(source: str, rng: np.random.Generator) -> list[Page]:
 
 
 def train(pages: DataFrame, max_pages: int = TRAINING_PAGES) -> boosting.Forest:
-    """Fit the judge to at most ``max_pages`` pages that have an <article> or <main>.
+    """Fit the judge to at most ``max_pages`` different pages that have an <article> or <main>.
 
-    Takes those with the lowest hash of their address and text, of up to TRAINING_CHARS characters.
+    Takes those with the lowest hash of their text, of up to TRAINING_CHARS characters.  Only
+    hashes are compared across tasks; then the chosen pages are fetched.
     """
-    usable = pages.select("html").where((F.length("html") <= TRAINING_CHARS) & F.lower("html").rlike("<(article|main)[ >]"))
-    sources = [r.html for r in usable.orderBy(F.xxhash64("html"), "html").limit(max_pages).collect()]
+    usable = pages.where((F.length("html") <= TRAINING_CHARS) & F.lower("html").rlike("<(article|main)[ >]")).select("html", F.xxhash64("html").alias("hash"))
+    chosen = [r.hash for r in usable.select("hash").distinct().orderBy("hash").limit(max_pages).collect()]
+    found = usable.where(F.col("hash").isin(chosen)).groupBy("hash").agg(F.min("html").alias("html")).orderBy("hash").collect() if chosen else []
+    sources = [r.html for r in found]
     rng = np.random.default_rng(11)
     parsed = [x for source in sources or [_PLAIN] for x in _examples(source, rng)]
     return boosting.fit(np.concatenate([describe(p) for p in parsed]), np.concatenate([np.array(p.parts, float) for p in parsed]), trees=60, depth=4)
