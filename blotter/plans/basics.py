@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as _dt
 from collections.abc import Sequence
 from typing import Any
 
@@ -100,9 +99,3 @@ def extract_year(spark: SparkSession, tables_dir: str) -> DataFrame:
 def arrest_label(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A 0/1 ``label`` from the arrest flag, keeping the flag."""
     return raw_incidents(spark, tables_dir).select("id", "arrest", flag_int("arrest").alias("label"))
-
-
-def incidents_years_ago(spark: SparkSession, tables_dir: str, years_back: int = 5,
-                        as_of: _dt.date | str | None = "2019-06-30") -> DataFrame:
-    """Loaded incidents whose stored year is ``years_back`` before the year of ``as_of``."""
-    return flt.incidents_years_ago(loaded_incidents(spark, tables_dir), years_back, as_of)
