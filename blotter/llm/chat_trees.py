@@ -71,6 +71,21 @@ def _tokenizer(definition: str):
     return tokenizer
 
 
+@functools.lru_cache(maxsize=2)
+def _pieces(definition: str) -> list[bytes]:
+    """The bytes of each token.
+
+    A byte-level vocabulary writes bytes as characters: printable ones of Latin-1 stand for
+    themselves, the others for characters from U+0100 on.
+    """
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in plain]
+    byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+    tokenizer = _tokenizer(definition)
+    named = (tokenizer.id_to_token(i) or "" for i in range(tokenizer.get_vocab_size()))
+    return [bytes(byte_of[c] for c in token) if all(c in byte_of for c in token) else token.encode() for token in named]
+
+
 def order_conversations(turns: DataFrame) -> DataFrame:
     """Put each conversation in a row, and those that begin alike beside each other.
 
@@ -125,8 +140,8 @@ def _batch(rows: list[tuple], types: list[pa.DataType], schema: str) -> pa.Recor
 def format_conversations(turns: DataFrame, tokenizer_file: str, learn_from: str = "assistant", sequence_tokens: int = SEQUENCE_TOKENS) -> DataFrame:
     """Format conversations as token sequences that hold shared first turns once.
 
-    ``turns`` has a row per turn: conv_id, turn, role, text.  The tokenizer must restore every
-    text exactly.  Returns a row per conversation with the tokens that it adds to its sequence:
+    ``turns`` has a row per turn: conv_id, turn, role, text.  The tokenizer must be a byte-level
+    one, which restores every text exactly.  Returns a row per conversation with the tokens that it adds to its sequence:
 
     * sequence_id, offset: where these tokens go; a sequence has no gaps;
     * position: the position id of the first of them; the others count up from there;
@@ -190,24 +205,20 @@ def read_conversations(formatted: DataFrame, tokenizer_file: str) -> DataFrame:
     types = [pa.int64(), pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())])), pa.list_(pa.string()), pa.int64()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(definition)
+        pieces = _pieces(definition)
         current, sequence = None, []
         for batch in batches:
             for start in range(0, batch.num_rows, TOGETHER):
-                names, whole, learned = [], [], []
+                rows = []
                 for row in batch.slice(start, TOGETHER).to_pylist():
                     if row["sequence_id"] != current:
                         current, sequence = row["sequence_id"], []
-                    sequence += row["tokens"]
-                    names.append(row["conv_id"])
-                    whole.append([t for s in row["sees"] for t in sequence[s["begin"] : s["end"]]] + row["tokens"])
-                    learned.append([sequence[s["begin"] : s["end"]] for s in row["learn"]])
-                texts = tokenizer.decode_batch(whole, skip_special_tokens=False)
-                spoken = iter(tokenizer.decode_batch([t for talk in learned for t in talk], skip_special_tokens=False))
-                rows = [
-                    (name, [{"role": _lines(unescape(role)), "text": unescape(said)} for role, said in _TURN.findall(text)], [unescape(next(spoken)) for _ in talk], len(text))
-                    for name, text, talk in zip(names, texts, learned, strict=True)
-                ]
+                    own = [pieces[i] for i in row["tokens"]]
+                    sequence += own
+                    between = lambda spans: (b"".join(sequence[s["begin"] : s["end"]]) for s in spans)
+                    text = b"".join([*between(row["sees"]), *own]).decode()
+                    turns = [{"role": _lines(unescape(role)), "text": unescape(said)} for role, said in _TURN.findall(text)]
+                    rows.append((row["conv_id"], turns, [unescape(x.decode()) for x in between(row["learn"])], len(text)))
                 yield _batch(rows, types, result)
 
     return formatted.select("conv_id", "sequence_id", "tokens", "sees", "learn").mapInArrow(run, result)
