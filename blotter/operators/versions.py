@@ -85,7 +85,7 @@ def merge_versions(target: DataFrame, changes: DataFrame) -> DataFrame:
     changes are cut into batches, and merging the same changes again changes
     nothing.
     """
-    return _latest_versions(_with_origin(target, "table").unionByName(_with_origin(changes.drop("source"), "feed")))
+    return latest_versions(_with_origin(target, "table").unionByName(_with_origin(changes.drop("source"), "feed")))
 
 
 def _with_origin(df: DataFrame, source: str) -> DataFrame:
@@ -97,7 +97,8 @@ def _with_origin(df: DataFrame, source: str) -> DataFrame:
     )
 
 
-def _latest_versions(rows: DataFrame) -> DataFrame:
+def latest_versions(rows: DataFrame) -> DataFrame:
+    """The row of each id that wins by the rules of ``merge_versions``, from rows of version tables."""
     order = [
         F.col("updated_at").isNotNull(),
         F.col("updated_at"),
@@ -126,7 +127,7 @@ def merge_into_table(path: str, changes: DataFrame) -> None:
 
 def read_version_table(spark: SparkSession, path: str) -> DataFrame:
     """The current version of every id in a version table (see ``merge_versions`` for which one wins)."""
-    return _latest_versions(spark.read.parquet(path)).select(*TYPED_COLUMNS, "source")
+    return latest_versions(spark.read.parquet(path)).select(*TYPED_COLUMNS, "source")
 
 
 def compact_version_table(spark: SparkSession, path: str, new_path: str) -> None:
@@ -134,7 +135,7 @@ def compact_version_table(spark: SparkSession, path: str, new_path: str) -> None
 
     Run it now and then, so that reading does not slow down with the number of past changes.
     """
-    create_version_table(_latest_versions(spark.read.parquet(path)), new_path)
+    create_version_table(latest_versions(spark.read.parquet(path)), new_path)
 
 
 def undisputed_values(records: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.functions import parse_incident_time
 from blotter.operators import places
+from blotter.operators.deliveries import DeliveredTable
 from blotter.operators.history import change_log, repair_fields, state_periods
 from blotter.operators.quality import standard_types
 from blotter.operators.versions import create_version_table, merge_into_table, read_version_table
@@ -85,6 +89,24 @@ def upsert_feed_into_incidents(spark: SparkSession, tables_dir: str, path: str |
     return read_version_table(spark, path)
 
 
+def maintain_incident_table(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Merge the feed into a written incident table, one run per year of arrival; return what each run did.
+
+    A job that was stopped goes on after its last finished run if it gets the same ``path``.
+    """
+    table = DeliveredTable(spark, path or new_location(spark, "incidents-maintained"))
+    if table.last_run() is None:
+        table.create(current_incidents(spark, tables_dir))
+    changes, _ = normalize_feed(feed_records(spark, tables_dir))
+    years = {row.year for row in changes.select(F.year("received_at").alias("year")).distinct().collect()}
+    finished = {row.delivery for row in table.runs().select("delivery").collect()}
+    for year in sorted(y for y in years if str(y) not in finished):
+        start, end = (F.lit(dt.datetime(y, 1, 1)).cast("timestamp_ntz") for y in (year, year + 1))
+        table.merge(changes.where((F.col("received_at") >= start) & (F.col("received_at") < end)), str(year))
+    runs = table.runs().where(F.col("delivery").isNotNull())
+    return runs.select(F.col("delivery").cast("int").alias("received_year"), "inserted", "updated", "incidents")
+
+
 def incident_history(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Write the periods of each incident's arrest flag and classification as a table, and return it.
 
