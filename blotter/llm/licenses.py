@@ -1,10 +1,11 @@
 """License scans: which licences a text names or quotes.
 
-Templates are short phrases and the opening words of licence notices.  A template's key
-phrase must be present, so its rarest word (highest IDF over the corpus) must be, too:
-only that word is looked up in a text.  Each place where it stands fixes where every
-other word of the template should be.  The key phrase is checked there, and the share of
-the template's words found at their places, weighted by IDF, is the match's score.
+Templates are short phrases and passages of licence notices, each with a key phrase that must
+be present.  The index holds the rarest words (highest IDF over the corpus) of each key
+phrase.  Every place where such a word stands says where its templates would start.  Where
+all rare words of a template say the same, the key phrase is checked word by word.  The
+match's score is the share of the template's words, weighted by IDF, that stand at their
+places or a few words off, so that notices with words changed, added or left out still match.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from . import tokens
 
 #: Phrases that name a licence outright, with their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-#: Openings of licence notices: label, words, and the key phrase that must be there.
+#: Passages of licence notices: label, words, and the key phrase that must be there.
 NOTICES = (
     ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files", "hereby granted free of charge"),
     ("apache", "you may not use this file except in compliance with the License. You may obtain a copy of the License at", "except in compliance with the license"),
@@ -31,7 +32,27 @@ NOTICES = (
     ("mpl", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "mozilla public license"),
     ("unlicense", "This is free and unencumbered software released into the public domain", "unencumbered software released into the public domain"),
     ("cc", "This work is licensed under a Creative Commons Attribution License", "creative commons attribution"),
+    ("mit", "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software", "shall be included in all copies or substantial portions of the software"),
+    ("apache", "Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on an AS IS BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied", "distributed under the license is distributed on an as is basis"),
+    ("gpl", "This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for more details", "see the gnu general public license for more details"),
+    ("lgpl", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation", "gnu lesser general public license"),
+    ("agpl", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation", "gnu affero general public license"),
+    ("bsd", "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer", "must retain the above copyright notice this list of conditions"),
+    ("bsd", "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission", "be used to endorse or promote products derived from this software"),
+    ("isc", "provided that the above copyright notice and this permission notice appear in all copies", "this permission notice appear in all copies"),
+    ("mpl", "If a copy of the MPL was not distributed with this file, You can obtain one at", "copy of the mpl was not distributed with this file"),
+    ("epl", "This program and the accompanying materials are made available under the terms of the Eclipse Public License", "eclipse public license"),
+    ("unlicense", "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary, for any purpose, commercial or non-commercial, and by any means", "either in source code form or as a compiled binary"),
+    ("zlib", "This software is provided as-is, without any express or implied warranty. In no event will the authors be held liable for any damages arising from the use of this software", "will the authors be held liable for any damages"),
+    ("boost", "Permission is hereby granted, free of charge, to any person or organization obtaining a copy of the software and accompanying documentation covered by this license", "accompanying documentation covered by this license"),
+    ("cc0", "has waived all copyright and related or neighboring rights to this work", "waived all copyright and related or neighboring rights"),
+    ("ofl", "This Font Software is licensed under the SIL Open Font License", "sil open font license"),
+    ("wtfpl", "Everyone is permitted to copy and distribute verbatim or modified copies of this license document, and changing it is allowed as long as the name is changed", "changing it is allowed as long as the name is changed"),
 )
+#: Words of a key phrase that the index holds.
+RARE_WORDS = 3
+#: How many words off its place a word of a notice still counts.
+DRIFT = 3
 #: The least score at which a notice gives its label.
 LEAST_SCORE = 0.6
 
@@ -76,6 +97,35 @@ def word_weights(docs: DataFrame) -> dict[str, float]:
     return {w: float(by_hash.get(int(h), 1.0)) for w, h in zip(vocabulary, hashes, strict=True)}
 
 
+def rare_places(template: Template, weights: dict[str, float]) -> list[int]:
+    """Where the rarest words of the key phrase stand in the template, each word once, rarest first."""
+    places = {template.words[i]: i for i in template.key}
+    return [places[w] for w in sorted(places, key=lambda w: (-weights[w], w))[:RARE_WORDS]]
+
+
+class Postings:
+    """Where each indexed word stands in a batch of texts."""
+
+    def __init__(self, lookup: tokens.Lookup, found: np.ndarray) -> None:
+        at, which = lookup(found)
+        order = np.argsort(which, kind="stable")
+        self.known, self.at = lookup.known, at[order]
+        self.bounds = np.searchsorted(which[order], np.arange(len(self.known) + 1))
+
+    def places(self, word: np.uint64) -> np.ndarray:
+        k = np.searchsorted(self.known, word)
+        return self.at[self.bounds[k] : self.bounds[k + 1]]
+
+    def starts(self, hashes: np.ndarray, rare: list[int]) -> np.ndarray:
+        """Where a template would start so that all its rare words are at their places."""
+        starts = self.places(hashes[rare[0]]) - rare[0]
+        for i in rare[1:]:
+            if not len(starts):
+                break
+            starts = np.intersect1d(starts, self.places(hashes[i]) - i, assume_unique=True)
+        return starts
+
+
 def scan_licenses(docs: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
     """One row per document: doc_id, n_words, n_base, first_word, last_word, base_labels, labels, score.
 
@@ -88,25 +138,35 @@ def scan_licenses(docs: DataFrame, weights: dict[str, float] | None = None) -> D
     weights = weights or word_weights(docs)
     index = []
     for template in _templates():
-        anchor = max(template.key, key=lambda i: weights[template.words[i]])
-        index.append((template, tokens.hash_words(template.words), np.array([weights[w] for w in template.words]), anchor))
-    lookup = tokens.Lookup(np.array([hashes[anchor] for _, hashes, _, anchor in index]))
+        index.append((template, tokens.hash_words(template.words), np.array([weights[w] for w in template.words]), rare_places(template, weights)))
+    lookup = tokens.Lookup(np.concatenate([hashes[rare] for _, hashes, _, rare in index]))
 
     def work(part, texts):
         words, found = _words(texts)
         n, rows = part.num_rows, words.rows()
-        at, which = lookup(found)
-        n_base, first, last, score = np.zeros(n, np.int64), np.full(n, np.iinfo(np.int64).max), np.full(n, -1), np.zeros(n)
-        labels: list[tuple[set, set]] = [(set(), set()) for _ in range(n)] if len(at) else []
-        for template, hashes, idf, anchor in index if len(at) else ():
-            places = at[lookup.known[which] == hashes[anchor]]
-            row = rows[places]
-            spots = places[:, None] + np.arange(len(hashes)) - anchor
+        postings = Postings(lookup, found)
+
+        def stand(hashes: np.ndarray, starts: np.ndarray, row: np.ndarray) -> np.ndarray:
+            """Which of the words stand one after another from each start, within its row."""
+            spots = starts[:, None] + np.arange(len(hashes))
             inside = (spots >= words.bounds[row][:, None]) & (spots < words.bounds[row + 1][:, None])
-            equal = inside & (found[np.clip(spots, 0, len(found) - 1)] == hashes)
-            share = equal @ idf / idf.sum()
-            good = equal[:, template.key].all(axis=1) & (template.base | (share >= LEAST_SCORE))
-            row, start, share = row[good], (places[good] - anchor) - words.bounds[row[good]], share[good]
+            return inside & (found[np.clip(spots, 0, len(found) - 1)] == hashes)
+
+        n_base, first, last, score = np.zeros(n, np.int64), np.full(n, np.iinfo(np.int64).max), np.full(n, -1), np.zeros(n)
+        labels: list[tuple[set, set]] = [(set(), set()) for _ in range(n)] if len(postings.at) else []
+        for template, hashes, idf, rare in index:
+            starts = postings.starts(hashes, rare)
+            if not len(starts):
+                continue
+            row = rows[starts + rare[0]]
+            whole = stand(hashes[template.key], starts + template.key.start, row).all(axis=1)
+            starts, row = starts[whole], row[whole]
+            near = np.zeros((len(starts), len(hashes)), bool)
+            for shift in range(-DRIFT, DRIFT + 1):
+                near |= stand(hashes, starts + shift, row)
+            share = near @ idf / idf.sum()
+            good = (share >= LEAST_SCORE) | template.base
+            row, start, share = row[good], starts[good] - words.bounds[row[good]], share[good]
             np.maximum.at(score, row, np.minimum(share, 1))
             if template.base:
                 n_base += np.bincount(row, minlength=n)

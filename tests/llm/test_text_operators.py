@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import re
 from collections import Counter
 
@@ -87,6 +88,43 @@ def test_license_notices(spark):
     assert got[3].labels == "" and got[3].score == 0
 
 
+def plain_notices(words, weights):
+    """Labels and best score by trying every notice at every place."""
+    labels, best = set(), 0.0
+    for label, notice, phrase in licenses.NOTICES:
+        wanted, key = re.findall(r"[0-9a-z]+", notice.lower()), phrase.split()
+        lead = next(i for i in range(len(wanted)) if wanted[i : i + len(key)] == key)
+        for k in range(len(words)):
+            if words[k : k + len(key)] == key:
+                near = [w in words[max(0, k - lead + i - licenses.DRIFT) : max(0, k - lead + i + licenses.DRIFT + 1)] for i, w in enumerate(wanted)]
+                share = sum(weights[w] for w, there in zip(wanted, near, strict=True) if there) / sum(weights[w] for w in wanted)
+                if share >= licenses.LEAST_SCORE:
+                    labels.add(label)
+                    best = max(best, share)
+    return labels, best
+
+
+def test_altered_license_notices(spark):
+    rng = random.Random(5)
+    texts = []
+    for _ in range(300):  # made-up damage: words lost, changed and added, notices cut and put side by side
+        words = [w for notice in rng.sample(licenses.NOTICES, rng.randint(1, 3)) for w in re.findall(r"[0-9A-Za-z]+", notice[1])]
+        damage = rng.choice([0, 0.02, 0.1])
+        words = [x for w in words for x in rng.choices([[w], [], ["word"], [w, "More"]], [1 - damage, damage, damage, damage])[0]]
+        cut = rng.choice([0, 0, rng.randint(0, len(words))])
+        texts.append(", ".join(words[cut:]))
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    weights = licenses.word_weights(made)
+    got = {r.doc_id: r for r in licenses.scan_licenses(made, weights).collect()}
+    for i, text in enumerate(texts):
+        words = re.findall(r"[0-9a-z]+", text.lower())
+        labels, best = plain_notices(words, weights)
+        named = {label for phrase, label in licenses.PHRASES.items() if phrase in " ".join(words)}
+        assert got[i].labels == ",".join(sorted(labels | named))
+        assert abs(got[i].score - (1 if named else best)) < 1e-9
+    assert {label for r in got.values() for label in r.labels.split(",")} >= {n[0] for n in licenses.NOTICES}
+
+
 def test_piece_counts(docs, rows):
     vocabulary = [b" the", b" th", b"e", b" r", b"iver", b"ive", b"stone", b" sto", b"nes", b"li", b"lic", b"ense", b"long", b" lon", b"xxxx", b"xx"]
     entries = {*vocabulary, *(bytes([b]) for b in range(256))}
