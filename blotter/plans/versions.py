@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from blotter.functions import parse_incident_time
 from blotter.operators import places
+from blotter.operators.asof import as_of_join
 from blotter.operators.deliveries import DeliveredTable
 from blotter.operators.history import change_log, repair_fields, state_periods
 from blotter.operators.quality import standard_types
@@ -119,6 +120,18 @@ def incident_history(spark: SparkSession, tables_dir: str, path: str | None = No
     return spark.read.parquet(path)
 
 
+def incident_state_at_delivery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the incident table showed for an incident when each feed record about it arrived.
+
+    ``table_*`` are null if the table had no version of the incident by then.
+    """
+    stored = raw_incidents(spark, tables_dir).select("id", parse_incident_time("updated_on").alias("table_updated_at"), "arrest", "primary_type")
+    records, _ = normalize_feed(feed_records(spark, tables_dir))
+    found = as_of_join(records.select("id", "received_at", "updated_at", "arrest", "primary_type"), stored, ["id"], "received_at", "table_updated_at", "stored")
+    return found.select("id", "received_at", "updated_at", "arrest", "primary_type", "stored.table_updated_at",
+                        F.col("stored.arrest").alias("table_arrest"), F.col("stored.primary_type").alias("table_primary_type"))
+
+
 def repair_incidents(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Write current incidents with missing fields filled from the reference tables; return what was filled."""
     path = path or new_location(spark, "incidents-repaired")
