@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,3 +38,18 @@ def stratified_sample(df: DataFrame, fraction: float, seed: int, key: str = "id"
     """
     u = F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53))
     return df.filter(u < F.lit(fraction))
+
+
+def distinct_sketches(df: DataFrame, by: Sequence[str], value: str, lg_size: int = 14) -> DataFrame:
+    """One mergeable sketch of the distinct ``value``s per group, to be stored and counted later.
+
+    A sketch holds at most about 2 ** (lg_size - 1) bytes, however many rows it stands for; small
+    groups take less.  Counts from merged sketches have a relative standard error of about
+    1.04 / 2 ** (lg_size / 2), 0.8 percent by default.  Rows without a group or value are ignored.
+    """
+    return df.dropna(subset=[*by, value]).groupBy(*by).agg(F.hll_sketch_agg(value, lg_size).alias("sketch"))
+
+
+def count_sketched(sketches: DataFrame, by: Sequence[str], name: str) -> DataFrame:
+    """The estimated number of distinct values per group, over all of its sketches."""
+    return sketches.groupBy(*by).agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias(name))

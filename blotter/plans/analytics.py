@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from blotter.operators import approx, places, quality, recurrence, timeseries, t
 from blotter.plans.common import current_incidents, raw_incidents
 from blotter.sources.feed import feed_records, normalize_feed
 from blotter.sources.reference import read_beats, read_community_areas, read_offense_codes
+from blotter.storage import new_location
 
 
 def report_delay_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,6 +105,29 @@ def approx_distinct_blocks_by_district(spark: SparkSession, tables_dir: str) ->
     return approx.approx_distinct_by(cur, "district", "block", 0.01, "distinct_blocks")
 
 
+def write_block_sketches(spark: SparkSession, tables_dir: str, path: str) -> None:
+    """Write a sketch of the blocks with incidents for each district and day."""
+    days = current_incidents(spark, tables_dir, ["district", "block"]).withColumn("day", F.to_date("occurred_at"))
+    approx.distinct_sketches(days, ["district", "day"], "block").write.mode("errorifexists").parquet(path)
+
+
+def distinct_blocks_between(spark: SparkSession, path: str, first: dt.date, last: dt.date) -> DataFrame:
+    """About how many blocks of each district had incidents from ``first`` to ``last``, from stored sketches."""
+    days = spark.read.parquet(path).where(F.col("day").between(F.lit(first), F.lit(last)))
+    return approx.count_sketched(days, ["district"], "distinct_blocks")
+
+
+def distinct_blocks_by_year(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """About how many blocks of each district had incidents in each year.
+
+    The incidents are read once, for daily sketches; those answer this and any other period.
+    """
+    path = path or new_location(spark, "block-sketches")
+    write_block_sketches(spark, tables_dir, path)
+    years = spark.read.parquet(path).withColumn("year", F.year("day"))
+    return approx.count_sketched(years, ["district", "year"], "distinct_blocks")
+
+
 def approx_top_blocks(spark: SparkSession, tables_dir: str, share: float = 0.005) -> DataFrame:
     return approx.heavy_hitters(current_incidents(spark, tables_dir, ["block"]), "block", share)
 

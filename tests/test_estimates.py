@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+import os
 
 from pyspark.sql import functions as F
 
@@ -18,6 +20,19 @@ def test_approx_distinct_blocks_within_five_percent(spark, sf001):
     assert all(abs(got[d] - exact[d]) <= 0.05 * exact[d] for d in exact)
 
 
+def test_blocks_of_any_period_from_daily_sketches(spark, sf001, scratch):
+    path = os.path.join(scratch, "sketches")
+    by_year = {(r.district, r.year): r.distinct_blocks for r in analytics.distinct_blocks_by_year(spark, sf001, path).collect()}
+    rows = current_incidents(spark, sf001, ["district", "block"]).dropna(subset=["district", "block", "occurred_at"]).withColumn("day", F.to_date("occurred_at"))
+    exact = {(r.district, r.year): r.n for r in rows.groupBy("district", F.year("day").alias("year")).agg(F.countDistinct("block").alias("n")).collect()}
+    assert by_year.keys() == exact.keys()
+    assert all(abs(by_year[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
+    first, last = dt.date(2011, 11, 20), dt.date(2014, 2, 3)
+    some = rows.where(F.col("day").between(F.lit(first), F.lit(last))).groupBy("district").agg(F.countDistinct("block").alias("n"))
+    got = {r.district: r.distinct_blocks for r in analytics.distinct_blocks_between(spark, path, first, last).collect()}
+    assert all(abs(got.pop(r.district) - r.n) <= 0.05 * r.n for r in some.collect()) and not got
+
+
 def test_approx_top_blocks_bounds(spark, sf001):
     cur = current_incidents(spark, sf001, ["block"]).filter(F.col("block").isNotNull())
     n = cur.count()
