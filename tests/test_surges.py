@@ -78,5 +78,6 @@ def test_alerts_are_raised_once_while_records_arrive(spark, scratch):
 def test_reading_order_does_not_matter(spark, scratch):
     records = _records()
     random.Random(1).shuffle(records)
-    standing, _ = _run(spark, scratch, [records[::3], records[1::3], records[2::3] + records[:50]])
+    late = [r for r in records if r[3] > dt.datetime.combine(r[1].date(), dt.time()) + dt.timedelta(days=3)]
+    standing, _ = _run(spark, scratch, [late, records[::3], records[1::3], records[2::3] + records[:50]])
     assert standing == _plain(records)
