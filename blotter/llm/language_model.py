@@ -246,9 +246,18 @@ def _take(letters: np.ndarray, lengths: np.ndarray, some: np.ndarray) -> np.ndar
     return letters[np.arange(own.sum()) + np.repeat(starts - (np.cumsum(own) - own), own)]
 
 
-def _letter_counts(chunks: DataFrame, n_groups: int) -> tuple[np.ndarray, np.ndarray]:
-    """How often each symbol follows each context in the learned words, each word once; and the customers of each preceding word's restaurant."""
+def _letter_cells(chunks: DataFrame, n_groups: int) -> DataFrame:
+    """The counts of ``_letter_counts``, as rows with some of the places in its arrays and the numbers there.
+
+    Each group's counts are shuffled before they are added up.  So a task has one Python worker, and not a
+    second one that waits for the first and keeps its memory for later stages.
+    """
     size = CONTEXTS * SYMBOLS
+    parts = pa.schema([("part", pa.int32()), ("cells", pa.binary()), ("times", pa.binary())])
+
+    def dealt(cells: np.ndarray, times: np.ndarray) -> list[dict]:
+        own = ((part, cells % MERGE_PARTS == part) for part in range(MERGE_PARTS))
+        return [{"part": part, "cells": _packed(cells[some]), "times": _packed(times[some], "<i8")} for part, some in own if some.any()]
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _each(batches):
@@ -267,25 +276,27 @@ def _letter_counts(chunks: DataFrame, n_groups: int) -> tuple[np.ndarray, np.nda
         cells, times = np.unique(spell(_take(letters, lengths, first), lengths[first]), return_counts=True)
         guests = np.bincount(_places(words), learned, PRECEDING)
         some = np.flatnonzero(guests)
-        return pa.table({"cells": [np.concatenate([cells, size + some]).astype(np.uint32).tobytes()], "times": [np.concatenate([times, guests[some]]).astype(np.int64).tobytes()]})
+        return pa.Table.from_pylist(dealt(np.concatenate([cells, size + some]), np.concatenate([times, guests[some]]).astype(np.int64)), parts)
 
     def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size + PRECEDING, np.int64)
         for batch in batches:
             for cells, times in zip(batch["cells"].to_pylist(), batch["times"].to_pylist(), strict=True):
-                total[np.frombuffer(cells, np.uint32)] += np.frombuffer(times, np.int64)
-        cells = np.flatnonzero(total).astype(np.uint32)
-        parts = [cells[cells % MERGE_PARTS == part] for part in range(MERGE_PARTS)]
-        made = [(part, own.tobytes(), total[own].tobytes()) for part, own in enumerate(parts) if len(own)]
-        yield pa.RecordBatch.from_pylist([dict(zip(("part", "cells", "times"), row, strict=True)) for row in made], pa.schema([("part", pa.int32()), ("cells", pa.binary()), ("times", pa.binary())]))
+                total[_numbers(cells)] += _unpacked(times, "<i8")
+        cells = np.flatnonzero(total)
+        yield pa.RecordBatch.from_pylist(dealt(cells, total[cells]), parts)
 
     schema = "part int, cells binary, times binary"
     asked = chunks.select("letters", "lengths", "learned").mapInArrow(ask, "part long, letters binary, lengths binary, learned binary")
-    counted = asked.groupBy("part").applyInArrow(distinct, "cells binary, times binary")
-    merged = counted.mapInArrow(combine, schema).repartition(MERGE_PARTS, "part").mapInArrow(combine, schema)
+    return asked.groupBy("part").applyInArrow(distinct, schema).repartition(MERGE_PARTS, "part").mapInArrow(combine, schema)
+
+
+def _letter_counts(chunks: DataFrame, n_groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """How often each symbol follows each context in the learned words, each word once; and the customers of each preceding word's restaurant."""
+    size = CONTEXTS * SYMBOLS
     total = np.zeros(size + PRECEDING, np.int64)
-    for row in merged.toLocalIterator():
-        total[np.frombuffer(row.cells, np.uint32)] += np.frombuffer(row.times, np.int64)
+    for row in _letter_cells(chunks, n_groups).toLocalIterator():
+        total[_numbers(row.cells)] += _unpacked(row.times, "<i8")
     return total[:size], total[size:]
 
 

@@ -89,3 +89,11 @@ def test_unseen_long_words_have_a_finite_score(spark):
     docs = spark.createDataFrame([(1, "a few words"), (2, "q" * 100_000)], "doc_id long, text string")
     scores = {r.doc_id: r.score for r in language_model.score_texts(docs, F.col("doc_id") == 1).collect()}
     assert -1e6 < scores[2] < -1000
+
+
+def test_letters_are_counted_with_one_python_worker_a_task(docs, capsys):
+    """Between two Python steps there is a shuffle, so that no task holds the memory of both."""
+    language_model._letter_cells(language_model._chunks(docs, F.lit(True)).cache(), 3).explain()
+    steps = [line for line in capsys.readouterr().out.split("InMemoryTableScan")[0].splitlines() if "InArrow" in line or "Exchange" in line]
+    python = ["InArrow" in line for line in steps]
+    assert sum(python) == 3 and not any(a and b for a, b in zip(python, python[1:], strict=False))
