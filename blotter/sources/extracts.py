@@ -52,7 +52,9 @@ def split_file_lines(files: DataFrame) -> DataFrame:
     """
     body = F.regexp_replace(F.col("value"), r"\r?\n\z", "")
     lines = files.select("file_name", F.split(body, r"\r?\n", -1).alias("lines"))
-    return lines.select("file_name", _field_names(F.col("lines")[0]).alias("names"), F.posexplode("lines").alias("pos", "line")).select(
+    # The names are made once a file, before its lines are parted; after that, each line would carry the whole file.
+    named = lines.select("file_name", _field_names(F.col("lines")[0]).alias("names"), "lines")
+    return named.select("file_name", "names", F.posexplode("lines").alias("pos", "line")).select(
         "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line", "names"
     )
 

@@ -6,6 +6,9 @@ and files may arrive in any order.  Each micro-batch's lines are classified
 once and written to their own ``batch_id=<n>`` folder, partitioned by
 ``status`` (good or quarantine) and replaced if the batch is replayed, so no
 line is lost or written twice.
+
+A batch costs a second or two, however small it is.  So batches are bounded by
+bytes and not by files, and many small files make few batches.
 """
 
 from __future__ import annotations
@@ -17,11 +20,18 @@ from blotter.sources.extracts import classify_extract_lines, good_lines, quarant
 from blotter.streaming.changelog import batch_writer, read_batches
 
 
+#: Bytes of extract files in a micro-batch, about.
+BATCH_BYTES = 256 << 20
+
+
 def start_extract_ingest(spark: SparkSession, source_dir: str, out_path: str, checkpoint: str,
                          max_files_per_trigger: int | None = None, trigger: dict | None = None) -> StreamingQuery:
+    """Ingest the files in ``source_dir`` that no earlier run has finished, ``BATCH_BYTES`` at a time or so many files."""
     reader = spark.readStream.format("text").option("wholetext", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     files = with_file_name(reader.load(source_dir))
     write = batch_writer(out_path, partition_by=["status"])
 
