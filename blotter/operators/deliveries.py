@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 from blotter.operators.versions import create_version_table, latest_versions
 from blotter.schema import TYPED_COLUMNS
 
+#: Up to so many ids are sent to all tasks, so that the table isn't shuffled to find them.
+BROADCAST_IDS = 2_000_000
+
 _RUNS = "run int, delivery string, inserted long, updated long, incidents long, pending long, folders array<string>"
 
 
@@ -33,6 +36,12 @@ def _rank() -> Column:
     )
 
 
+def _ids(rows: DataFrame) -> DataFrame:
+    """The ids of a few of the table's incidents, to be joined to all of its rows without sorting these."""
+    ids = rows.select("id")
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids.hint("shuffle_hash")
+
+
 def changes_that_count(stored: DataFrame, changes: DataFrame) -> DataFrame:
     """The versions among ``changes`` that win over the stored ones, one per id.
 
@@ -41,7 +50,7 @@ def changes_that_count(stored: DataFrame, changes: DataFrame) -> DataFrame:
     stored rows are read, and only delivered ids are grouped.
     """
     latest = latest_versions(changes.select(*TYPED_COLUMNS, F.lit("feed").alias("source"), "received_at"))
-    known = stored.join(changes.select("id"), "id", "left_semi").groupBy("id").agg(F.max(_rank()).alias("known"))
+    known = stored.join(_ids(changes), "id", "left_semi").groupBy("id").agg(F.max(_rank()).alias("known"))
     rank, known_rank = _rank(), F.col("known")
     change = F.when(known_rank.isNull(), "inserted").when(_updated() > F.col("known.updated"), "updated").otherwise("replaced")
     return latest.join(known, "id", "left").where(known_rank.isNull() | (rank > known_rank)).withColumn("change", change).drop("known")
@@ -76,7 +85,7 @@ class DeliveredTable:
         folders = last.folders + [folder] if counts else last.folders
         if pending > self.pending_share * incidents:
             whole = self._new_folder("base")
-            self._versions(folders).write.parquet(f"{self.path}/{whole}")
+            self._merged(folders).write.parquet(f"{self.path}/{whole}")
             folders, pending = [whole], 0
         self._finish(Row(run=last.run + 1, delivery=delivery, inserted=inserted, updated=counts.get("updated", 0),
                          incidents=incidents, pending=pending, folders=folders))
@@ -109,6 +118,15 @@ class DeliveredTable:
     def _versions(self, folders: list[str]) -> DataFrame:
         return latest_versions(self._rows(folders))
 
+    def _merged(self, folders: list[str]) -> DataFrame:
+        """All current versions, to be written as a whole.
+
+        The first folder has one version of each incident, and a later one only those that won over
+        all before it.  So incidents without changes are copied, and only changes are grouped.
+        """
+        changes = self._rows(folders[1:])
+        return self._rows(folders[:1]).join(_ids(changes), "id", "left_anti").unionByName(latest_versions(changes))
+
     def _new_folder(self, kind: str) -> str:
         folder = f"{kind}-{uuid.uuid4().hex[:12]}"
         self._made.add(folder)

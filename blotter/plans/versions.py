@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -101,9 +99,14 @@ def maintain_incident_table(spark: SparkSession, tables_dir: str, path: str | No
     changes, _ = normalize_feed(feed_records(spark, tables_dir))
     years = {row.year for row in changes.select(F.year("received_at").alias("year")).distinct().collect()}
     finished = {row.delivery for row in table.runs().select("delivery").collect()}
-    for year in sorted(y for y in years if str(y) not in finished):
-        start, end = (F.lit(dt.datetime(y, 1, 1)).cast("timestamp_ntz") for y in (year, year + 1))
-        table.merge(changes.where((F.col("received_at") >= start) & (F.col("received_at") < end)), str(year))
+    left = sorted(y for y in years if str(y) not in finished)
+    if left:
+        # The feed is read and typed once, not once a run.
+        by_year = new_location(spark, "feed-by-year")
+        received = changes.withColumn("received_year", F.year("received_at")).where(F.col("received_year").isin(left))
+        received.hint("rebalance", "received_year").write.partitionBy("received_year").parquet(by_year)
+        for year in left:
+            table.merge(spark.read.schema(changes.schema).parquet(f"{by_year}/received_year={year}"), str(year))
     runs = table.runs().where(F.col("delivery").isNotNull())
     return runs.select(F.col("delivery").cast("int").alias("received_year"), "inserted", "updated", "incidents")
 
