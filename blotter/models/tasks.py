@@ -37,6 +37,10 @@ TYPE_FEATURES = ["arrest_flag", "domestic_flag", "beat", "district_code", "ward"
 TOP_TYPE_FEATURES = ["year", "location_code"]
 
 
+#: Forests learn from at least so many parts of a larger input.
+LEAST_PARTS = 250_000
+
+
 @dataclass
 class TaskData:
     """Rows of one task: keys, label, feature columns, and whether the row trains."""
@@ -112,6 +116,22 @@ def random_forest(seed: int = 100, **params) -> RandomForestClassifier:
     return RandomForestClassifier(seed=seed, **params)
 
 
+def weighted_rows(rows: DataFrame, columns: list[str], least_parts: int = LEAST_PARTS) -> DataFrame:
+    """``columns`` of ``rows`` with a ``weight``, so that a model learns from equal rows at once.
+
+    Every row counts.  Equal rows are put together in parts, each weighing at most a
+    ``least_parts``-th of all rows (rounded up), since a forest draws whole parts for its trees.
+    Up to ``least_parts`` rows stay as they are, each with weight 1.
+    """
+    size = -(-rows.count() // least_parts)
+    if size <= 1:
+        return rows.select(*columns, F.lit(1.0).alias("weight"))
+    # In a fixed order, since a forest's draws depend on it.
+    groups = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("_n")).sortWithinPartitions(*columns)
+    parts = F.ceil(F.col("_n") / size).cast("int")
+    return groups.select(*columns, F.explode(F.array_repeat(F.col("_n") / parts, parts)).alias("weight"))
+
+
 def fit_and_score(task: TaskData, estimator, persist_training: bool = False) -> TrainedTask:
     """Fit ``estimator`` on the task's training rows and predict its test rows.
 

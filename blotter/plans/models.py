@@ -26,6 +26,7 @@ from blotter.models.tasks import (
     random_forest,
     top_type_task,
     type_task,
+    weighted_rows,
 )
 from blotter.operators import encoding
 from blotter.operators.places import city_box, inside_box
@@ -102,21 +103,23 @@ def rf_arrest_tuned_cv(spark: SparkSession, tables_dir: str, seed: int = 100, fo
     """Choose forest depth and tree count by k-fold cross-validation on the training rows, then score the test rows.
 
     The result carries the chosen ``max_depth`` and ``num_trees`` beside each
-    test row's label and prediction.
+    test row's label and prediction.  Equal training rows are weighted together,
+    so that the forests' work grows with the different rows.
     """
     task = arrest_task(loaded_incidents(spark, tables_dir))
-    rf = random_forest(seed).setLabelCol("label")
+    rf = random_forest(seed).setLabelCol("label").setWeightCol("weight")
     grid = ParamGridBuilder().addGrid(rf.maxDepth, list(depths)).addGrid(rf.numTrees, list(trees)).build()
     cv = CrossValidator(
         estimator=rf,
         estimatorParamMaps=grid,
-        evaluator=MulticlassClassificationEvaluator(labelCol="label", metricName="f1"),
+        evaluator=MulticlassClassificationEvaluator(labelCol="label", weightCol="weight", metricName="f1"),
         numFolds=folds,
         seed=seed,
         parallelism=2,
     )
     assembler = VectorAssembler(inputCols=task.features, outputCol="features")
-    train = assembler.transform(task.rows.filter(F.col("is_train"))).select("features", "label").persist()
+    rows = weighted_rows(task.rows.filter(F.col("is_train")), [*task.features, "label"])
+    train = assembler.transform(rows).select("features", "label", "weight").persist()
     try:
         best = cv.fit(train).bestModel
     finally:

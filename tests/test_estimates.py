@@ -8,6 +8,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from blotter.models.tasks import weighted_rows
 from blotter.plans import analytics, models
 from blotter.plans.common import current_incidents, loaded_incidents
 
@@ -108,3 +109,14 @@ def test_tuned_forest_picks_from_its_grid_and_scores_every_test_row(spark, sf001
     assert scored.count() == test_rows
     chosen = scored.select("max_depth", "num_trees").distinct().collect()
     assert len(chosen) == 1 and chosen[0].max_depth in (3, 5) and chosen[0].num_trees in (5, 10)
+
+
+def test_a_model_learns_from_equal_rows_at_once_and_from_every_row(spark):
+    rows = spark.range(1000).select((F.col("id") % 10).alias("x"), (F.col("id") >= 990).cast("double").alias("label"))
+    as_they_are = weighted_rows(rows, ["x", "label"], least_parts=1000).collect()
+    assert len(as_they_are) == 1000 and {r.weight for r in as_they_are} == {1.0}
+    together = weighted_rows(rows, ["x", "label"], least_parts=50).collect()
+    assert len(together) == 60 and max(r.weight for r in together) <= 20
+    for label, each in ((0.0, 99), (1.0, 1)):
+        for x in range(10):
+            assert math.isclose(sum(r.weight for r in together if (r.x, r.label) == (x, label)), each)
