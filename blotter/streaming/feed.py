@@ -21,13 +21,17 @@ from blotter.sources.feed import normalize_feed
 from blotter.streaming.changelog import batch_writer, read_latest
 
 DEFAULT_TRIGGER = {"availableNow": True}
+#: Bytes of feed files in a micro-batch, about.
+BATCH_BYTES = 256 << 20
 
 
 def read_feed_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The feed folder as a stream of delivered records, oldest files first."""
+    """The feed folder as a stream of delivered records, oldest files first, ``BATCH_BYTES`` at a time or so many files."""
     reader = spark.readStream.schema(FEED_SCHEMA).option("latestFirst", False)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.parquet(source_dir)
 
 
@@ -72,24 +76,19 @@ def daily_counts_stream(records: DataFrame, on_time_hours: int = 48) -> DataFram
     """Streaming distinct-id counts per (district, occurrence day), all and on time.
 
     A record is on time when received no later than ``on_time_hours`` after
-    the end of its day.  Ids are de-duplicated per day in the state store
-    (once over all records, once over on-time records), and the two
-    de-duplicated streams feed one running count per day.  No watermark is
-    set, so a day stays open for records that arrive months late.
+    the end of its day.  An id is counted at its first record of the day, and
+    again at the first that is on time; the state store remembers both.  No
+    watermark is set, so a day stays open for records that arrive months late.
     """
     typed, _ = normalize_feed(records)
     rows = typed.filter(F.col("occurred_at").isNotNull() & F.col("district").isNotNull()).select(
         "district", F.to_date("occurred_at").alias("day"), "id", "received_at"
     )
     deadline = F.to_timestamp_ntz(F.date_add("day", 1)) + F.make_dt_interval(F.lit(0), F.lit(on_time_hours))
-    every = rows.dropDuplicates(["district", "day", "id"]).select("district", "day", F.lit(1).alias("_all"), F.lit(0).alias("_on"))
-    on_time = (
-        rows.filter(F.col("received_at") <= deadline)
-        .dropDuplicates(["district", "day", "id"])
-        .select("district", "day", F.lit(0).alias("_all"), F.lit(1).alias("_on"))
-    )
-    return every.unionByName(on_time).groupBy("district", "day").agg(
-        F.sum("_all").cast("bigint").alias("incidents"), F.sum("_on").cast("bigint").alias("on_time_incidents")
+    counted = F.when(F.col("received_at") <= deadline, F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))
+    firsts = rows.select("district", "day", "id", F.explode(counted).alias("on_time")).dropDuplicates()
+    return firsts.groupBy("district", "day").agg(
+        F.count_if(~F.col("on_time")).alias("incidents"), F.count_if("on_time").alias("on_time_incidents")
     )
 
 
