near_repeat_incidents: copy each moment to 6 cells instead of 19

Symptom: near_repeat_incidents shuffled eight times as much as it read, mostly copies of the same moments.
Evidence: On 0.08 GB it wrote 657 MB and read 776 MB of shuffle. The join of neighbours took in 21.5 million rows for 1.1 million moments, since each earlier moment went to all 18 cells around it.
Fix: Cells are twice as wide, so two along each axis cover the distance, and each side of the join is copied along one axis only. A pair still meets in exactly one cell.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2171 -> 880 s, shuffle 9.03 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 30 -> 11 s, peak JVM execution memory of a task 336 -> 260 MB; at 6 GB of input CPU 12086 -> 4677 s, shuffle 55.65 -> 26.55 GB, spill 18.43 -> 0.00 GB, read 1.83 -> 1.83 GB, longest task 53 -> 15 s, peak JVM execution memory of a task 889 -> 369 MB; with hot keys, at 1 GB of input CPU 2210 -> 925 s, shuffle 9.03 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 32 -> 11 s, peak JVM execution memory of a task 336 -> 260 MB.

@@ -38,26 +38,41 @@ def repeat_addresses(current: DataFrame, days: int = 30) -> DataFrame:
     return found.where("repeat_count > 0")
 
 
+def _meeting_cells(moments: DataFrame, days: int, feet: float) -> tuple[DataFrame, DataFrame]:
+    """Later and earlier moments, each copied to the cells where it may meet one within the limits.
+
+    Cells are twice as wide as ``feet``, so what is near a moment lies in two cells along each axis.
+    A later moment is copied along y and an earlier one along x, so a pair meets in just one cell
+    and neither side needs a copy for every cell around it.
+    """
+    side = 2 * feet * 1.001  # a little larger, so that rounding never parts neighbours by two cells
+    period = F.floor(F.col("t") / (days * 86_400))
+
+    def own(axis: str) -> Column:
+        return F.floor(F.col(axis) / side)
+
+    def near(axis: str) -> Column:
+        first = F.floor(F.col(axis) / side - 0.5)
+        return F.explode(F.array(first, first + 1))
+
+    later = moments.select("primary_type", "x", "y", "t", own("x").alias("cell_x"), near("y").alias("cell_y"), period.alias("period"))
+    earlier = moments.select("*", own("y").alias("cell_y"), near("x").alias("cell_x")).withColumn("period", F.explode(F.array(period, period + 1)))
+    return later, earlier.withColumnsRenamed({"x": "x0", "y": "y0", "t": "t0"})
+
+
 def near_repeats(current: DataFrame, days: int = 14, feet: float = 1000.0) -> DataFrame:
     """Incidents that follow others of their type within ``days`` and ``feet``, with how many and how near.
 
-    Places and times are cut into cells as large as the limits, so a moment meets only those in
-    its own and the adjoining cells.  Incidents of the same type, place and moment are joined as
-    one row with a count.
+    Incidents of the same type, place and moment are joined as one row with a count.
     """
     finite = [F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")) for c in ("x_coordinate", "y_coordinate")]
     rows = current.dropna(subset=["primary_type", "occurred_at"]).where(finite[0] & finite[1]).select(
         "id", "primary_type", (F.col("x_coordinate") + 0.0).alias("x"), (F.col("y_coordinate") + 0.0).alias("y"), wall_seconds("occurred_at").alias("t")
     )
     place = ["primary_type", "x", "y", "t"]
-    side = feet * 1.001  # a little larger, so that rounding never parts neighbours by two cells
-    cells = {"cell_x": F.floor(F.col("x") / side), "cell_y": F.floor(F.col("y") / side), "period": F.floor(F.col("t") / (days * 86_400))}
-    moments = rows.groupBy(*place).agg(F.count("*").alias("n")).withColumns(cells)
-    earlier = moments.select("primary_type", F.col("x").alias("x0"), F.col("y").alias("y0"), F.col("t").alias("t0"), "n", *cells)
-    for cell, steps in (("cell_x", (-1, 0, 1)), ("cell_y", (-1, 0, 1)), ("period", (0, 1))):
-        earlier = earlier.withColumn(cell, F.explode(F.array(*[F.col(cell) + step for step in steps])))
+    later, earlier = _meeting_cells(rows.groupBy(*place).agg(F.count("*").alias("n")), days, feet)
     distance = F.sqrt((F.col("x") - F.col("x0")) ** 2 + (F.col("y") - F.col("y0")) ** 2)
-    pairs = moments.drop("n").join(earlier, ["primary_type", *cells]).where((F.col("t0") < F.col("t")) & (F.col("t") - F.col("t0") <= days * 86_400))
+    pairs = later.join(earlier, ["primary_type", "cell_x", "cell_y", "period"]).where((F.col("t0") < F.col("t")) & (F.col("t") - F.col("t0") <= days * 86_400))
     near = pairs.withColumn("feet", distance).where(F.col("feet") <= feet)
     found = near.groupBy(*place).agg(F.sum("n").alias("precursors"), F.min("feet").alias("nearest_feet"))
     return rows.join(found, place).select("id", "primary_type", "precursors", "nearest_feet")
