near_repeat_incidents: compute the incidents' places and times once

Symptom: near_repeat_incidents picked the current version of every incident three times in a run.
Evidence: On 0.08 GB three stages each read the same 60 MB of shuffle and parsed the times again, 50 of 77 task seconds. Both sides of the join and the result start from these rows, but need other columns, so Spark shares no more than the first shuffle.
Fix: The few columns that are needed are stored in the checkpoint folder before the join.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2171 -> 880 s, shuffle 9.03 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 30 -> 11 s, peak JVM execution memory of a task 336 -> 260 MB; at 6 GB of input CPU 12086 -> 4677 s, shuffle 55.65 -> 26.55 GB, spill 18.43 -> 0.00 GB, read 1.83 -> 1.83 GB, longest task 53 -> 15 s, peak JVM execution memory of a task 889 -> 369 MB; with hot keys, at 1 GB of input CPU 2210 -> 925 s, shuffle 9.03 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 32 -> 11 s, peak JVM execution memory of a task 336 -> 260 MB.

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.times import wall_seconds
+from blotter.storage import materialize
 
 
 def _plain_text(column: str) -> Column:
@@ -63,13 +64,14 @@ def _meeting_cells(moments: DataFrame, days: int, feet: float) -> tuple[DataFram
 def near_repeats(current: DataFrame, days: int = 14, feet: float = 1000.0) -> DataFrame:
     """Incidents that follow others of their type within ``days`` and ``feet``, with how many and how near.
 
-    Incidents of the same type, place and moment are joined as one row with a count.
+    Incidents of the same type, place and moment are joined as one row with a count.  The few columns
+    needed are stored first, since both sides of the join and the result start from them.
     """
     finite = [F.col(c).isNotNull() & ~F.isnan(c) & (F.abs(c) < float("inf")) for c in ("x_coordinate", "y_coordinate")]
     rows = current.dropna(subset=["primary_type", "occurred_at"]).where(finite[0] & finite[1]).select(
         "id", "primary_type", (F.col("x_coordinate") + 0.0).alias("x"), (F.col("y_coordinate") + 0.0).alias("y"), wall_seconds("occurred_at").alias("t")
     )
-    place = ["primary_type", "x", "y", "t"]
+    rows, place = materialize(rows), ["primary_type", "x", "y", "t"]
     later, earlier = _meeting_cells(rows.groupBy(*place).agg(F.count("*").alias("n")), days, feet)
     distance = F.sqrt((F.col("x") - F.col("x0")) ** 2 + (F.col("y") - F.col("y0")) ** 2)
     pairs = later.join(earlier, ["primary_type", "cell_x", "cell_y", "period"]).where((F.col("t0") < F.col("t")) & (F.col("t") - F.col("t0") <= days * 86_400))

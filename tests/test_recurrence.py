@@ -41,3 +41,16 @@ def test_few_copies_of_a_moment_are_joined(spark):
         "primary_type", F.col("x_coordinate").alias("x"), F.col("y_coordinate").alias("y"), (F.col("id") * 180_000).alias("t"), F.lit(1).alias("n"))
     later, earlier = recurrence._meeting_cells(moments, 14, 1000.0)
     assert (later.count(), earlier.count()) == (200, 400)
+
+
+def test_near_repeats_compute_their_input_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = _placed(spark, [(i, "a", 10.0 * i, 0.0, i) for i in range(50)])
+    assert recurrence.near_repeats(rows.mapInArrow(count, rows.schema)).count() == 49
+    assert computed.value == 50
