maintain_incident_table: compare all outstanding deliveries with the table in one reading

Symptom: maintain_incident_table read the whole incident table again for each year of deliveries.
Evidence: On 0.10 GB it read 36.0 million rows for 1.2 million table rows and the feed, with 100 exchanges. Each of over 20 runs looked up its ids in the table, and the table was written anew in between.
Fix: merge takes several deliveries at once. Their versions are compared with the table and with each other in one step, then added run by run as before; the table is written anew after the last run only.
Effect: at 1 GB of input CPU 1124 -> 1297 s, shuffle 3.59 -> 5.54 GB, spill 0.00 -> 0.00 GB, read 7.01 -> 2.69 GB, longest task 17 -> 20 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4223 -> 4440 s, shuffle 43.93 -> 33.31 GB, spill 0.00 -> 0.00 GB, read 43.46 -> 16.18 GB, longest task 18 -> 25 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1120 -> 1122 s, shuffle 3.59 -> 5.54 GB, spill 0.00 -> 0.00 GB, read 7.01 -> 2.69 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.operators.versions import create_version_table, latest_versions
 from blotter.schema import TYPED_COLUMNS
+from blotter.storage import new_location
 
 #: Up to so many ids are sent to all tasks, so that the table isn't shuffled to find them.
 BROADCAST_IDS = 2_000_000
@@ -43,17 +44,19 @@ def _ids(rows: DataFrame) -> DataFrame:
 
 
 def changes_that_count(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    """The versions among ``changes`` that win over the stored ones, one per id.
+    """The versions among ``changes`` that win over the stored ones, one per id and ``turn``.
 
+    Turns are merged in ascending order, so a version also has to win over those of earlier turns.
     ``change`` is ``inserted`` for a new id, ``updated`` for a later update time, and ``replaced``
     where a record with the same update time arrived later.  Only the ids and times of the
-    stored rows are read, and only delivered ids are grouped.
+    stored rows are read, once for all turns, and only delivered ids are grouped.
     """
-    latest = latest_versions(changes.select(*TYPED_COLUMNS, F.lit("feed").alias("source"), "received_at"))
-    known = stored.join(_ids(changes), "id", "left_semi").groupBy("id").agg(F.max(_rank()).alias("known"))
-    rank, known_rank = _rank(), F.col("known")
-    change = F.when(known_rank.isNull(), "inserted").when(_updated() > F.col("known.updated"), "updated").otherwise("replaced")
-    return latest.join(known, "id", "left").where(known_rank.isNull() | (rank > known_rank)).withColumn("change", change).drop("known")
+    latest = latest_versions(changes.select(*TYPED_COLUMNS, F.lit("feed").alias("source"), "received_at", "turn"), ["id", "turn"])
+    known = stored.join(_ids(changes), "id", "left_semi").groupBy("id").agg(F.max(_rank()).alias("stored_rank"))
+    earlier = F.max("rank").over(Window.partitionBy("id").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1))
+    ranked = latest.join(known, "id", "left").withColumn("rank", _rank()).withColumn("known", F.greatest("stored_rank", earlier))
+    change = F.when(F.col("known").isNull(), "inserted").when(_updated() > F.col("known.updated"), "updated").otherwise("replaced")
+    return ranked.where(F.col("known").isNull() | (F.col("rank") > F.col("known"))).withColumn("change", change).drop("stored_rank", "rank", "known")
 
 
 class DeliveredTable:
@@ -74,16 +77,38 @@ class DeliveredTable:
         create_version_table(target, f"{self.path}/{folder}")
         self._finish(Row(run=0, delivery=None, inserted=0, updated=0, incidents=self._rows([folder]).count(), pending=0, folders=[folder]))
 
-    def merge(self, changes: DataFrame, delivery: str) -> None:
-        """Merge typed change records by the rules of ``merge_versions`` and record the run as ``delivery``."""
+    def merge(self, changes: DataFrame, *deliveries: str) -> None:
+        """Merge typed change records by the rules of ``merge_versions`` and record a run for each delivery.
+
+        A column ``delivery`` of ``changes`` tells several deliveries apart; records of others than
+        the given ones are left out.  They are merged in the given order, but compared with the table
+        together, so that it is read once and not once a run, and only the last run may write it anew.
+        """
+        several = len(deliveries) > 1
+        if several or "delivery" in changes.columns:
+            turn = F.array_position(F.array(*map(F.lit, deliveries)), F.col("delivery")).cast("int")
+            changes = changes.withColumn("turn", turn).where("turn > 0")
+        else:
+            changes = changes.withColumn("turn", F.lit(1))
+        found = changes_that_count(self._rows(self.last_run().folders), changes)
+        if several:
+            compared = new_location(self.spark, "changes-by-turn")
+            found.write.partitionBy("turn").parquet(compared)
+            found = self.spark.read.schema(found.schema).parquet(compared)
+        for i, delivery in enumerate(deliveries, 1):
+            part = found.where(F.col("turn") == i) if several else found
+            self._add(part.drop("turn"), delivery, may_rewrite=i == len(deliveries))
+
+    def _add(self, found: DataFrame, delivery: str, may_rewrite: bool) -> None:
+        """Add the winning versions of a delivery to the table and record the run."""
         last = self.last_run()
         folder = self._new_folder("changes")
-        changes_that_count(self._rows(last.folders), changes).write.parquet(f"{self.path}/{folder}")
+        found.write.parquet(f"{self.path}/{folder}")
         counts = dict(self.spark.read.parquet(f"{self.path}/{folder}").groupBy("change").count().collect())
         inserted, pending = counts.get("inserted", 0), last.pending + sum(counts.values())
         incidents = last.incidents + inserted
         folders = last.folders + [folder] if counts else last.folders
-        if pending > self.pending_share * incidents:
+        if may_rewrite and pending > self.pending_share * incidents:
             whole = self._new_folder("base")
             self._merged(folders).write.parquet(f"{self.path}/{whole}")
             folders, pending = [whole], 0

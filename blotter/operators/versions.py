@@ -97,8 +97,8 @@ def _with_origin(df: DataFrame, source: str) -> DataFrame:
     )
 
 
-def latest_versions(rows: DataFrame) -> DataFrame:
-    """The row of each id that wins by the rules of ``merge_versions``, from rows of version tables."""
+def latest_versions(rows: DataFrame, key: Sequence[str] = ("id",)) -> DataFrame:
+    """The row of each id, or other ``key``, that wins by the rules of ``merge_versions``, from rows of version tables."""
     order = [
         F.col("updated_at").isNotNull(),
         F.col("updated_at"),
@@ -106,7 +106,7 @@ def latest_versions(rows: DataFrame) -> DataFrame:
         F.col("received_at").isNotNull(),
         F.col("received_at"),
     ]
-    return latest_by(rows, ["id"], order, [c for c in rows.columns if c != "id"])
+    return latest_by(rows, key, order, [c for c in rows.columns if c not in key])
 
 
 def create_version_table(target: DataFrame, path: str) -> None:

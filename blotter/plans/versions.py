@@ -101,12 +101,7 @@ def maintain_incident_table(spark: SparkSession, tables_dir: str, path: str | No
     finished = {row.delivery for row in table.runs().select("delivery").collect()}
     left = sorted(y for y in years if str(y) not in finished)
     if left:
-        # The feed is read and typed once, not once a run.
-        by_year = new_location(spark, "feed-by-year")
-        received = changes.withColumn("received_year", F.year("received_at")).where(F.col("received_year").isin(left))
-        received.hint("rebalance", "received_year").write.partitionBy("received_year").parquet(by_year)
-        for year in left:
-            table.merge(spark.read.schema(changes.schema).parquet(f"{by_year}/received_year={year}"), str(year))
+        table.merge(changes.withColumn("delivery", F.year("received_at").cast("string")), *map(str, left))
     runs = table.runs().where(F.col("delivery").isNotNull())
     return runs.select(F.col("delivery").cast("int").alias("received_year"), "inserted", "updated", "incidents")
 

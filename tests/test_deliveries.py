@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blotter.operators import deliveries
@@ -95,3 +98,32 @@ def test_rewriting_keeps_unchanged_incidents(spark, table, monkeypatch, limit):
     assert len(table.last_run().folders) == 1
     assert table._rows(table.last_run().folders).count() == 9
     assert _blocks(table) == {**{i: "old" for i in range(2, 8)}, 1: "new", 8: "dated", 9: "first"}
+
+
+def test_deliveries_merged_together_equal_one_after_the_other(spark, scratch):
+    rng = random.Random(6)
+    stored = [(i, rng.choice([None, 3, 5]), f"old {i}", None) for i in range(1, 30)]
+    # Ids also come first in a delivery or twice in one, with unknown, equal or older update times; "c" has nothing new.
+    parts = {name: [(rng.randrange(1, 40), rng.choice([None, 2, 3, 5, 7]), f"{name} {i}", 3 * turn + i % 3) for i in range(40)] for turn, name in enumerate("bad", 1)}
+    parts = {"b": parts["b"], "a": parts["a"], "c": [(1, None, "stale", 1)], "d": parts["d"] + parts["b"][:5]}
+    tables = []
+    for name in ("apart", "together"):
+        tables.append(DeliveredTable(spark, os.path.join(scratch, name), pending_share=0.5))
+        tables[-1].create(_versions(spark, stored).drop("received_at"))
+    for name, rows in parts.items():
+        tables[0].merge(_versions(spark, rows), name)
+    named = [_versions(spark, rows).withColumn("delivery", F.lit(name)) for name, rows in parts.items()]
+    tables[1].merge(reduce(DataFrame.unionByName, named), *parts)
+    assert _runs(tables[1]) == _runs(tables[0]) and [r[0] for r in _runs(tables[1])] == [None, *parts]
+    assert _blocks(tables[1]) == _blocks(tables[0]) and tables[1].unneeded_folders() == []
+
+
+def test_several_deliveries_read_the_table_once(spark, table, monkeypatch):
+    read = []
+    rows = DeliveredTable._rows
+    monkeypatch.setattr(DeliveredTable, "_rows", lambda self, folders: read.append(folders) or rows(self, folders))
+    changes = [_versions(spark, [(i, 9, "new", 1)]).withColumn("delivery", F.lit(str(i))) for i in (1, 2, 3, 4, 5)]
+    table.merge(reduce(DataFrame.unionByName, changes), "1", "2", "3")
+    assert len(read) == 1 and [r[2] for r in _runs(table)] == [0, 1, 1, 1]
+    table.merge(reduce(DataFrame.unionByName, changes), "4")
+    assert [i for i, block in sorted(_blocks(table).items()) if block == "new"] == [1, 2, 3, 4]
