@@ -1,8 +1,4 @@
-"""Incidents that recur: at one address, near each other, or more often than usual.
-
-Rows are first counted per place and moment, so many reports of one event are one row in the
-windows and joins that follow.
-"""
+"""Incidents that recur: at one address, near each other, or more often than usual."""
 
 from __future__ import annotations
 
@@ -26,13 +22,14 @@ def repeat_addresses(current: DataFrame, days: int = 30) -> DataFrame:
     """
     address = ["block", "location_description"]
     rows = current.dropna(subset=[*address, "occurred_at"]).select(*[_plain_text(c).alias(c) for c in address], "occurred_at")
-    moments = rows.groupBy(*address, "occurred_at").agg(F.count("*").alias("n")).withColumn("seconds", wall_seconds("occurred_at"))
-    before = F.lag("seconds").over(Window.partitionBy(*address).orderBy("seconds"))
-    gaps = moments.withColumn("gap", F.col("seconds") - before)
+    # The latest earlier moment is found among all rows, so that they are dealt out by address only, once.
+    earlier = Window.partitionBy(*address).orderBy("seconds").rangeBetween(Window.unboundedPreceding, -1)
+    timed = rows.withColumn("seconds", wall_seconds("occurred_at"))
+    gaps = timed.withColumn("gap", F.col("seconds") - F.max("seconds").over(earlier))
     repeats = F.col("gap") <= days * 86_400
     found = gaps.groupBy(*address).agg(
-        F.sum("n").alias("incident_count"),
-        F.sum(F.when(repeats, F.col("n"))).alias("repeat_count"),
+        F.count("*").alias("incident_count"),
+        F.count_if(repeats).alias("repeat_count"),
         (F.min("gap") / 86_400).alias("shortest_gap_days"),
         F.max(F.when(repeats, F.col("occurred_at"))).alias("last_repeat_at"),
     )

@@ -54,3 +54,24 @@ def test_near_repeats_compute_their_input_once(spark):
     rows = _placed(spark, [(i, "a", 10.0 * i, 0.0, i) for i in range(50)])
     assert recurrence.near_repeats(rows.mapInArrow(count, rows.schema)).count() == 49
     assert computed.value == 50
+
+
+def test_repeat_addresses_equal_comparing_all(spark):
+    rng = random.Random(7)
+    rows = [(rng.choice(["1 A ST", " 1  a st", "2 B\u00a0ST"]) if i % 3 else f"{i % 40} C ST", rng.choice(["HOME", "home "]), rng.choice([0, 720, 1440, rng.randrange(20_000)])) for i in range(200)]
+    found, groups = {}, {}
+    for block, place, hours in rows:
+        groups.setdefault((" ".join(block.split()).upper(), place.strip().upper()), []).append(hours)
+    for address, times in groups.items():
+        gaps = [(t, t - max(e for e in times if e < t)) for t in times if t > min(times)]
+        if repeats := [t for t, gap in gaps if gap <= 720]:
+            found[address] = (len(times), len(repeats), min(gap for _, gap in gaps) / 24, START + dt.timedelta(hours=max(repeats)))
+    timed = [(b, p, START + dt.timedelta(hours=h)) for b, p, h in rows] + [(None, "HOME", START), ("1 A ST", None, START), ("1 A ST", "HOME", None)]
+    current = spark.createDataFrame(timed, "block string, location_description string, occurred_at timestamp_ntz")
+    got = recurrence.repeat_addresses(current).collect()
+    assert len(got) == len(found) and {(r[0], r[1]): (r[2], r[3], pytest.approx(r[4]), r[5]) for r in got} == found
+
+
+def test_repeat_addresses_shuffle_incidents_once(spark, capsys):
+    recurrence.repeat_addresses(spark.createDataFrame([("1 A ST", "HOME", START)], "block string, location_description string, occurred_at timestamp_ntz")).explain()
+    assert capsys.readouterr().out.count("hashpartitioning") == 1
